@@ -20,3 +20,10 @@ streaming  jobs that follow files as they arrive
 """
 
 __all__ = ["sources", "functions", "operators", "models", "plans", "streaming"]
+
+# Functions of this package that run inside Python UDFs on executors are
+# shipped by value, so executors need not have the package installed.
+from pyspark import cloudpickle as _cloudpickle
+import sys as _sys
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
