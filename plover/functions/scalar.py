@@ -47,11 +47,11 @@ def paste(cols: Sequence[Column | str], sep: str, na: str = "NA") -> Column:
 
 
 def parse_money(c: Column | str) -> Column:
-    """Money text such as ``$1.25`` to a number: outer white space ignored,
-    the first ``$`` removed, and text that is then not a number gives null
-    (``$$2`` keeps one ``$`` and so is null)."""
-    text = F.trim(col(c))
-    return F.regexp_replace(text, r"^\$", "").try_cast("double")
+    """Money text such as ``$1.25`` to a number: the first ``$`` is removed,
+    outer white space ignored, and text that is then not a number gives null
+    (``$$2`` keeps one ``$`` and so is null, as is ``unknown``)."""
+    text = F.regexp_replace(F.trim(col(c)), r"^([^$]*)\$", "$1")
+    return F.trim(text).try_cast("double")
 
 
 def month_number_from_iso(iso: Column | str) -> Column:
