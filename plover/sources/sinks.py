@@ -1,5 +1,4 @@
-"""Writers: text folders, a single part file, CSV that can be appended to,
-and an even rewrite into a fixed number of files."""
+"""Writers: text folders, a single part file, and CSV that can be appended to."""
 
 from __future__ import annotations
 
@@ -41,15 +40,3 @@ def write_csv(
         .option("emptyValue", "")
         .csv(path)
     )
-
-
-def rebalance_files(df: DataFrame, path: str, n: int, mode: str = "overwrite") -> None:
-    """Rewrite ``df`` as exactly ``n`` Parquet files of even row counts.
-
-    ``repartition(n)`` deals rows round-robin into ``n`` partitions (each
-    input partition starts at a different target), so counts differ by at
-    most one per input partition whatever the skew of the input files; a
-    sort on a hash key is avoided.  Empty partitions still write a file only
-    when they hold rows, so ``n`` must not exceed the row count.
-    """
-    df.repartition(n).write.mode(mode).parquet(path)
