@@ -441,19 +441,22 @@ SELECT 'tail' AS "end", p AS position, flight_id FROM o WHERE p > n - 5
 """
 
 
-SCHEDULE_ORDER = [
-    F.asc_nulls_last("year"),
-    F.asc_nulls_last("month"),
-    F.asc_nulls_last("day_of_month"),
-    F.asc_nulls_last("crs_dep_time"),
-    F.asc("flight_id"),
-]
+def schedule_order() -> list:
+    """Schedule order: year, month, day, scheduled departure (nulls last),
+    then flight_id, which makes it a total order."""
+    return [
+        F.asc_nulls_last("year"),
+        F.asc_nulls_last("month"),
+        F.asc_nulls_last("day_of_month"),
+        F.asc_nulls_last("crs_dep_time"),
+        F.asc("flight_id"),
+    ]
 
 
 def global_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gapless row number of every flight in schedule order."""
     flights = _ontime(spark, data_dir).select("flight_id", "year", "month", "day_of_month", "crs_dep_time")
-    return ordering.number_rows(flights, SCHEDULE_ORDER).select("flight_id", "row_no")
+    return ordering.number_rows(flights, schedule_order()).select("flight_id", "row_no")
 
 
 GLOBAL_ROW_NUMBERS_SQL = """
