@@ -29,18 +29,25 @@ def read_numbered_lines(
     The scan is read twice (once for per-block counts), so both passes see
     the same deterministic file splits.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    # Only a line feed ends a line, so a carriage return stays in the text.
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
-    raw = reader.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
-        F.col("value").alias("line"),
-    )
+    raw = text_with_positions(reader.text(path))
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Exact line numbers for lines read by the text source.
+
+    ``raw`` has ``file_path``, ``modified_at``, ``_block`` (the split's
+    start offset), ``_mid`` (``monotonically_increasing_id`` taken right at
+    the scan) and ``line``.  Lines of one split are read in order by one
+    task, so ``_mid - min(_mid)`` numbers them within the split; earlier
+    splits of the same file add their counts (one small row per split).
+    """
     blocks = raw.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
@@ -55,6 +62,22 @@ def read_numbered_lines(
     )
 
 
+def text_with_positions(reader_df: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Columns of a text-source DataFrame needed by :func:`number_lines`.
+
+    ``_mid`` must be taken directly above the scan; streaming queries add it
+    per micro-batch instead (``with_ids=False``)."""
+    cols = [
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    ]
+    if with_ids:
+        cols.append(F.monotonically_increasing_id().alias("_mid"))
+    return reader_df.select(*cols)
+
+
 def file_catalog(
     spark: SparkSession,
     path: str,
