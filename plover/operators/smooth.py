@@ -197,3 +197,100 @@ def loess(
         .when(S[0] > 0, T[0] / S[0])
     )
     return m.select(*by, F.col("point").cast("int").alias("point"), "x", fit.alias("fit"))
+
+
+def _spline_basis(x: Column, knots: Column, k: int, lo: Column, hi: Column) -> list[Column]:
+    """Cubic regression-spline basis on x scaled to [0, 1]: 1, t, t^2, t^3
+    and (t - knot)_+^3 for ``k`` interior knots (an array column)."""
+    t = (x - lo) / F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+    cols = [F.lit(1.0), t, t * t, t * t * t]
+    for j in range(k):
+        kt = (F.element_at(knots, j + 1) - lo) / F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+        cols.append(F.when(t > kt, F.pow(t - kt, 3)).otherwise(F.lit(0.0)))
+    return cols
+
+
+def penalised_spline(
+    df: DataFrame,
+    by: Sequence[str],
+    x: Column | str,
+    y: Column | str,
+    knots: int = 10,
+    points: int = 80,
+    lambdas: Sequence[float] = tuple(10.0**e for e in range(-12, 2)),
+) -> DataFrame:
+    """Penalised cubic regression spline per group, the smoothing parameter
+    chosen by generalised cross-validation.
+
+    Interior knots sit at the group's quantiles (``percentile_approx``).  One
+    grouped aggregate gives each group's cross products of the basis and y;
+    the GCV search (RSS and the trace of the hat matrix for each lambda) and
+    the solve use only those small matrices on the Spark driver, and the fit
+    is evaluated at ``points`` grid points in column expressions.
+    """
+    import numpy as np
+
+    xc = F.col(x) if isinstance(x, str) else x
+    yc = F.col(y) if isinstance(y, str) else y
+    base = df.select(*by, xc.cast("double").alias("_x"), yc.cast("double").alias("_y"))
+    base = base.filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    probs = [(j + 1) / (knots + 1) for j in range(knots)]
+    stats = base.groupBy(*by).agg(
+        F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.percentile_approx("_x", probs, 10000).alias("_knots")
+    )
+    rows = _pair(stats, base, by)
+    basis = _spline_basis(F.col("_x"), F.col("_knots"), knots, F.col("_lo"), F.col("_hi"))
+    size = len(basis)
+    z = basis + [F.col("_y")]
+    sums = [F.sum(z[i] * z[j]).alias(f"g_{i}_{j}") for i in range(size + 1) for j in range(i, size + 1)]
+    grams = rows.groupBy(*by).agg(*sums, F.count(F.lit(1)).alias("_n")).collect()
+    penalty = np.diag([0.0] * 4 + [1.0] * knots)
+    fitted = []
+    for g in grams:
+        m = np.zeros((size + 1, size + 1))
+        for i in range(size + 1):
+            for j in range(i, size + 1):
+                m[i, j] = m[j, i] = float(g[f"g_{i}_{j}"])
+        xtx, xty, yty, n = m[:size, :size], m[:size, size], m[size, size], float(g["_n"])
+        best = None
+        for lam in lambdas:
+            a = xtx + lam * n * penalty + 1e-10 * np.eye(size)
+            beta = np.linalg.solve(a, xty)
+            rss = yty - 2 * beta @ xty + beta @ xtx @ beta
+            edf = float(np.trace(np.linalg.solve(a, xtx)))
+            gcv = n * max(rss, 0.0) / max(n - edf, 1e-9) ** 2
+            if best is None or gcv < best[0]:
+                best = (gcv, beta)
+        fitted.append(tuple(g[b] for b in by) + tuple(float(v) for v in best[1]))
+    spark = df.sparkSession
+    key_types = {f.name: f.dataType.simpleString() for f in base.schema.fields if f.name in by}
+    schema = ", ".join([f"{b} {key_types[b]}" for b in by] + [f"beta{j} double" for j in range(size)])
+    coef = spark.createDataFrame(fitted, schema)
+    grid = _grid(stats, by, "_lo", "_hi", points)
+    grid = _pair(coef, grid, by)
+    gb = _spline_basis(F.col("x"), F.col("_knots"), knots, F.col("_lo"), F.col("_hi"))
+    fit = gb[0] * F.col("beta0")
+    for j in range(1, size):
+        fit = fit + gb[j] * F.col(f"beta{j}")
+    return grid.select(*by, F.col("point").cast("int").alias("point"), "x", fit.alias("fit"))
+
+
+def auto_smooth(
+    df: DataFrame,
+    by: Sequence[str],
+    x: Column | str,
+    y: Column | str,
+    threshold: int = 1000,
+    points: int = 80,
+) -> DataFrame:
+    """The default scatter smoother: loess (span 0.75) when the largest group
+    has fewer than ``threshold`` rows, otherwise a penalised cubic
+    regression spline.  Adds ``method``."""
+    xc = F.col(x) if isinstance(x, str) else x
+    yc = F.col(y) if isinstance(y, str) else y
+    rows = df.select(*by, xc.alias("_sx"), yc.alias("_sy")).filter(F.col("_sx").isNotNull() & F.col("_sy").isNotNull())
+    sizes = rows.groupBy(*by).count() if by else rows.groupBy().count()
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    if largest < threshold:
+        return loess(rows, by, "_sx", "_sy", 0.75, points).withColumn("method", F.lit("loess"))
+    return penalised_spline(rows, by, "_sx", "_sy", points=points).withColumn("method", F.lit("spline"))

@@ -399,3 +399,16 @@ def jittered_seasons(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     clean = _clean(spark, data_dir)
     out = jitter(clean, "season", seed, row_fingerprint(clean))
     return out.select("serial_num", "season", "wind_kt", "season_jitter")
+
+
+def storm_wind_smoother(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default smoother of damage against mean wind and against maximum
+    wind (one panel per wind measure): loess for small panels, a penalised
+    cubic regression spline for large ones."""
+    from plover.operators.smooth import auto_smooth
+
+    joined = storm_damage_wind(spark, data_dir)
+    long = joined.select("damage", F.lit("avg_wind").alias("measure"), F.col("avg_wind").alias("wind")).unionByName(
+        joined.select("damage", F.lit("max_wind").alias("measure"), F.col("max_wind").alias("wind"))
+    )
+    return auto_smooth(long, ["measure"], "wind", "damage")

@@ -97,3 +97,20 @@ def test_kernel_density_matches_direct_sum(spark):
     assert [r.density for r in a] == pytest.approx(dens, rel=1e-9)
     c = [r for r in got if r.g == "c"]
     assert c[0].bandwidth == pytest.approx(0.9 * 4.0 * 2 ** -0.2)
+
+
+def test_penalised_spline_follows_a_curve(spark):
+    rng = np.random.default_rng(5)
+    x = rng.uniform(0, 10, 3000)
+    y = np.sin(x) + rng.normal(0, 0.2, len(x))
+    df = spark.createDataFrame([("a", float(a), float(b)) for a, b in zip(x, y)], "g string, x double, y double")
+    got = smooth.auto_smooth(df, ["g"], "x", "y", threshold=1000).collect()
+    assert {r.method for r in got} == {"spline"} and len(got) == 80
+    err = [abs(r.fit - math.sin(r.x)) for r in got]
+    assert max(err) < 0.15
+
+
+def test_auto_smooth_uses_loess_for_small_groups(spark):
+    df = spark.createDataFrame([(float(i), float(i % 7)) for i in range(50)], "x double, y double")
+    got = smooth.auto_smooth(df, [], "x", "y").collect()
+    assert {r.method for r in got} == {"loess"} and len(got) == 80
