@@ -244,3 +244,33 @@ WITH l AS (SELECT DISTINCT file_path, line_no, line FROM ontime_csv),
 c AS (SELECT string_split(CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END, ',') AS a FROM l)
 SELECT DISTINCT a[11] AS tail_num FROM c WHERE len(a) >= 11 AND a[1] <> 'Year'
 """
+
+
+def delivered_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: its header, valid data and malformed lines (each
+    line once), the report that goes with a load's quarantine."""
+    parsed = dv.split_lines(_lines(spark, data_dir))
+    kind = (
+        F.when(F.col("is_header"), "header").when(dv.valid_condition(), "valid").otherwise("malformed")
+    )
+    once = dv.once_per_line(parsed.select("file_path", "line_no", kind.alias("kind")))
+    return once.groupBy("file_path").agg(
+        F.count_if(F.col("kind") == "header").alias("headers"),
+        F.count_if(F.col("kind") == "valid").alias("valid"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed"),
+    )
+
+
+DELIVERED_LINE_QUALITY_SQL = (
+    TYPED_FLIGHTS_SQL
+    + """, k AS (
+  SELECT c.file_path, c.line_no,
+    CASE WHEN c.a[1] = 'Year' THEN 'header'
+         WHEN v.file_path IS NOT NULL THEN 'valid' ELSE 'malformed' END AS kind
+  FROM c LEFT JOIN v USING (file_path, line_no)
+)
+SELECT file_path, count(*) FILTER (WHERE kind = 'header') AS headers,
+  count(*) FILTER (WHERE kind = 'valid') AS valid, count(*) FILTER (WHERE kind = 'malformed') AS malformed
+FROM k GROUP BY 1
+"""
+)

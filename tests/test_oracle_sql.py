@@ -25,6 +25,7 @@ CASES = [
     (dfl.ontime_typed_load, dfl.ONTIME_TYPED_LOAD_SQL),
     (dfl.ontime_sql_filter, dfl.ONTIME_SQL_FILTER_SQL),
     (dfl.distinct_tail_numbers, dfl.DISTINCT_TAIL_NUMBERS_SQL),
+    (dfl.delivered_line_quality, dfl.DELIVERED_LINE_QUALITY_SQL),
     (fl.carrier_mean_delay, fl.CARRIER_MEAN_DELAY_SQL),
     (fl.carrier_delay_moments, fl.CARRIER_DELAY_MOMENTS_SQL),
     (fl.delay_range, fl.DELAY_RANGE_SQL),
