@@ -92,17 +92,30 @@ def _model_map(models: list[SvrModel], folds: Sequence[int], train: bool) -> Col
 
 
 def _param_tables(spark, models: list[SvrModel], levels: list[str], max_degree: int):
-    num_rows = [
-        (m.model_id, m.mx, m.sx, m.my, m.sy, m.b, *[float(m.w[j]) if j < len(m.w) else 0.0 for j in range(max_degree)])
-        for m in models
-    ]
-    num_schema = "model_id int, mx double, sx double, my double, sy double, b double, " + ", ".join(
-        f"w{j + 1} double" for j in range(max_degree)
+    """Per-model numeric parameters and per-(model, level) offsets as small
+    DataFrames (models x levels rows), built through Arrow."""
+    import pandas as pd
+    import pyarrow as pa
+
+    num = {
+        "model_id": [m.model_id for m in models],
+        "mx": [m.mx for m in models], "sx": [m.sx for m in models],
+        "my": [m.my for m in models], "sy": [m.sy for m in models],
+        "b": [m.b for m in models],
+    }
+    for j in range(max_degree):
+        num[f"w{j + 1}"] = [float(m.w[j]) if j < len(m.w) else 0.0 for m in models]
+    lvl = pd.DataFrame(
+        {
+            "model_id": np.repeat([m.model_id for m in models], len(levels)).astype("int32"),
+            "level": np.tile(np.array(levels, dtype=object), len(models)),
+            "v": np.concatenate([[m.v.get(lv, 0.0) for lv in levels] for m in models]) if models else [],
+        }
     )
-    lvl_rows = [(m.model_id, lv, float(m.v.get(lv, 0.0))) for m in models for lv in levels]
+    num_df = pd.DataFrame(num).astype({"model_id": "int32"})
     return (
-        spark.createDataFrame(num_rows, num_schema),
-        spark.createDataFrame(lvl_rows, "model_id int, level string, v double"),
+        spark.createDataFrame(pa.Table.from_pandas(num_df, preserve_index=False)),
+        spark.createDataFrame(pa.Table.from_pandas(lvl, preserve_index=False)),
     )
 
 
@@ -135,43 +148,53 @@ def _newton_sums(expanded: DataFrame, models: list[SvrModel], levels: list[str],
         aggs.append(F.sum(c * d1 * phi[j]).alias(f"g{j}"))
         for k in range(j, max_degree + 1):
             aggs.append(F.sum(c * d2 * phi[j] * phi[k]).alias(f"h{j}_{k}"))
-    out = {}
-    for row in rows.groupBy("model_id", "level").agg(*aggs).collect():
-        out[(int(row["model_id"]), row["level"])] = row
-    return out
+    return rows.groupBy("model_id", "level").agg(*aggs).toArrow().to_pandas()
 
 
-def _gradient_hessian(m: SvrModel, sums: dict, levels: list[str], p: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """Gradient, Hessian and objective at the model's current
-    ``[b, w_1..w_p, v_levels]``."""
+def _gradient_hessian(m: SvrModel, part, level_index: dict, p: int):
+    """Gradient and Hessian at the model's current ``[b, w, v]`` in arrow
+    form: the dense numeric block ``A`` (1 + p terms), the coupling ``B``
+    (numeric terms x levels) and the diagonal ``d`` of the level block;
+    plus the objective."""
     q = 1 + p
-    size = q + len(levels)
-    grad = np.zeros(size)
-    hess = np.zeros((size, size))
-    loss = 0.0
-    for i, lv in enumerate(levels):
-        row = sums.get((m.model_id, lv))
-        if row is None:
-            continue
-        loss += row["loss"]
-        g = np.array([row[f"g{j}"] for j in range(q)])
-        grad[:q] -= g
-        grad[q + i] -= g[0]
+    nlev = len(level_index)
+    idx = np.array([level_index[lv] for lv in part["level"]], dtype=int)
+    g = np.column_stack([part[f"g{j}"].to_numpy() for j in range(q)]) if len(part) else np.zeros((0, q))
+    grad_num = -g.sum(axis=0)
+    grad_lvl = np.zeros(nlev)
+    np.add.at(grad_lvl, idx, -g[:, 0] if len(part) else 0.0)
+    a = np.zeros((q, q))
+    for j in range(q):
+        for k in range(j, q):
+            a[j, k] = a[k, j] = part[f"h{j}_{k}"].sum()
+    coupling = np.zeros((q, nlev))
+    diag = np.zeros(nlev)
+    if len(part):
         for j in range(q):
-            for k in range(j, q):
-                hess[j, k] += row[f"h{j}_{k}"]
-        coupling = np.array([row[f"h0_{j}"] for j in range(q)])
-        hess[:q, q + i] += coupling
-        hess[q + i, q + i] += row["h0_0"]
-    hess[:q, :q] = np.triu(hess[:q, :q]) + np.triu(hess[:q, :q], 1).T
-    hess[q:, :q] = hess[:q, q:].T
-    theta = np.concatenate([[m.b], m.w[:p], [m.v.get(lv, 0.0) for lv in levels]])
-    reg = np.ones(size)
-    reg[0] = 0.0
-    grad += reg * theta
-    hess += np.diag(reg + 1e-9)
-    objective = 0.5 * float(np.sum(reg * theta * theta)) + loss
-    return grad, hess, objective
+            np.add.at(coupling[j], idx, part[f"h0_{j}"].to_numpy())
+        np.add.at(diag, idx, part["h0_0"].to_numpy())
+    w = np.asarray(m.w[:p], dtype=float)
+    v = np.array([m.v.get(lv, 0.0) for lv in level_index], dtype=float)
+    grad_num[1:] += w
+    grad_lvl += v
+    a[1:, 1:] += np.eye(p)
+    a[0, 0] += 1e-9
+    diag += 1.0
+    objective = 0.5 * float(w @ w + v @ v) + float(part["loss"].sum())
+    return (grad_num, grad_lvl), (a, coupling, diag), objective
+
+
+def _solve_arrow(grad, hess, damping: float) -> np.ndarray:
+    """Solve the damped Newton system with a diagonal level block by the
+    Schur complement: O(levels x terms^2) instead of a dense solve."""
+    (gn, gl), (a, b, d) = grad, hess
+    scale = max(1.0, float(np.max(np.abs(np.diag(a)))), float(np.max(d)) if d.size else 1.0)
+    a = a + damping * scale * np.eye(len(gn))
+    d = d + damping * scale
+    schur = a - (b / d) @ b.T
+    xn = np.linalg.solve(schur, gn - b @ (gl / d))
+    xl = (gl - b.T @ xn) / d
+    return np.concatenate([xn, xl])
 
 
 def _set_theta(m: SvrModel, theta: np.ndarray, levels: list[str], p: int) -> None:
@@ -181,7 +204,7 @@ def _set_theta(m: SvrModel, theta: np.ndarray, levels: list[str], p: int) -> Non
 
 
 def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_per_delta: int = 8,
-               tol: float = 1e-6) -> list[SvrModel]:
+               rel_tol: float = 1e-7) -> list[SvrModel]:
     """Fit all ``models`` on their training folds of the collapsed ``rows``
     (from :func:`collapse`).  Rows are cached for the iterations and
     released afterwards."""
@@ -191,6 +214,7 @@ def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_
     max_degree = max(m.degree for m in models)
     for m in models:
         m.w = np.zeros(m.degree)
+    level_index = {lv: i for i, lv in enumerate(levels)}
     expanded = rows.withColumn(
         "model_id", F.explode(F.element_at(_model_map(models, folds, True), F.col("fold")))
     ).persist()
@@ -199,28 +223,31 @@ def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_
             # Levenberg-Marquardt: a trial point is accepted only if it lowers
             # the objective; otherwise the damping grows and a shorter step
             # from the last accepted point is tried in the next pass.
-            accepted: dict[int, tuple[np.ndarray, float, np.ndarray, np.ndarray]] = {}
+            accepted: dict[int, tuple] = {}
             damping = {m.model_id: 1e-3 for m in models}
-            for _ in range(steps_per_delta):
+            for step_no in range(steps_per_delta):
                 sums = _newton_sums(expanded, models, levels, eps, delta, max_degree)
-                moved = 0.0
+                parts = dict(tuple(sums.groupby("model_id"))) if len(sums) else {}
+                done = step_no > 0
                 for m in models:
-                    grad, hess, objective = _gradient_hessian(m, sums, levels, m.degree)
+                    part = parts.get(m.model_id, sums.iloc[0:0])
+                    grad, hess, objective = _gradient_hessian(m, part, level_index, m.degree)
                     theta = np.concatenate([[m.b], m.w, [m.v.get(lv, 0.0) for lv in levels]])
                     best = accepted.get(m.model_id)
                     if best is None or objective <= best[1]:
+                        if best is None or best[1] - objective > rel_tol * max(1.0, abs(objective)):
+                            done = False
                         best = (theta, objective, grad, hess)
                         accepted[m.model_id] = best
                         damping[m.model_id] = max(damping[m.model_id] / 3.0, 1e-12)
                     else:
                         damping[m.model_id] *= 4.0
+                        done = False
                     base, _, g, h = best
-                    scale = max(1.0, float(np.max(np.abs(np.diag(h)))))
-                    step = np.linalg.solve(h + damping[m.model_id] * scale * np.eye(len(base)), g)
+                    step = _solve_arrow(g, h, damping[m.model_id])
                     _set_theta(m, base - step, levels, m.degree)
                     m.steps += 1
-                    moved = max(moved, float(np.max(np.abs(step))) if step.size else 0.0)
-                if moved < tol:
+                if done:
                     break
             for m in models:
                 base, objective, _, _ = accepted[m.model_id]
