@@ -55,12 +55,16 @@ def slice_lines(lines: DataFrame, start: int, stop: int) -> DataFrame:
     """
     if start < 1 or stop < start:
         raise ValueError("need 1 <= start <= stop")
-    distinct = lines.select("file_path", "line_no", "line").distinct()
-    per_file = distinct.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
+    keys = lines.select("file_path", "line_no").distinct()
+    per_file = keys.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     wanted = per_file.filter((F.col("_off") < stop) & (F.col("_off") + F.col("_n") >= start))
-    picked = distinct.join(F.broadcast(wanted.select("file_path", "_off")), "file_path")
+    # Only the files that overlap the range (a handful) reach the numbering;
+    # their lines are picked by a broadcast join inside the scan stage.
+    picked = lines.select("file_path", "line_no", "line").join(
+        F.broadcast(wanted.select("file_path", "_off")), "file_path"
+    ).distinct()
     within = Window.partitionBy("file_path").orderBy("line_no")
     numbered = picked.withColumn("position", F.col("_off") + F.row_number().over(within))
     return numbered.filter(F.col("position").between(start, stop)).select(

@@ -165,6 +165,9 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def data_lines(lines: DataFrame, min_fields: int) -> DataFrame:
     """Non-header lines with at least ``min_fields`` comma fields, once each,
-    as ``(file_path, line_no, text, fields)``."""
+    as ``(file_path, line_no, text, fields)``.  Copies are removed on the
+    narrow ``(file_path, line_no, text)``; the fields are split again after
+    the shuffle, and filters on them are pushed below it."""
     parsed = split_lines(lines).filter(~F.col("is_header") & (F.col("n_fields") >= min_fields))
-    return once_per_line(parsed.select("file_path", "line_no", "text", "fields"))
+    once = once_per_line(parsed.select("file_path", "line_no", "text"))
+    return once.withColumn("fields", F.split(F.col("text"), ",", -1))
