@@ -109,17 +109,23 @@ def split_lines(lines: DataFrame) -> DataFrame:
         lines.select("file_path", "line_no", "line", text.alias("text"))
         .withColumn("fields", F.split(F.col("text"), ",", -1))
         .withColumn("n_fields", F.size("fields"))
-        .withColumn("is_header", F.coalesce(field(F.col("fields"), 1) == "Year", F.lit(False)))
+        .withColumn("is_header", (F.col("text") == "Year") | F.col("text").startswith("Year,"))
     )
 
 
+def record_pattern(required_numeric: Sequence[int] = NUMERIC_POSITIONS) -> str:
+    """One anchored regular expression for a full data line: exactly 29
+    comma fields, those at ``required_numeric`` an integer or NA."""
+    numeric = "(?:NA|[+-]?[0-9]+)"
+    fields = [numeric if i in set(required_numeric) else "[^,]*" for i in range(1, N_FIELDS + 1)]
+    return "^" + ",".join(fields) + r"\z"
+
+
 def valid_condition(required_numeric: Sequence[int] = NUMERIC_POSITIONS) -> Column:
     """A full data line: exactly 29 fields, not a header, and each listed
-    field an integer or NA."""
-    cond = (F.col("n_fields") == N_FIELDS) & ~F.col("is_header")
-    for pos in required_numeric:
-        cond = cond & int_or_na(field(F.col("fields"), pos))
-    return cond
+    field an integer or NA.  One regular expression per line, so the check
+    does not split the line once per field."""
+    return F.col("text").rlike(record_pattern(required_numeric)) & ~F.col("is_header")
 
 
 def once_per_line(df: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def _stream_record_fields(raw: DataFrame) -> DataFrame:
         .select(text.alias("text"))
         .withColumn("fields", F.split(F.col("text"), ",", -1))
         .withColumn("n_fields", F.size("fields"))
-        .withColumn("is_header", F.coalesce(dv.field(F.col("fields"), 1) == "Year", F.lit(False)))
+        .withColumn("is_header", (F.col("text") == "Year") | F.col("text").startswith("Year,"))
     )
     valid: Column = dv.valid_condition()
     return parsed.filter(valid).select(dv.typed_field(F.col("fields"), 17), dv.typed_field(F.col("fields"), 1))
