@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from plover.models.linear import Normal, gram_from_row, gram_sums
 from plover.operators.ordering import number_rows, seeded_hash, seeded_uniform
+from plover.session import spread
 
 
 def kfold_assign(df: DataFrame, k: int, seed: int | str, key: str = "flight_id") -> DataFrame:
@@ -106,7 +107,7 @@ def bootstrap_mean(df: DataFrame, value: str, key: str, replicates: int, seed: i
     inside the scan stage and summed by a partial aggregate, so only
     ``replicates`` accumulators per task are shuffled.
     """
-    rows = df.filter(F.col(value).isNotNull()).select(key, value)
+    rows = spread(df.filter(F.col(value).isNotNull()).select(key, value))
     expanded = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     u = seeded_uniform(seed, F.concat(F.col("replicate").cast("string"), F.lit(":"), F.col(key).cast("string")))
     weighted = expanded.withColumn("_w", poisson_weight(u))

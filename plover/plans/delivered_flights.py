@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.session import job_dir, read_table
+from plover.session import job_dir, read_table, spread
 from plover.sources import delivered as dv
 from plover.sources.sinks import write_single_text_file, write_text
 
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ontime_csv")
+    return spread(read_table(spark, data_dir, "ontime_csv"))
 
 
 def route_delay_medians(

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from plover.functions import scalar as fx
 from plover.functions import text as tx
 from plover.operators import user
-from plover.session import read_table
+from plover.session import read_table, spread
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"))
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

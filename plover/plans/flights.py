@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalar import clamp
 from plover.operators import ordering, stats, user
-from plover.session import read_table
+from plover.session import read_table, spread
 
 ROUTE = ["unique_carrier", "month", "origin", "dest"]
 
@@ -230,7 +230,7 @@ USER_GROUP_REDUCER_SCHEMA = (
 def user_group_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-route median delays by a user reducer that sees all values of a
     key, with the number of values behind each median."""
-    flights = _ontime(spark, data_dir)
+    flights = spread(_ontime(spark, data_dir))
     cols = ["unique_carrier", "month", "origin", "dest", "arr_n", "dep_n", "median_arr_delay", "median_dep_delay"]
     reduced = user.reduce_groups(
         flights, ROUTE, ["arr_delay", "dep_delay"], _median_reducer, USER_GROUP_REDUCER_SCHEMA
@@ -276,7 +276,7 @@ def user_associative_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, minimum and maximum of arrival delay per origin with a
     user combiner that is associative and commutative."""
     schema = "origin string, n bigint, total bigint, min_delay int, max_delay int"
-    flights = _ontime(spark, data_dir).select("origin", "arr_delay")
+    flights = spread(_ontime(spark, data_dir).select("origin", "arr_delay"))
     return user.reduce_associative(
         flights,
         ["origin"],

@@ -50,3 +50,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(spark)}/plover/checkpoints")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thin input at least one partition per core before heavy
+    per-row work (row expansion, hashing, text splitting).
+
+    A small table can arrive as a single file and so a single task; then one
+    round-robin shuffle lets all cores share the work.  A large input already
+    has more partitions than cores and is returned unchanged, so no shuffle
+    is added at scale.  Only the plan is inspected, no job runs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
