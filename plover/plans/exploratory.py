@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalar import clamp, time_of_day
-from plover.operators import contours, smooth, stats
+from plover.operators import contours, relational, smooth, stats
 from plover.session import read_table
 
 
@@ -23,25 +23,10 @@ def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- gauge levels -----------------------------------------------------------
 
 
-def extreme_positions(df: DataFrame, by: list[str], value: str, position: str) -> DataFrame:
-    """Smallest and largest value per group with the earliest position
-    holding each; null values are ignored (``min_by``/``max_by`` skip a null
-    ordering), and a group with only nulls gets nulls."""
-    present = F.col(value).isNotNull()
-    low = F.when(present, F.struct(F.col(value), F.col(position)))
-    high = F.when(present, F.struct(-F.col(value), F.col(position)))
-    return df.groupBy(*by).agg(
-        F.min_by(position, low).alias(f"min_{position}"),
-        F.min(value).alias(f"min_{value}"),
-        F.min_by(position, high).alias(f"max_{position}"),
-        F.max(value).alias(f"max_{value}"),
-    )
-
-
 def level_extreme_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year and value of each gauge's lowest and highest level (earliest
     year on a tie)."""
-    out = extreme_positions(_levels(spark, data_dir), ["series_id"], "level", "year")
+    out = relational.arg_extrema(_levels(spark, data_dir), ["series_id"], "level", "year")
     return out.select("series_id", "min_year", "min_level", "max_year", "max_level")
 
 

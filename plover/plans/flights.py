@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalar import clamp
-from plover.operators import ordering, stats, user
+from plover.operators import ordering, relational, stats, user
 from plover.session import read_table, spread
 
 ROUTE = ["unique_carrier", "month", "origin", "dest"]
@@ -53,11 +53,7 @@ SELECT unique_carrier, avg(dep_delay) AS mean_dep_delay FROM ontime GROUP BY 1
 
 def carrier_delay_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and sample standard deviation of arrival delay per carrier."""
-    return _ontime(spark, data_dir).groupBy("unique_carrier").agg(
-        F.count("arr_delay").alias("n"),
-        F.avg("arr_delay").alias("mean"),
-        F.stddev_samp("arr_delay").alias("sd"),
-    )
+    return relational.group_moments(_ontime(spark, data_dir), ["unique_carrier"], "arr_delay")
 
 
 CARRIER_DELAY_MOMENTS_SQL = """
@@ -82,15 +78,8 @@ def busiest_destinations(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     A partial count per destination, then a top-k (each task keeps only k
     rows); the rank is numbered on those k rows.
     """
-    top = (
-        _ontime(spark, data_dir)
-        .groupBy("dest")
-        .agg(F.count(F.lit(1)).alias("flights"))
-        .orderBy(F.desc("flights"), F.asc("dest"))
-        .limit(k)
-    )
-    rank = F.row_number().over(Window.orderBy(F.desc("flights"), F.asc("dest")))
-    return top.select(rank.alias("rank"), "dest", "flights")
+    top = relational.top_frequencies(_ontime(spark, data_dir), "dest", k, "flights")
+    return top.select("rank", "dest", "flights")
 
 
 BUSIEST_DESTINATIONS_SQL = """
@@ -101,7 +90,7 @@ FROM (SELECT dest, count(*) AS flights FROM ontime GROUP BY 1) ORDER BY flights
 
 def tail_number_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct non-null tail numbers (junk values count)."""
-    return _ontime(spark, data_dir).agg(F.count_distinct("tail_num").alias("tails"))
+    return relational.count_distinct_values(_ontime(spark, data_dir), "tail_num", "tails")
 
 
 TAIL_NUMBER_COUNT_SQL = "SELECT count(DISTINCT tail_num) AS tails FROM ontime"
@@ -140,8 +129,7 @@ def dest_factor_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     The window runs over the level table (one row per distinct airport),
     never over the flights.
     """
-    levels = _ontime(spark, data_dir).select("dest").filter(F.col("dest").isNotNull()).distinct()
-    return levels.select("dest", F.row_number().over(Window.orderBy("dest")).alias("code"))
+    return relational.encode_factor(_ontime(spark, data_dir), "dest")
 
 
 DEST_FACTOR_CODES_SQL = """

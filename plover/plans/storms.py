@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions import scalar as fx
-from plover.operators import ordering, stats
+from plover.operators import ordering, relational, stats
 from plover.session import job_dir, read_table
 
 UNNAMED = ["UNNAMED", "NONAME:UNNAMED"]  # names that mark an unnamed storm
@@ -150,11 +150,9 @@ def season_labels(impacts: DataFrame, first_season: Column | int | None) -> Data
 def storm_season_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season labels for the track panels, for seasons no older than the
     first season among the cleaned fixes."""
-    first = _clean(spark, data_dir).agg(F.min("season")).first()[0]
     impacts = read_table(spark, data_dir, "storm_impacts")
-    if first is None:
-        return season_labels(impacts, None).limit(0)
-    return season_labels(impacts, F.lit(first))
+    labels = season_labels(impacts, None)
+    return relational.filter_by_scalar(labels, "season", _clean(spark, data_dir), "season", F.min, ">=")
 
 
 STORM_SEASON_LABELS_SQL = f"""
