@@ -199,3 +199,28 @@ DAILY_FLAG_SEARCH_SQL = (
     + " || ".join(f"substr(hex(encode(line)), {2 * p - 1}, 2)" for p in DAILY_FLAG_OFFSETS)
     + ")) AS flags FROM daily_records) WHERE contains(flags, 'S')"
 )
+
+
+def grep_recent_files_on_disk(spark: SparkSession, path: str, glob: str, k: int, pattern: str) -> DataFrame:
+    """The same search over files on disk: the catalogue (listing only, no
+    contents) picks the ``k`` newest files matching ``glob``, and only those
+    files are read and numbered."""
+    from plover.sources.text import file_catalog as list_files
+    from plover.sources.text import read_numbered_lines
+
+    newest = list_files(spark, path, glob=glob).orderBy(F.desc("modified_at"), F.asc("file_path")).limit(k)
+    chosen = [r.file_path for r in newest.collect()]  # at most k paths
+    if not chosen:
+        return spark.createDataFrame([], "file_path string, line_no int, line string")
+    lines = read_numbered_lines(spark, chosen, recursive=False)
+    return lines.filter(F.col("line").rlike(tx.line_regex(pattern))).select("file_path", "line_no", "line")
+
+
+def csv_shapes_on_disk(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Line count, header, first record and column count of CSV files on
+    disk (plain or compressed)."""
+    from plover.sources.text import read_numbered_lines
+
+    return file_shapes(read_numbered_lines(spark, path, glob=glob)).select(
+        "file_path", "lines", "header", "first_record", "columns"
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def read_numbered_lines(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     glob: str | None = None,
     modified_after: str | None = None,
     recursive: bool = True,

@@ -93,3 +93,21 @@ def test_inferred_csv_keeps_na_text(spark, tmp_path):
     got = csvsrc.read_csv_inferred(spark, str(path))
     assert dict(got.dtypes) == {"basin": "string", "season": "int", "t": "string"}
     assert [r.basin for r in got.orderBy("season").collect()] == ["NA", None, "EP"]
+
+
+def test_grep_and_shapes_on_disk(spark, tmp_path):
+    import time as _time
+
+    from plover.plans import files
+
+    for i, body in enumerate(["h,a\n1,x\n2,y\n", "h,a\n3,x\n", "h,a\n4,x\n5,x\n"]):
+        p = tmp_path / f"f{i}.csv"
+        p.write_text(body)
+        os.utime(p, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    (tmp_path / "skip.txt").write_text("1,x\n")
+    _time.sleep(0.1)
+    hits = files.grep_recent_files_on_disk(spark, str(tmp_path), "*.csv", 2, ",x$").collect()
+    assert sorted((os.path.basename(r.file_path), r.line_no) for r in hits) == [("f1.csv", 2), ("f2.csv", 2), ("f2.csv", 3)]
+    shapes = {os.path.basename(r.file_path): r for r in files.csv_shapes_on_disk(spark, str(tmp_path), "*.csv").collect()}
+    assert shapes["f0.csv"].lines == 3 and shapes["f0.csv"].header == "h,a" and shapes["f0.csv"].columns == 2
+    assert shapes["f1.csv"].first_record == "3,x"
