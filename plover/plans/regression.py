@@ -238,3 +238,42 @@ def synthetic_regression_recovery(spark: SparkSession, data_dir: str) -> DataFra
 
 
 DRAWS_SCHEMA = T.StructType([T.StructField(c, T.DoubleType()) for c in ("y", "x1", "x2", "x3")])
+
+
+# With one numeric predictor and one factor the least-squares fit has a
+# closed form: the slope is the pooled within-day covariance over the pooled
+# within-day variance, and a row's fitted value is its day's mean delay plus
+# the slope times its distance from the day's mean distance.
+_SCREENED_ROWS = f"""
+s AS (
+  SELECT flight_id, year, day_of_week AS g, distance / 1000.0 AS x, CAST(arr_delay AS DOUBLE) AS y
+  FROM ontime WHERE {SCREEN_SQL}
+)"""
+
+OLS_FIT_QUALITY_SQL = f"""
+WITH {_SCREENED_ROWS},
+d AS (SELECT g, avg(x) AS mx, avg(y) AS my FROM s GROUP BY g),
+b AS (SELECT sum((s.x - d.mx) * (s.y - d.my)) / sum((s.x - d.mx) * (s.x - d.mx)) AS b FROM s JOIN d USING (g)),
+p AS (SELECT s.year, s.y, d.my + b.b * (s.x - d.mx) AS pred FROM s JOIN d USING (g) CROSS JOIN b)
+SELECT year, count(*) AS n, sum((y - pred) * (y - pred)) AS sse,
+  sqrt(sum((y - pred) * (y - pred)) / count(*)) AS rmse,
+  CASE WHEN var_pop(y) * count(*) <> 0 THEN 1 - sum((y - pred) * (y - pred)) / (var_pop(y) * count(*)) END AS r_squared
+FROM p GROUP BY year
+"""
+
+OLS_CROSS_VALIDATION_SQL = f"""
+WITH {_SCREENED_ROWS},
+h AS (SELECT flight_id, CAST(('0x' || substr(md5('42:' || CAST(flight_id AS VARCHAR)), 1, 13)) AS BIGINT) AS h FROM s),
+r AS (SELECT flight_id, row_number() OVER (ORDER BY h, flight_id) AS pos, count(*) OVER () AS n FROM h),
+f AS (SELECT s.*, CAST(ceil(r.pos / ceil(r.n / 10)) AS INTEGER) AS fold FROM s JOIN r USING (flight_id)),
+k AS (SELECT DISTINCT fold AS k FROM f),
+t AS (
+  SELECT k.k, f.g, count(*) AS n, sum(f.x) AS sx, sum(f.y) AS sy, sum(f.x * f.x) AS sxx, sum(f.x * f.y) AS sxy
+  FROM k JOIN f ON f.fold <> k.k GROUP BY 1, 2
+),
+b AS (SELECT k, sum(sxy - sx * sy / n) / sum(sxx - sx * sx / n) AS b FROM t GROUP BY k)
+SELECT f.fold, count(*) AS n_test,
+  sqrt(avg(power(f.y - (t.sy / t.n + b.b * (f.x - t.sx / t.n)), 2))) AS rmse
+FROM f JOIN t ON t.k = f.fold AND t.g = f.g JOIN b ON b.k = f.fold
+GROUP BY f.fold
+"""

@@ -48,6 +48,8 @@ CASES = [
     (rg.kfold_assign, rg.KFOLD_ASSIGN_SQL),
     (rg.holdout_split, rg.HOLDOUT_SPLIT_SQL),
     (rg.bootstrap_mean_delay, rg.BOOTSTRAP_MEAN_DELAY_SQL),
+    (rg.ols_fit_quality, rg.OLS_FIT_QUALITY_SQL),
+    (rg.ols_cross_validation, rg.OLS_CROSS_VALIDATION_SQL),
     (st.storm_track_clean, st.CLEAN_FIXES_SQL),
     (st.storm_season_counts, st.STORM_SEASON_COUNTS_SQL),
     (st.storm_damage_wind, st.STORM_DAMAGE_WIND_SQL),
