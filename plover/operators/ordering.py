@@ -73,7 +73,7 @@ def number_rows(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     ordered = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
@@ -83,6 +83,15 @@ def number_rows(
     return _attach_numbers(ordered, name, 1)
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Number of ranges for a range-partitioned rewrite: at least the
+    shuffle partition setting, and at least as many as the input has splits
+    (about one file block each), so a range never grows past the size of an
+    input split however large the table is.  Only the plan is inspected."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:
     """The first ``n`` rows in ``order`` (a top-k: each task keeps only n)."""
     return df.orderBy(*order).limit(n)

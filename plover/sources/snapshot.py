@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.operators.ordering import index_rows
+from plover.operators.ordering import index_rows, range_partitions
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -32,7 +32,7 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int |
     Parquet min/max statistics let a filter on the leading keys skip whole
     files and row groups instead of scanning everything.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
 
 
