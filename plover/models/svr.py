@@ -186,7 +186,9 @@ def _gradient_hessian(m: SvrModel, part, level_index: dict, p: int):
 
 def _solve_arrow(grad, hess, damping: float) -> np.ndarray:
     """Solve the damped Newton system with a diagonal level block by the
-    Schur complement: O(levels x terms^2) instead of a dense solve."""
+    Schur complement: O(levels x terms^2) instead of a dense solve.  The
+    damping is relative to the largest curvature, so it also steadies
+    directions that no row currently bends."""
     (gn, gl), (a, b, d) = grad, hess
     scale = max(1.0, float(np.max(np.abs(np.diag(a)))), float(np.max(d)) if d.size else 1.0)
     a = a + damping * scale * np.eye(len(gn))
@@ -204,7 +206,7 @@ def _set_theta(m: SvrModel, theta: np.ndarray, levels: list[str], p: int) -> Non
 
 
 def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_per_delta: int = 8,
-               rel_tol: float = 1e-7) -> list[SvrModel]:
+               rel_tol: float = 1e-5) -> list[SvrModel]:
     """Fit all ``models`` on their training folds of the collapsed ``rows``
     (from :func:`collapse`).  Rows are cached for the iterations and
     released afterwards."""
@@ -220,9 +222,9 @@ def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_
     ).persist()
     try:
         for delta in DELTAS:
-            # Levenberg-Marquardt: a trial point is accepted only if it lowers
-            # the objective; otherwise the damping grows and a shorter step
-            # from the last accepted point is tried in the next pass.
+            # Levenberg-Marquardt: a trial point is accepted only if it
+            # lowers the objective; otherwise the damping grows and a shorter
+            # step from the last accepted point is tried in the next pass.
             accepted: dict[int, tuple] = {}
             damping = {m.model_id: 1e-3 for m in models}
             for step_no in range(steps_per_delta):
@@ -235,16 +237,19 @@ def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_
                     theta = np.concatenate([[m.b], m.w, [m.v.get(lv, 0.0) for lv in levels]])
                     best = accepted.get(m.model_id)
                     if best is None or objective <= best[1]:
-                        if best is None or best[1] - objective > rel_tol * max(1.0, abs(objective)):
-                            done = False
+                        settled = best is not None and best[1] - objective <= rel_tol * max(1.0, abs(objective))
                         best = (theta, objective, grad, hess)
                         accepted[m.model_id] = best
                         damping[m.model_id] = max(damping[m.model_id] / 3.0, 1e-12)
                     else:
                         damping[m.model_id] *= 4.0
-                        done = False
+                        settled = None
                     base, _, g, h = best
                     step = _solve_arrow(g, h, damping[m.model_id])
+                    if settled is None:
+                        # rejected: settled once the damped step no longer moves
+                        settled = float(np.max(np.abs(step))) <= 1e-6 * (1.0 + float(np.max(np.abs(base))))
+                    done = done and settled
                     _set_theta(m, base - step, levels, m.degree)
                     m.steps += 1
                 if done:
