@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.session import job_dir, read_table, spread
+from plover.session import read_table, run_dir, spread
 from plover.sources import delivered as dv
 from plover.sources.sinks import write_single_text_file, write_text
 
@@ -119,7 +119,7 @@ def origin_line_extract(
     """
     if code is None:
         code = busiest_line_origin(spark, data_dir)
-    out = out_dir or job_dir(spark, "origin_line_extract", data_dir)
+    out = run_dir(spark, "origin_line_extract", out_dir)
     picked = (
         dv.data_lines(_lines(spark, data_dir), 17)
         .filter(dv.field(F.col("fields"), 17).contains(code))
@@ -161,10 +161,11 @@ def ontime_typed_load(
     NA) become typed rows keyed by ``(file_path, line_no)``; the other
     non-header lines are written to ``{out}/quarantine``.  The typed rows are
     written as a Parquet snapshot at ``{out}/flights`` and the snapshot is
-    read back, so later jobs never parse text again.  Both writes overwrite,
-    so a rerun replaces the earlier load.
+    read back, so later jobs never parse text again.  Every run writes a
+    complete new load into its own folder (never appending to an earlier
+    one) and returns it, so a rerun replaces the load it hands on.
     """
-    out = out_dir or job_dir(spark, "ontime_typed_load", data_dir)
+    out = run_dir(spark, "ontime_typed_load", out_dir)
     # Remove the copies of files delivered twice once, on the narrow raw
     # lines, and keep the result for the two writes that follow, so the
     # lines are de-duplicated and split only once.
@@ -175,9 +176,9 @@ def ontime_typed_load(
         typed = parsed.filter(dv.valid_condition()).select(
             "file_path", "line_no", *[dv.typed_field(F.col("fields"), p) for p in range(1, dv.N_FIELDS + 1)]
         )
-        typed.write.mode("overwrite").parquet(f"{out}/flights")
+        typed.write.parquet(f"{out}/flights")
         bad = parsed.filter(~F.col("is_header") & ~dv.valid_condition()).select("file_path", "line_no", "line")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+        bad.write.parquet(f"{out}/quarantine")
     finally:
         once.unpersist()
     return spark.read.parquet(f"{out}/flights")

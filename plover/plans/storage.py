@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.plans.flights import busiest_origin
-from plover.session import fresh_dir, job_dir, read_table
+from plover.session import read_table, run_dir
 from plover.sources import snapshot as snap
 from plover.sources.sinks import write_csv
 
@@ -19,7 +19,7 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def columnar_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the flight table as a Parquet snapshot and reload it unchanged."""
-    out = out_dir or job_dir(spark, "columnar_snapshot", data_dir)
+    out = run_dir(spark, "columnar_snapshot", out_dir)
     snap.write_snapshot(_flights(spark, data_dir), out)
     return snap.read_snapshot(spark, out)
 
@@ -40,7 +40,7 @@ def keyed_origin_lookup(
     origins."""
     if code is None:
         code = busiest_origin(spark, data_dir)
-    out = out_dir or job_dir(spark, "keyed_origin_lookup", data_dir)
+    out = run_dir(spark, "keyed_origin_lookup", out_dir)
     snap.write_keyed(_flights(spark, data_dir), out, ["origin", "distance"])
     cond = F.col("origin") == code
     if max_distance is not None:
@@ -89,7 +89,7 @@ def csv_append_sink(
         year_a, year_b = latest_years(spark, data_dir)
     if year_a == year_b:
         raise ValueError("year_a and year_b must differ")
-    out = out_dir or fresh_dir(spark, "csv_append_sink")
+    out = run_dir(spark, "csv_append_sink", out_dir)
     flights = _flights(spark, data_dir).select(*APPEND_COLUMNS)
     write_csv(flights.filter(F.col("year") == year_a), out, mode="errorifexists")
     write_csv(flights.filter(F.col("year") == year_b), out, mode="append")
@@ -105,6 +105,6 @@ WHERE year IN (SELECT DISTINCT year FROM ontime ORDER BY year DESC LIMIT 2)
 def rebalance_files(spark: SparkSession, data_dir: str, n: int = 8, out_dir: str | None = None) -> DataFrame:
     """Rewrite the flight table into exactly ``n`` files of even size and
     report the row count of each written file."""
-    out = out_dir or job_dir(spark, "rebalance_files", data_dir)
+    out = run_dir(spark, "rebalance_files", out_dir)
     snap.rebalance_files(_flights(spark, data_dir), out, n)
     return snap.file_row_counts(spark, out)

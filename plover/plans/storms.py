@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plover.functions import scalar as fx
 from plover.operators import ordering, relational, stats
-from plover.session import job_dir, read_table
+from plover.session import read_table, run_dir
 
 UNNAMED = ["UNNAMED", "NONAME:UNNAMED"]  # names that mark an unnamed storm
 # The map box of the North Atlantic track plot: longitude and latitude limits.
@@ -69,9 +69,9 @@ WHERE latitude > -999 AND longitude > -999 AND wind_kt > 0
 
 def storm_track_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw storm fixes and write the cleaned table (Parquet,
-    replaced on a rerun); returns the written table."""
-    out = out_dir or job_dir(spark, "storm_track_clean", data_dir)
-    clean_fixes(_fixes(spark, data_dir)).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(out)
+    one new folder per run); returns the written table."""
+    out = run_dir(spark, "storm_track_clean", out_dir)
+    clean_fixes(_fixes(spark, data_dir)).select(*CLEAN_COLUMNS).write.parquet(out)
     return spark.read.parquet(out)
 
 

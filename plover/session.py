@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,19 +30,15 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
-    """A stable folder for ``job`` under the shared root.
-
-    The folder depends only on the job name and its input location, so a
-    rerun of the same job replaces its earlier output instead of adding to it.
-    """
-    tag = hashlib.sha1((data_dir or "").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/plover/{job}/{tag}"
-
-
-def fresh_dir(spark: SparkSession, job: str) -> str:
-    """A new, never used folder for one run of ``job`` under the shared root."""
-    return f"{shared_root(spark)}/plover/{job}/run-{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A new folder for one run of ``job``: below ``out_dir`` when given,
+    else below the shared root.  Runs never write into an earlier run's
+    folder and nothing is deleted: a rerun publishes a complete new copy
+    beside the old one (older runs are left to the data retention policy).
+    Names sort by start time."""
+    base = (out_dir or f"{shared_root(spark)}/plover/{job}").rstrip("/")
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{base}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

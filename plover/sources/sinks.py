@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_text(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a one-column string DataFrame as a folder of text part files,
     one line per row, as many parts as the data has partitions."""
     df.write.mode(mode).text(path)
 
 
-def write_single_text_file(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_single_text_file(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a small one-column result as exactly one text part file.
 
     ``repartition(1)`` adds a shuffle, so the upstream scan and filter still

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from plover.operators.ordering import index_rows, range_partitions
 
 
-def write_snapshot(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a typed Parquet snapshot (a rerun replaces it)."""
+def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a typed Parquet snapshot to a new folder."""
     df.write.mode(mode).parquet(path)
 
 
@@ -25,7 +25,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None) -> None:
+def write_keyed(
+    df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, mode: str = "errorifexists"
+) -> None:
     """Store ``df`` range-partitioned and sorted on ``keys``.
 
     Each output file covers one key range and its row groups are sorted, so
@@ -33,7 +35,7 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str], partitions: int |
     files and row groups instead of scanning everything.
     """
     n = partitions or range_partitions(df)
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
 
 
 def keyed_lookup(spark: SparkSession, path: str, condition: Column) -> DataFrame:
@@ -61,7 +63,7 @@ def _partition_keys(spark: SparkSession, n: int) -> list[int]:
     return [found[p] for p in range(n)]
 
 
-def rebalance_files(df: DataFrame, path: str, n: int, mode: str = "overwrite") -> None:
+def rebalance_files(df: DataFrame, path: str, n: int, mode: str = "errorifexists") -> None:
     """Rewrite ``df`` as exactly ``n`` Parquet files whose row counts differ
     by at most one, whatever the skew of the input files.
 

@@ -6,17 +6,22 @@ checkpoint, so a stopped job resumes where it stopped and a file delivered
 again under the same path is not read twice.
 
 * :func:`follow_flight_records` appends the typed rows of each micro-batch
-  to a Parquet table, one folder per batch id, written with overwrite: a
-  batch replayed after a failure replaces its own folder, so the table has
-  no duplicates after any number of restarts.  Malformed lines go to a
-  quarantine table the same way.
+  to a Parquet table, in a new folder per batch id and attempt.  A batch
+  replayed after a failure writes the same rows again under a new attempt,
+  and :func:`read_flight_records` keeps one copy of each (file_path,
+  line_no), so the table has no duplicates after any number of restarts and
+  nothing is ever deleted.  Malformed lines go to a quarantine table the
+  same way.
 * :func:`follow_origin_counts` keeps running counts per origin and year in
   the checkpointed state of a streaming aggregation (one state row per
-  origin and year) and rewrites the small result table on every trigger.
+  origin and year) and appends the rows that changed in each trigger;
+  :func:`read_origin_counts` takes the latest count of every key.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -65,9 +70,10 @@ def follow_flight_records(
         try:
             lines = number_lines(cached)
             recs = dv.typed_flights(lines).select(*RECORD_COLUMNS)
-            recs.write.mode("overwrite").parquet(f"{out}/records/batch_id={batch_id}")
+            attempt = uuid.uuid4().hex
+            recs.write.parquet(f"{out}/records/batch_id={batch_id}/attempt={attempt}")
             bad = dv.malformed_lines(lines)
-            bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+            bad.write.parquet(f"{out}/quarantine/batch_id={batch_id}/attempt={attempt}")
         finally:
             cached.unpersist()
 
@@ -76,8 +82,14 @@ def follow_flight_records(
 
 
 def read_flight_records(spark: SparkSession, out: str) -> DataFrame:
-    """The table written by :func:`follow_flight_records`."""
-    return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMNS)
+    """The table written by :func:`follow_flight_records`: one row per
+    delivered line (replayed attempts of a batch hold identical rows)."""
+    return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMNS).distinct()
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The malformed lines set aside by :func:`follow_flight_records`."""
+    return spark.read.parquet(f"{out}/quarantine").select("file_path", "line_no", "line").distinct()
 
 
 def _stream_record_fields(raw: DataFrame) -> DataFrame:
@@ -113,11 +125,18 @@ def follow_origin_counts(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
+
+
+def read_origin_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Current flights per origin and year: each key's count from the
+    latest trigger that changed it."""
+    rows = spark.read.parquet(out)
+    return rows.groupBy("origin", "year").agg(F.max_by("flights", "batch_id").alias("flights"))

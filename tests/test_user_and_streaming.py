@@ -80,6 +80,6 @@ def test_follow_files_survives_restarts_and_repeats(spark, tmp_path):
     recs = follow.read_flight_records(spark, out)
     keys = sorted((os.path.basename(r.file_path), r.line_no) for r in recs.collect())
     assert keys == [("f1.csv", 2), ("f1.csv", 3), ("f2.csv", 2)]
-    assert spark.read.parquet(f"{out}/quarantine").count() == 1
-    counts = {(r.origin, r.year): r.flights for r in spark.read.parquet(out + "_counts").collect()}
+    assert follow.read_quarantine(spark, out).count() == 1
+    counts = {(r.origin, r.year): r.flights for r in follow.read_origin_counts(spark, out + "_counts").collect()}
     assert counts == {("SFO", 2001): 2, ("JFK", 2002): 1}
