@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plover.session import ensure_checkpoint_dir
+from plover.session import ensure_checkpoint_dir, input_partitions
 
 _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _LOCAL_MASK = (1 << _PART_SHIFT) - 1
@@ -89,7 +89,7 @@ def range_partitions(df: DataFrame) -> int:
     (about one file block each), so a range never grows past the size of an
     input split however large the table is.  Only the plan is inspected."""
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    return max(configured, input_partitions(df) or 0)
 
 
 def head_rows(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFrame:

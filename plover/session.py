@@ -57,7 +57,24 @@ def spread(df: DataFrame) -> DataFrame:
     has more partitions than cores and is returned unchanged, so no shuffle
     is added at scale.  Only the plan is inspected, no job runs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    parts = input_partitions(df)
+    cores = default_parallelism(df.sparkSession)
+    if parts is not None and cores and parts < cores:
         return df.repartition(cores)
     return df
+
+
+def input_partitions(df: DataFrame) -> int | None:
+    """Partitions the plan would produce, or None where the session does not
+    expose them (e.g. a remote Spark Connect session)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:  # the RDD view is unavailable on remote sessions
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # no SparkContext on remote sessions
+        return None
