@@ -297,34 +297,35 @@ FROM t FULL OUTER JOIN l ON t.season = l.season
 
 
 def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Min, type-7 quartiles, mean, max and null count of each column, in one
-    pass over the rows (each exact percentile keeps value counts per task),
-    then turned into one row per column."""
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.max(x).alias(f"{c}__max"),
-            F.count_if(x.isNull()).alias(f"{c}__nulls"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max"),
-            F.col(f"{c}__nulls").cast("bigint").alias("nulls"),
-        )
-        for c in columns
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Min, type-7 quartiles, mean, max and null count of each column.
+
+    The columns are stacked into ``(column, value)`` and reduced to value
+    counts by a partial aggregate (one entry per distinct value per task),
+    then each column's distinct values are ranked by a sorting window, which
+    spills to disk rather than holding a column's values in memory.
+    """
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
+        [], columns, "column", "v"
+    )
+    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("c"))
+    nulls = counts.filter(F.col("v").isNull()).select("column", F.col("c").alias("_nulls"))
+    ranked = stats.with_ranks(counts.filter(F.col("v").isNotNull()), ["column"])
+    summary = ranked.groupBy("column").agg(
+        stats.kth(F.lit(1)).alias("min"),
+        stats.quantile(0.25).alias("q1"),
+        stats.quantile(0.5).alias("median"),
+        (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
+        stats.quantile(0.75).alias("q3"),
+        stats.kth(F.col("n")).alias("max"),
+    )
+    names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column")
+    every = df.sparkSession.range(1).select(names)
+    return (
+        every.join(summary, "column", "left")
+        .join(nulls, "column", "left")
+        .select("column", "min", "q1", "median", "mean", "q3", "max",
+                F.coalesce("_nulls", F.lit(0)).cast("bigint").alias("nulls"))
+    )
 
 
 def storm_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
