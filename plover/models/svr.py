@@ -141,7 +141,10 @@ def _newton_sums(expanded: DataFrame, models: list[SvrModel], levels: list[str],
     sign = F.signum(r)
     loss = F.when(z <= 0, 0.0).when(z < delta, z * z / (2 * delta)).otherwise(z - delta / 2)
     d1 = F.when(z <= 0, 0.0).when(z < delta, sign * z / delta).otherwise(sign)
-    d2 = F.when((z > 0) & (z < delta), 1.0 / delta).otherwise(0.0)
+    # Curvature of the smoothed loss inside the band; beyond it the loss is
+    # linear, and the reweighting curvature |l'| / |r| (as in iteratively
+    # reweighted least squares) keeps the quadratic model from overshooting.
+    d2 = F.when(z <= 0, 0.0).when(z < delta, 1.0 / delta).otherwise(1.0 / F.abs(r))
     c = F.element_at(costs, F.col("model_id")) * F.col("weight")
     aggs = [F.sum(c * loss).alias("loss")]
     for j in range(max_degree + 1):
