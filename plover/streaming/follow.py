@@ -34,9 +34,19 @@ RECORD_COLUMNS = ["file_path", "line_no", "year", "month", "unique_carrier", "or
                   "arr_delay", "dep_delay", "distance"]
 
 
-def _source(spark: SparkSession, landing: str, max_files_per_trigger: int | None) -> DataFrame:
+def _source(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None, max_file_age: str = "30d"
+) -> DataFrame:
+    """New text files under ``landing``.  A file whose modification time is
+    more than ``max_file_age`` older than the newest file already seen is
+    ignored, and seen paths older than that are forgotten, which bounds the
+    checkpointed file list; deliveries are stamped with their arrival time,
+    so late files holding old years still count as new."""
     reader = (
-        spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
+        spark.readStream.format("text")
+        .option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
+        .option("maxFileAge", max_file_age)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
