@@ -29,7 +29,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DELTAS = (1.0, 0.25, 0.05, 0.01)
+DELTAS = (1.0, 0.1, 0.01)
 
 
 @dataclass
