@@ -8,7 +8,10 @@ categorical feature (its full one-hot encoding), minimising
     0.5 (|w|^2 + |v|^2) + C sum_i max(0, |y_i - f(x_i)| - epsilon).
 
 The kink of the loss is smoothed (quadratic within ``delta`` of the tube
-edge) and Newton steps are taken while ``delta`` shrinks.  One Spark job per
+edge) and damped Newton steps are taken while ``delta`` shrinks; beyond the
+smoothing band the loss is linear and its curvature is replaced by the
+reweighting term ``|l'(r)| / |r|``, so the quadratic model does not
+overshoot, and a step is kept only if it lowers the objective.  One Spark job per
 step computes, for every model and level, the sums that make up the gradient
 and Hessian; the Hessian has a dense block for the few numeric terms, one
 coupling column per level and a diagonal for the levels, so the Newton

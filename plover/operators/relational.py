@@ -56,9 +56,10 @@ def union_tagged(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame
 
 def group_concat(df: DataFrame, keys: Sequence[str], cols: Sequence[str], order: Sequence[str], sep: str) -> DataFrame:
     """Per group, each column's values joined by ``sep`` in ``order``."""
-    by = ", ".join(order)
+    by = ", ".join(f"`{o}`" for o in order)
+    literal = "'" + sep.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return df.groupBy(*keys).agg(
-        *[F.expr(f"listagg({c}, '{sep}') WITHIN GROUP (ORDER BY {by})").alias(c) for c in cols]
+        *[F.expr(f"listagg(`{c}`, {literal}) WITHIN GROUP (ORDER BY {by})").alias(c) for c in cols]
     )
 
 
