@@ -54,23 +54,31 @@ def glob_regex(glob: str, slash_special: bool = False) -> str:
     a negated one; everything else is literal.
     """
     any_char = "[^/]" if slash_special else "(?s:.)"
-    out, i = [], 0
-    while i < len(glob):
+    out, i, n = [], 0, len(glob)
+    while i < n:
         ch = glob[i]
         if ch == "*":
             out.append(any_char + "*")
         elif ch == "?":
             out.append(any_char)
         elif ch == "[":
-            j = glob.find("]", i + 2 if glob[i + 1 : i + 2] in ("!", "]") else i + 1)
-            if j == -1:
+            j = i + 1
+            if j < n and glob[j] == "!":
+                j += 1
+            if j < n and glob[j] == "]":
+                j += 1
+            k = glob.find("]", j)
+            if k == -1:
                 out.append(re.escape(ch))
             else:
-                body = glob[i + 1 : j]
-                if body.startswith("!"):
-                    body = "^" + body[1:]
-                out.append("[" + body.replace("\\", "\\\\") + "]")
-                i = j
+                body = glob[i + 1 : k]
+                negate = body.startswith("!")
+                if negate:
+                    body = body[1:]
+                # characters that are special inside a class in Java or Python
+                body = "".join("\\" + c if c in "\\[]&^~|" else c for c in body)
+                out.append("[" + ("^" if negate else "") + body + "]")
+                i = k
         else:
             out.append(re.escape(ch))
         i += 1
