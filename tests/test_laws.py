@@ -57,3 +57,13 @@ def test_results_do_not_depend_on_partitions(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_line_quality_accounts_for_every_line(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/ontime_csv.parquet")
+    distinct = lines.select("file_path", "line_no").distinct().count()
+    q = dfl.delivered_line_quality(spark, small_dir).agg(
+        F.sum("headers"), F.sum("valid"), F.sum("malformed")
+    ).first()
+    assert q[0] + q[1] + q[2] == distinct
+    assert q[1] == dfl.ontime_typed_load(spark, small_dir).count()
