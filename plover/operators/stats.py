@@ -212,7 +212,9 @@ def sturges_histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFrame
     joined = base.join(stats, list(by))
     binned = joined.withColumn(
         "_bin",
-        F.greatest(F.ceil((F.col("_y") - F.col("_e0")) / F.col("_w")), F.lit(1)).cast("int"),
+        # clamp to 1.._k: the last edge covers the maximum by construction,
+        # so a larger index can only come from rounding
+        F.least(F.greatest(F.ceil((F.col("_y") - F.col("_e0")) / F.col("_w")), F.lit(1)), F.col("_k")).cast("int"),
     )
     per_bin = binned.groupBy(*by, "_bin").agg(F.count(F.lit(1)).alias("_c"))
     per_group = per_bin.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("_bin", "_c"))).alias("_m"))

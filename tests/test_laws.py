@@ -67,3 +67,15 @@ def test_line_quality_accounts_for_every_line(spark, small_dir):
     ).first()
     assert q[0] + q[1] + q[2] == distinct
     assert q[1] == dfl.ontime_typed_load(spark, small_dir).count()
+
+
+def test_level_histogram_counts_every_level(spark, small_dir):
+    levels = spark.read.parquet(f"{small_dir}/level_series.parquet").filter(F.col("level").isNotNull())
+    expected = {r.series_id: r["count"] for r in levels.groupBy("series_id").count().collect()}
+    hist = ex.level_histogram(spark, small_dir)
+    got = {r.series_id: r.total for r in hist.groupBy("series_id").agg(F.sum("count").alias("total")).collect()}
+    assert got == expected
+    bounds = levels.groupBy("series_id").agg(F.min("level").alias("lo"), F.max("level").alias("hi"))
+    edges = hist.groupBy("series_id").agg(F.min("lower").alias("e0"), F.max("upper").alias("ek"))
+    for r in bounds.join(edges, "series_id").collect():
+        assert r.e0 <= r.lo and r.ek >= r.hi
