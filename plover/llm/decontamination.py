@@ -14,12 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.llm.joins import if_small
+
 #: Size classes by number of distinct shingles: largest size, hash functions, and how many must be found.
 #: With four fifths of an item present, the chance to miss it is below one in 100,000 in every class.
 SIZE_CLASSES = ((16, 8, 1), (64, 12, 2), (None, 16, 4))
-#: Tables of at most so many rows (of two or three numbers) are sent to every executor; larger ones are shuffled.
-BROADCAST_ROWS = 200_000
-
 
 def word_shingles(text: Column, words: int = 5) -> Column:
     """Hashes of all runs of ``words`` neighbouring words, lower-cased, words being runs of letters and digits.
@@ -39,11 +38,6 @@ def word_shingles(text: Column, words: int = 5) -> Column:
     return F.coalesce(hashed[0], F.array().cast("array<bigint>"))
 
 
-def if_small(table: DataFrame) -> DataFrame:
-    """The table with a broadcast hint, if it has at most ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
-
-
 def contained_items(
     docs: DataFrame, items: DataFrame, threshold: float = 0.8, words: int = 5,
     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
