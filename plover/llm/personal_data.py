@@ -234,6 +234,12 @@ def redact(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, joined).otherwise(text)
 
 
+def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents with all personal data in their texts replaced; null texts stay null."""
+    found = find_personal_data(docs, text_col, "_strict_spans", "_spans")
+    return found.withColumn(text_col, redact(F.col(text_col), F.col("_spans"))).drop("_strict_spans", "_spans")
+
+
 def spans_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

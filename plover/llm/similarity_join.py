@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm.components import components
+from plover.llm.joins import if_small
 from plover.llm.shingles import mix, shingle_set
 
 SMALL = 64
@@ -214,6 +215,21 @@ def similar_documents(
     )
 
 
+def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
+    """One document of each class, all columns kept: the one with the smallest id, and one row of that if it is repeated.
+
+    Texts without words are in no class together, so all of them stay.
+    """
+    classes = similar_documents(docs, similarity, words)
+    others = classes.where("not doc_id <=> class_id").select(F.col("doc_id").alias("_other")).distinct().checkpoint()
+    kept = docs.join(if_small(others), docs["doc_id"].eqNullSafe(others["_other"]), "left_anti")
+    repeated = classes.where("n_links > 0 and doc_id <=> class_id").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")).checkpoint()
+    if not repeated.take(1):
+        return kept
+    once = kept.join(if_small(repeated), kept["doc_id"].eqNullSafe(repeated["_again"]), "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(if_small(repeated), kept["doc_id"].eqNullSafe(repeated["_again"]), "left_anti").unionByName(once)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and number of links of every document, for five-word shingles and a similarity of 0.8 or more."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
