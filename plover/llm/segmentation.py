@@ -155,7 +155,7 @@ class Lattices:
 
     def _look_up(self) -> None:
         v, n = self.vocabulary, len(self.letters)
-        self.chance, self.piece = np.zeros((n, v.longest), np.float32), np.full((n, v.longest), -1, np.int32)
+        self.chance, self.piece = np.zeros((n, v.longest)), np.full((n, v.longest), -1, np.int32)
         at, keys = np.arange(n), np.zeros(n, np.uint64)
         for size in range(v.longest):
             on = self.left[at] > size
@@ -173,7 +173,7 @@ class Lattices:
 
     def _weigh(self) -> None:
         """From each word's end back to its start, weigh pieces by what can follow them."""
-        after = np.zeros((len(self.lengths), self.vocabulary.longest), np.float32)
+        after = np.zeros((len(self.lengths), self.vocabulary.longest))
         after[:, 0] = 1
         counts = np.cumsum(np.bincount(self.lengths)[::-1])[::-1] if len(self.lengths) else []
         for back in range(1, len(counts)):
@@ -227,7 +227,7 @@ class Path:
 def beside(before: np.ndarray, mass: np.ndarray, ceiling: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Maximum of the perturbed values of all paths that leave here, given that it lies below ``ceiling``."""
     with np.errstate(divide="ignore", over="ignore"):
-        location = before + np.log(np.where(mass > 1e-7, mass, 0))
+        location = before + np.log(np.where(mass > 1e-12, mass, 0))
         return np.where(np.isfinite(location), location - np.log(np.exp(np.minimum(location - ceiling, 700)) - np.log(draws)), -np.inf)
 
 
@@ -258,7 +258,7 @@ def extend(lattices: Lattices, bounds: np.ndarray, seeds: np.ndarray, requests:
     places, sizes, per_word = lattices.walk(words, skip, np.repeat(seeds[text], counts), stream)
     ends = np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([offset, [len(words)]])]
     per_path = np.diff(ends)
-    chance = lattices.chance[places, sizes].astype(np.float64)
+    chance = lattices.chance[places, sizes]
     logs = np.cumsum(np.log(chance))
     whole = np.concatenate([[0.0], logs])
     before = whole[:-1] - np.repeat(whole[ends[:-1]] - so_far, per_path)
@@ -279,7 +279,7 @@ def branch(lattices: Lattices, text: int, own: list[Path], seed: int, stream: in
     step = int(path.value.argmax())
     place = int(path.places[step])
     taken = [path.sizes[step]] + [p.parent[2] for p in own if p.parent and p.parent[:2] == (best, step)]
-    chance = lattices.chance[place].astype(np.float64)
+    chance = lattices.chance[place].copy()
     chance[taken] = 0
     draws = uniform(np.array([seed, seed], np.uint64), stream, np.array([0, 1]))
     size = int(min(np.searchsorted(np.cumsum(chance), draws[0] * chance.sum(), "right"), np.flatnonzero(chance)[-1]))
