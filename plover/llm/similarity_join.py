@@ -28,7 +28,7 @@ from plover.llm.joins import if_small
 from plover.llm.shingles import mix, shingle_set
 
 SMALL = 64
-TILE = 96
+TILE = 256
 LEVELS = 2
 
 
