@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.session import read_table, run_dir, spread
+from plover.session import read_table, run_dir
 from plover.sources import delivered as dv
 from plover.sources.sinks import write_single_text_file, write_text
 
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ontime_csv"))
+    return read_table(spark, data_dir, "ontime_csv")
 
 
 def route_delay_medians(
@@ -37,13 +37,15 @@ def route_delay_medians(
     month and two delays are integers or NA.  ``F.median`` is exact: its
     partial aggregate keeps value counts per group on the map side, so the
     shuffle carries at most one entry per distinct delay of a group, and a
-    hot route never has its raw rows gathered in one place.  When ``report``
-    is given it receives the number of malformed lines that were skipped.
+    hot route never has its raw rows gathered in one place.  ``report``
+    receives the number of malformed lines that were skipped; without it the
+    number is logged.
     """
     lines = _lines(spark, data_dir)
-    if report is not None:
-        report(dv.malformed_lines(lines).count())
-    recs = dv.flight_records(lines, [9, 2, 17, 18, 15, 16], required_numeric=[2, 15, 16])
+    needed = [2, 15, 16]
+    skipped = dv.malformed_lines(lines, needed).count()
+    report(skipped) if report else log.info("%d malformed lines skipped", skipped)
+    recs = dv.flight_records(lines, [9, 2, 17, 18, 15, 16], needed, text_as_written=True)
     return recs.groupBy(
         F.col("unique_carrier").alias("carrier"), "month", "origin", "dest"
     ).agg(
@@ -76,7 +78,7 @@ def origin_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Header lines are dropped at the parse, so no header text can appear as
     an origin, and a file delivered twice counts once.
     """
-    recs = dv.flight_records(_lines(spark, data_dir), [17], required_numeric=[])
+    recs = dv.flight_records(_lines(spark, data_dir), [17], required_numeric=[], text_as_written=True)
     return recs.groupBy("origin").agg(F.count(F.lit(1)).alias("flights"))
 
 

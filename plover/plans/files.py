@@ -129,19 +129,20 @@ WHERE regexp_matches(l.line, '^[0-9]{4},12,')
 def catalog_lines(csv_lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per file of either line table: modification time, distinct lines and
     bytes (UTF-8 length plus one line end per line)."""
-    csv = csv_lines.select("file_path", "modified_at", "line_no", "line").distinct()
+    size = (F.octet_length("line") + 1).alias("size")
+    csv = csv_lines.select("file_path", "modified_at", "line_no", size).distinct()
     a = csv.groupBy("file_path").agg(
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
+        F.sum("size").alias("bytes"),
     )
     b = records.groupBy("file_path").agg(
         F.max("modified_at").alias("modified_at"),
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
-    return a.unionByName(b).select(
-        "file_path", "modified_at", "lines", F.col("bytes").cast("bigint").alias("bytes")
+    return a.unionByName(b).groupBy("file_path").agg(
+        F.max("modified_at").alias("modified_at"), F.sum("lines").alias("lines"), F.sum("bytes").cast("bigint").alias("bytes")
     )
 
 
@@ -179,10 +180,11 @@ DAILY_FLAG_OFFSETS = list(range(29, 270, 8))
 
 def fixed_width_flags(line, offsets=DAILY_FLAG_OFFSETS):
     """The bytes of the UTF-8 encoding of ``line`` at 1-based ``offsets``,
-    concatenated in offset order and read as text; offsets past the end
-    contribute nothing.  Positions count bytes, not characters."""
+    concatenated in offset order and read as text, one character for each
+    byte (ISO-8859-1), as an offset can fall inside a longer character; offsets
+    past the end contribute nothing."""
     raw = F.encode(line, "UTF-8")
-    return F.decode(F.concat(*[F.substring(raw, p, 1) for p in offsets]), "UTF-8")
+    return F.decode(F.concat(*[F.substring(raw, p, 1) for p in offsets]), "ISO-8859-1")
 
 
 def daily_flag_search(spark: SparkSession, data_dir: str, flag: str = "S") -> DataFrame:

@@ -196,7 +196,7 @@ HOLDOUT_SPLIT_SQL = (
 
 def ols_cross_validation(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42) -> DataFrame:
     """Ten-fold cross-validated RMSE of the delay regression."""
-    rows = _screened(spark, data_dir)
+    rows = _screened(spark, data_dir).select("flight_id", "arr_delay", "distance", "day_of_week")
     folded = sel.kfold_assign(rows, k, seed)
     out = sel.cross_validate_ols(folded, lm.delay_features(), lm.delay_label(), k)
     return spark.createDataFrame(out, "fold int, n_test bigint, rmse double")

@@ -372,8 +372,7 @@ SELECT longitude, latitude, wind_kt, CAST({_band_sql(WIND_BREAKS)} AS INTEGER) A
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """Text of all of a row's values (a stand-in key for rows without an
-    id); equal rows share it, so their draws are equal too."""
+    """Text of all of a row's values, a stand-in key for rows without an id."""
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
@@ -396,7 +395,10 @@ def jitter(df: DataFrame, value: str, seed: int, key: Column) -> DataFrame:
 def jittered_seasons(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Cleaned fixes with reproducible noise on the season, for a scatter plot."""
     clean = _clean(spark, data_dir)
-    out = jitter(clean, "season", seed, row_fingerprint(clean))
+    # Equal rows are numbered, so that each has a draw of its own; which of them has which number makes no difference.
+    same = Window.partitionBy("_row").orderBy("_row")
+    rows = clean.withColumn("_row", row_fingerprint(clean)).withColumn("_copy", F.row_number().over(same))
+    out = jitter(rows, "season", seed, F.concat_ws("#", "_row", "_copy"))
     return out.select("serial_num", "season", "wind_kt", "season_jitter")
 
 

@@ -48,22 +48,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{shared_root(spark)}/plover/checkpoints")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a thin input at least one partition per core before heavy
-    per-row work (row expansion, hashing, text splitting).
-
-    A small table can arrive as a single file and so a single task; then one
-    round-robin shuffle lets all cores share the work.  A large input already
-    has more partitions than cores and is returned unchanged, so no shuffle
-    is added at scale.  Only the plan is inspected, no job runs.
-    """
-    parts = input_partitions(df)
-    cores = default_parallelism(df.sparkSession)
-    if parts is not None and cores and parts < cores:
-        return df.repartition(cores)
-    return df
-
-
 def input_partitions(df: DataFrame) -> int | None:
     """Partitions the plan would produce, or None where the session does not
     expose them (e.g. a remote Spark Connect session)."""
@@ -71,10 +55,3 @@ def input_partitions(df: DataFrame) -> int | None:
         return df.rdd.getNumPartitions()
     except Exception:  # the RDD view is unavailable on remote sessions
         return None
-
-
-def default_parallelism(spark: SparkSession) -> int | None:
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:  # no SparkContext on remote sessions
-        return None

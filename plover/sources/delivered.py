@@ -88,11 +88,12 @@ def int_or_na(value: Column) -> Column:
     return value.rlike(INT_OR_NA)
 
 
-def typed_field(fields: Column, position: int) -> Column:
-    """Field ``position`` as its declared type, with the text NA as null."""
+def typed_field(fields: Column, position: int, text_as_written: bool = False) -> Column:
+    """Field ``position`` as its declared type, with the text NA as null, or,
+    with ``text_as_written``, null in numeric fields only."""
     _, name, kind = ONTIME_FIELDS[position - 1]
     raw = field(fields, position)
-    value = F.when(raw != NA, raw)
+    value = raw if text_as_written and kind != "int" else F.when(raw != NA, raw)
     if kind == "int":
         value = value.try_cast("int")
     return value.alias(name)
@@ -145,6 +146,7 @@ def flight_records(
     lines: DataFrame,
     positions: Sequence[int],
     required_numeric: Sequence[int] = NUMERIC_POSITIONS,
+    text_as_written: bool = False,
 ) -> DataFrame:
     """Valid data lines as typed columns for the given 1-based field positions.
 
@@ -152,7 +154,7 @@ def flight_records(
     the flight table.  Each delivered line appears once.
     """
     parsed = split_lines(lines).filter(valid_condition(required_numeric))
-    cols = [typed_field(F.col("fields"), p) for p in positions]
+    cols = [typed_field(F.col("fields"), p, text_as_written) for p in positions]
     return once_per_line(parsed.select("file_path", "line_no", *cols))
 
 
@@ -161,11 +163,11 @@ def typed_flights(lines: DataFrame) -> DataFrame:
     return flight_records(lines, range(1, N_FIELDS + 1))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def malformed_lines(lines: DataFrame, required_numeric: Sequence[int] = NUMERIC_POSITIONS) -> DataFrame:
     """Quarantine: non-header lines that are not valid data lines, once each,
     as ``(file_path, line_no, line)`` with the text as delivered."""
     parsed = split_lines(lines)
-    bad = parsed.filter(~F.col("is_header") & ~valid_condition())
+    bad = parsed.filter(~F.col("is_header") & ~valid_condition(required_numeric))
     return once_per_line(bad.select("file_path", "line_no", "line"))
 
 

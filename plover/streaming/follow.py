@@ -7,11 +7,11 @@ again under the same path is not read twice.
 
 * :func:`follow_flight_records` appends the typed rows of each micro-batch
   to a Parquet table, in a new folder per batch id and attempt.  A batch
-  replayed after a failure writes the same rows again under a new attempt,
-  and :func:`read_flight_records` keeps one copy of each (file_path,
-  line_no), so the table has no duplicates after any number of restarts and
-  nothing is ever deleted.  Malformed lines go to a quarantine table the
-  same way.
+  replayed after a failure writes the same rows again under a new attempt.
+  The last step of an attempt notes it in ``{out}/written``, and readers take
+  one noted attempt of each batch, so the table has no duplicates after any
+  number of restarts and nothing is ever deleted.  Malformed lines go to a
+  quarantine table the same way.
 * :func:`follow_origin_counts` keeps running counts per origin and year in
   the checkpointed state of a streaming aggregation (one state row per
   origin and year) and appends the rows that changed in each trigger;
@@ -34,14 +34,17 @@ RECORD_COLUMNS = ["file_path", "line_no", "year", "month", "unique_carrier", "or
                   "arr_delay", "dep_delay", "distance"]
 
 
-def _source(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None, max_file_age: str = "30d"
-) -> DataFrame:
-    """New text files under ``landing``.  A file whose modification time is
-    more than ``max_file_age`` older than the newest file already seen is
-    ignored, and seen paths older than that are forgotten, which bounds the
-    checkpointed file list; deliveries are stamped with their arrival time,
-    so late files holding old years still count as new."""
+#: Longer than any two files can lie apart, so that none is skipped or forgotten.
+NO_AGE_LIMIT = "36500d"
+
+
+def _source(spark: SparkSession, landing: str, max_files_per_trigger: int | None, max_file_age: str) -> DataFrame:
+    """New text files under ``landing``.
+
+    Spark skips files whose modification time is more than ``max_file_age``
+    older than the newest one seen, and forgets seen paths of that age, so a
+    shorter limit bounds the checkpointed file list but loses files that come
+    late and counts old ones again if they are redelivered."""
     reader = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
@@ -65,6 +68,7 @@ def follow_flight_records(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NO_AGE_LIMIT,
 ) -> StreamingQuery:
     """Start the job that appends typed records of newly arrived files to
     ``{out}/records`` and their malformed lines to ``{out}/quarantine``.
@@ -73,17 +77,19 @@ def follow_flight_records(
     and stops (``awaitTermination`` returns); otherwise it polls every
     ``interval``.
     """
-    raw = text_with_positions(_source(spark, landing, max_files_per_trigger), with_ids=False)
+    raw = text_with_positions(_source(spark, landing, max_files_per_trigger, max_file_age), with_ids=False)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cached = batch.withColumn("_mid", F.monotonically_increasing_id()).persist()
         try:
             lines = number_lines(cached)
             recs = dv.typed_flights(lines).select(*RECORD_COLUMNS)
-            attempt = uuid.uuid4().hex
+            attempt = f"try-{uuid.uuid4().hex}"
             recs.write.parquet(f"{out}/records/batch_id={batch_id}/attempt={attempt}")
             bad = dv.malformed_lines(lines)
             bad.write.parquet(f"{out}/quarantine/batch_id={batch_id}/attempt={attempt}")
+            note = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+            note.write.mode("append").parquet(f"{out}/written")
         finally:
             cached.unpersist()
 
@@ -91,15 +97,21 @@ def follow_flight_records(
     return _trigger(writer, available_now, interval).start()
 
 
+def _read_written(spark: SparkSession, out: str, table: str) -> DataFrame:
+    """The rows of one complete attempt of each batch; other attempts' folders are not read."""
+    written = spark.read.parquet(f"{out}/written").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{out}/{table}").join(written, ["batch_id", "attempt"], "left_semi")
+
+
 def read_flight_records(spark: SparkSession, out: str) -> DataFrame:
     """The table written by :func:`follow_flight_records`: one row per
-    delivered line (replayed attempts of a batch hold identical rows)."""
-    return spark.read.parquet(f"{out}/records").select(*RECORD_COLUMNS).distinct()
+    delivered line."""
+    return _read_written(spark, out, "records").select(*RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The malformed lines set aside by :func:`follow_flight_records`."""
-    return spark.read.parquet(f"{out}/quarantine").select("file_path", "line_no", "line").distinct()
+    return _read_written(spark, out, "quarantine").select("file_path", "line_no", "line")
 
 
 def _stream_record_fields(raw: DataFrame) -> DataFrame:
@@ -114,7 +126,7 @@ def _stream_record_fields(raw: DataFrame) -> DataFrame:
         .withColumn("is_header", (F.col("text") == "Year") | F.col("text").startswith("Year,"))
     )
     valid: Column = dv.valid_condition()
-    return parsed.filter(valid).select(dv.typed_field(F.col("fields"), 17), dv.typed_field(F.col("fields"), 1))
+    return parsed.filter(valid).select(dv.typed_field(F.col("fields"), 17, text_as_written=True), dv.typed_field(F.col("fields"), 1))
 
 
 def follow_origin_counts(
@@ -125,11 +137,12 @@ def follow_origin_counts(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
+    max_file_age: str = NO_AGE_LIMIT,
 ) -> StreamingQuery:
     """Start the job that keeps flights per origin and year up to date in
     the Parquet table ``out`` as files arrive."""
     counts = (
-        _stream_record_fields(_source(spark, landing, max_files_per_trigger))
+        _stream_record_fields(_source(spark, landing, max_files_per_trigger, max_file_age))
         .groupBy("origin", "year")
         .agg(F.count(F.lit(1)).alias("flights"))
     )
