@@ -155,7 +155,7 @@ class Lattices:
 
     def _look_up(self) -> None:
         v, n = self.vocabulary, len(self.letters)
-        self.chance, self.piece = np.zeros((n, v.longest)), np.full((n, v.longest), -1, np.int32)
+        pieces = []
         at, keys = np.arange(n), np.zeros(n, np.uint64)
         for size in range(v.longest):
             on = self.left[at] > size
@@ -164,8 +164,12 @@ class Lattices:
             on = found >= 0
             at, keys, found = at[on], keys[on], found[on]
             whole = v.piece[found] >= 0
-            self.piece[at[whole], size] = v.piece[found[whole]]
-            self.chance[at[whole], size] = v.chance[found[whole]]
+            pieces.append((at[whole], found[whole]))
+        # No wider than the longest piece that occurs.
+        width = max((size for size, (where, _) in enumerate(pieces, 1) if len(where)), default=1)
+        self.chance, self.piece = np.zeros((n, width)), np.full((n, width), -1, np.int32)
+        for size, (where, found) in enumerate(pieces[:width]):
+            self.piece[where, size], self.chance[where, size] = v.piece[found], v.chance[found]
         spelled = np.flatnonzero(self.chance[:, 0] == 0)
         letters = self.letters[spelled]
         self.chance[spelled, 0] = v.byte_chance ** (1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))
@@ -173,7 +177,7 @@ class Lattices:
 
     def _weigh(self) -> None:
         """From each word's end back to its start, weigh pieces by what can follow them."""
-        after = np.zeros((len(self.lengths), self.vocabulary.longest))
+        after = np.zeros((len(self.lengths), self.chance.shape[1]))
         after[:, 0] = 1
         counts = np.cumsum(np.bincount(self.lengths)[::-1])[::-1] if len(self.lengths) else []
         for back in range(1, len(counts)):
@@ -323,7 +327,7 @@ def piece_ids(lattices: Lattices, places: np.ndarray, sizes: np.ndarray) -> np.n
     return np.concatenate([*parts, ids[at:]]).astype(np.int32)
 
 
-def sampled_encodings(docs: DataFrame, model_path: str, k: int = 2, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 1 << 21) -> DataFrame:
+def sampled_encodings(docs: DataFrame, model_path: str, k: int = 2, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 1_500_000) -> DataFrame:
     """Up to ``k`` distinct segmentations of each text, one row each.
 
     Returns ``doc_id``; ``sample`` from 1 by descending perturbed value;
