@@ -25,6 +25,18 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ontime_csv")
 
 
+def _delay_medians(lines: DataFrame, keys: dict[int, str], report: Callable[[int], None] | None) -> DataFrame:
+    """Exact medians of both delays per group of fields; ``keys`` maps field positions to output names."""
+    needed = [p for p in [*keys, 15, 16] if p in dv.NUMERIC_POSITIONS]
+    skipped = dv.malformed_lines(lines, needed).count()
+    report(skipped) if report else log.info("%d malformed lines skipped", skipped)
+    recs = dv.flight_records(lines, [*keys, 15, 16], needed, text_as_written=True)
+    return recs.groupBy(*[F.col(dv.COLUMN_NAMES[p - 1]).alias(name) for p, name in keys.items()]).agg(
+        F.median("arr_delay").alias("median_arr_delay"),
+        F.median("dep_delay").alias("median_dep_delay"),
+    )
+
+
 def route_delay_medians(
     spark: SparkSession,
     data_dir: str,
@@ -41,17 +53,8 @@ def route_delay_medians(
     receives the number of malformed lines that were skipped; without it the
     number is logged.
     """
-    lines = _lines(spark, data_dir)
-    needed = [2, 15, 16]
-    skipped = dv.malformed_lines(lines, needed).count()
-    report(skipped) if report else log.info("%d malformed lines skipped", skipped)
-    recs = dv.flight_records(lines, [9, 2, 17, 18, 15, 16], needed, text_as_written=True)
-    return recs.groupBy(
-        F.col("unique_carrier").alias("carrier"), "month", "origin", "dest"
-    ).agg(
-        F.median("arr_delay").alias("median_arr_delay"),
-        F.median("dep_delay").alias("median_dep_delay"),
-    )
+    keys = {9: "carrier", 2: "month", 17: "origin", 18: "dest"}
+    return _delay_medians(_lines(spark, data_dir), keys, report)
 
 
 ROUTE_DELAY_MEDIANS_SQL = r"""
@@ -72,6 +75,35 @@ GROUP BY ALL
 """
 
 
+def route_delay_medians_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    report: Callable[[int], None] | None = None,
+) -> DataFrame:
+    """Exact median delays per origin, destination and day of week, from the
+    delivered CSV lines.  The day takes the month's place in deciding which
+    lines are malformed; otherwise as :func:`route_delay_medians`."""
+    return _delay_medians(_lines(spark, data_dir), {17: "origin", 18: "dest", 4: "day_of_week"}, report)
+
+
+ROUTE_DELAY_MEDIANS_BY_DAY_SQL = r"""
+WITH l AS (SELECT DISTINCT file_path, line_no, line FROM ontime_csv),
+c AS (
+  SELECT string_split(CASE WHEN right(line, 1) = chr(13) THEN left(line, length(line) - 1) ELSE line END, ',') AS a
+  FROM l
+)
+SELECT a[17] AS origin, a[18] AS dest, TRY_CAST(a[4] AS INTEGER) AS day_of_week,
+       quantile_cont(CAST(TRY_CAST(a[15] AS INTEGER) AS DOUBLE), 0.5) AS median_arr_delay,
+       quantile_cont(CAST(TRY_CAST(a[16] AS INTEGER) AS DOUBLE), 0.5) AS median_dep_delay
+FROM c
+WHERE len(a) = 29 AND a[1] <> 'Year'
+  AND regexp_full_match(a[4], 'NA|[+-]?[0-9]+')
+  AND regexp_full_match(a[15], 'NA|[+-]?[0-9]+')
+  AND regexp_full_match(a[16], 'NA|[+-]?[0-9]+')
+GROUP BY ALL
+"""
+
+
 def origin_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of valid delivered flight records per origin airport.
 
@@ -290,3 +322,26 @@ SELECT file_path, count(*) FILTER (WHERE kind = 'header') AS headers,
 FROM k GROUP BY 1
 """
 )
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights per year and origin in the loaded table and in the delivered
+    lines, and how many more were delivered than loaded.
+
+    Each side is counted before the two meet, so what is joined is one row
+    per year and origin.  A null year or origin is a group like any other.
+    """
+    keys = ["year", "origin"]
+    loaded = read_table(spark, data_dir, "ontime").groupBy(*keys).agg(F.count(F.lit(1)).alias("loaded"))
+    delivered = dv.flight_records(_lines(spark, data_dir), [1, 17]).groupBy(*keys).agg(F.count(F.lit(1)).alias("delivered"))
+    both = loaded.unionByName(delivered, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in ("loaded", "delivered")]
+    )
+    return both.withColumn("difference", F.col("delivered") - F.col("loaded"))
+
+
+DELIVERY_RECONCILIATION_SQL = TYPED_FLIGHTS_SQL + """
+SELECT year, origin, CAST(sum(l) AS BIGINT) AS loaded, CAST(sum(d) AS BIGINT) AS delivered, CAST(sum(d) - sum(l) AS BIGINT) AS difference
+FROM (SELECT year, origin, 1 AS l, 0 AS d FROM ontime UNION ALL SELECT year, origin, 0, 1 FROM v)
+GROUP BY 1, 2
+"""

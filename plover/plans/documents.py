@@ -5,6 +5,7 @@ mapper."""
 from __future__ import annotations
 
 import re
+import string
 
 
 import pandas as pd
@@ -154,3 +155,21 @@ FROM (SELECT doc_id, {WORDS_SQL} AS w FROM documents WHERE text IS NOT NULL)
 """
 
 
+def document_character_map(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = string.ascii_lowercase,
+    target: str = string.ascii_uppercase,
+) -> DataFrame:
+    """Every document with each character of ``source`` replaced by the one
+    at the same place in ``target``, all at once; by default a-z become A-Z."""
+    if len(source) != len(target) or len(set(source)) < len(source):
+        raise ValueError("source and target must be equally long, and no character may occur twice in source")
+    if "\0" in target:
+        raise ValueError("no character can be mapped to NUL")
+    return _documents(spark, data_dir).select("doc_id", F.translate("text", source, target).alias("mapped"))
+
+
+DOCUMENT_CHARACTER_MAP_SQL = f"""
+SELECT doc_id, translate(text, '{string.ascii_lowercase}', '{string.ascii_uppercase}') AS mapped FROM documents
+"""

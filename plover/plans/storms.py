@@ -4,6 +4,8 @@ summary and seasons with jitter."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -413,3 +415,24 @@ def storm_wind_smoother(spark: SparkSession, data_dir: str) -> DataFrame:
         joined.select("damage", F.lit("max_wind").alias("measure"), F.col("max_wind").alias("wind"))
     )
     return auto_smooth(long, ["measure"], "wind", "damage")
+
+
+def storm_basin_extract(
+    spark: SparkSession, data_dir: str, basins: Sequence[str] = ("NA",), first_season: int = 1989
+) -> DataFrame:
+    """Cleaned fixes of the given basins from ``first_season`` on, the base of
+    a storm map.  ``season_range`` names the first and last season kept, for
+    the map's title.  ``NA`` is the North Atlantic."""
+    kept = _clean(spark, data_dir).filter(F.col("basin").isin(list(basins)) & (F.col("season") >= first_season))
+    seasons = kept.agg(F.concat_ws(" - ", F.min("season"), F.max("season")))
+    return kept.select(
+        "serial_num", "season", "basin", "name", "iso_time", "latitude", "longitude", "wind_kt",
+        seasons.scalar().alias("season_range"),
+    )
+
+
+STORM_BASIN_EXTRACT_SQL = f"""
+SELECT serial_num, season, basin, name, iso_time, latitude, longitude, wind_kt,
+  min(season) OVER () || ' - ' || max(season) OVER () AS season_range
+FROM ({CLEAN_FIXES_SQL}) WHERE basin = 'NA' AND season >= 1989
+"""

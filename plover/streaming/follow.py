@@ -16,16 +16,22 @@ again under the same path is not read twice.
   the checkpointed state of a streaming aggregation (one state row per
   origin and year) and appends the rows that changed in each trigger;
   :func:`read_origin_counts` takes the latest count of every key.
+* :func:`follow_delay_regression` keeps the cross products of the delay
+  regression: each batch adds its own to the totals of the batch before it, so
+  :func:`read_delay_regression` has a current fit after every batch.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plover.models import linear as lm
 from plover.sources import delivered as dv
 from plover.sources.text import number_lines, text_with_positions
 
@@ -114,19 +120,17 @@ def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return _read_written(spark, out, "quarantine").select("file_path", "line_no", "line")
 
 
-def _stream_record_fields(raw: DataFrame) -> DataFrame:
-    """Valid data lines of a line stream as ``(origin, year)``; a streamed
+def _stream_record_fields(raw: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Typed fields of the valid data lines of a line stream; a streamed
     file is read once, so no per-line de-duplication state is needed."""
     text = dv.strip_one_cr(F.col("line"))
     parsed = (
         raw.select(F.col("value").alias("line"))
         .select(text.alias("text"))
         .withColumn("fields", F.split(F.col("text"), ",", -1))
-        .withColumn("n_fields", F.size("fields"))
         .withColumn("is_header", (F.col("text") == "Year") | F.col("text").startswith("Year,"))
     )
-    valid: Column = dv.valid_condition()
-    return parsed.filter(valid).select(dv.typed_field(F.col("fields"), 17, text_as_written=True), dv.typed_field(F.col("fields"), 1))
+    return parsed.filter(dv.valid_condition()).select(*[dv.typed_field(F.col("fields"), p, text_as_written=True) for p in positions])
 
 
 def follow_origin_counts(
@@ -142,7 +146,7 @@ def follow_origin_counts(
     """Start the job that keeps flights per origin and year up to date in
     the Parquet table ``out`` as files arrive."""
     counts = (
-        _stream_record_fields(_source(spark, landing, max_files_per_trigger, max_file_age))
+        _stream_record_fields(_source(spark, landing, max_files_per_trigger, max_file_age), [17, 1])
         .groupBy("origin", "year")
         .agg(F.count(F.lit(1)).alias("flights"))
     )
@@ -163,3 +167,53 @@ def read_origin_counts(spark: SparkSession, out: str) -> DataFrame:
     latest trigger that changed it."""
     rows = spark.read.parquet(out)
     return rows.groupBy("origin", "year").agg(F.max_by("flights", "batch_id").alias("flights"))
+
+
+def follow_delay_regression(
+    spark: SparkSession,
+    landing: str,
+    out: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = NO_AGE_LIMIT,
+) -> StreamingQuery:
+    """Start the job that keeps the regression of arrival delay on distance
+    and day of week current as files arrive.
+
+    A batch writes one row: the cross products of all lines so far.  A batch
+    that is replayed starts from the same predecessor, so it counts nothing
+    twice.
+    """
+    flights = lm.screened(_stream_record_fields(_source(spark, landing, max_files_per_trigger, max_file_age), [4, 15, 19]))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums = lm.gram_sums(batch, lm.delay_features(), lm.delay_label())
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id - 1}").select(sums.columns).limit(1)
+            sums = sums.unionByName(before).agg(*[F.sum(c).alias(c) for c in sums.columns])
+        sums.coalesce(1).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+    writer = flights.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_delay_regression(spark: SparkSession, out: str) -> DataFrame:
+    """The current fit: ``term``, ``coefficient``, ``std_error`` and ``n``, the lines used.
+
+    Coefficients are null while the lines don't determine them, standard
+    errors also while there are no more lines than terms.
+    """
+    latest = spark.read.parquet(out).orderBy(F.desc("batch_id")).first()
+    size = len(lm.DELAY_TERMS)
+    normal = lm.Normal.from_gram(lm.gram_from_row(latest, size + 1))
+    coefficients = errors = [None] * size
+    if np.linalg.matrix_rank(normal.xtx) == size:
+        coefficients = normal.solve()
+        if normal.n > size:
+            variance = max(normal.sse(coefficients), 0.0) / (normal.n - size)
+            errors = np.sqrt(variance * np.diag(np.linalg.inv(normal.xtx))).tolist()
+        coefficients = coefficients.tolist()
+    rows = [(t, b, e, int(round(normal.n))) for t, b, e in zip(lm.DELAY_TERMS, coefficients, errors)]
+    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, n bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
@@ -17,6 +18,8 @@ def _norm(v, digits):
             return None
     except (TypeError, ValueError):
         pass
+    if type(v) is datetime.date:  # DuckDB hands dates to pandas as timestamps
+        return pd.Timestamp(v)
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):

@@ -15,11 +15,14 @@ from plover.plans import exploratory as ex
 from plover.plans import files as fs
 from plover.plans import flights as fl
 from plover.plans import regression as rg
+from plover.plans import stations as sta
 from plover.plans import storage as sto
 from plover.plans import storms as st
 
 CASES = [
     (dfl.route_delay_medians, dfl.ROUTE_DELAY_MEDIANS_SQL),
+    (dfl.route_delay_medians_by_day, dfl.ROUTE_DELAY_MEDIANS_BY_DAY_SQL),
+    (dfl.delivery_reconciliation, dfl.DELIVERY_RECONCILIATION_SQL),
     (dfl.origin_line_counts, dfl.ORIGIN_LINE_COUNTS_SQL),
     (dfl.origin_line_extract, dfl.origin_line_extract_sql("")),
     (dfl.ontime_typed_load, dfl.ONTIME_TYPED_LOAD_SQL),
@@ -51,6 +54,7 @@ CASES = [
     (rg.ols_fit_quality, rg.OLS_FIT_QUALITY_SQL),
     (rg.ols_cross_validation, rg.OLS_CROSS_VALIDATION_SQL),
     (st.storm_track_clean, st.CLEAN_FIXES_SQL),
+    (st.storm_basin_extract, st.STORM_BASIN_EXTRACT_SQL),
     (st.storm_season_counts, st.STORM_SEASON_COUNTS_SQL),
     (st.storm_damage_wind, st.STORM_DAMAGE_WIND_SQL),
     (st.storm_season_labels, st.STORM_SEASON_LABELS_SQL),
@@ -69,12 +73,14 @@ CASES = [
     (doc.grep_matches, doc.GREP_MATCHES_SQL),
     (doc.text_counts, doc.TEXT_COUNTS_SQL),
     (doc.content_buckets, doc.CONTENT_BUCKETS_SQL),
+    (doc.document_character_map, doc.DOCUMENT_CHARACTER_MAP_SQL),
     (doc.user_flat_map_words, doc.USER_FLAT_MAP_WORDS_SQL),
     (fs.csv_file_shapes, fs.CSV_FILE_SHAPES_SQL),
     (fs.line_slice, fs.LINE_SLICE_SQL),
     (fs.recent_files_grep, fs.RECENT_FILES_GREP_SQL),
     (fs.file_catalog, fs.FILE_CATALOG_SQL),
     (fs.daily_flag_search, fs.DAILY_FLAG_SEARCH_SQL),
+    (sta.daily_station_load, sta.DAILY_STATION_LOAD_SQL),
     (sto.columnar_snapshot, sto.COLUMNAR_SNAPSHOT_SQL),
     (sto.keyed_origin_lookup, sto.KEYED_ORIGIN_LOOKUP_SQL),
     (sto.csv_append_sink, sto.CSV_APPEND_SINK_SQL),

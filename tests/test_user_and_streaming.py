@@ -83,3 +83,32 @@ def test_follow_files_survives_restarts_and_repeats(spark, tmp_path):
     assert follow.read_quarantine(spark, out).count() == 1
     counts = {(r.origin, r.year): r.flights for r in follow.read_origin_counts(spark, out + "_counts").collect()}
     assert counts == {("SFO", 2001): 2, ("JFK", 2002): 1}
+
+
+def test_delay_regression_follows_files(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / p) for p in ("in", "out", "ck"))
+    os.makedirs(landing)
+    rng = np.random.default_rng(3)
+    used = []
+    # made-up flights, delivered in three waves; the last wave repeats the first file
+    for wave in range(3):
+        lines = [HEADER, "bad,line"]
+        for k in range(30 if wave else 5):
+            day, delay, miles = k % 7 + 1, int(rng.integers(-20, 200)), int(rng.integers(100, 3000))
+            lines.append(f"2001,1,1,{day},1,1,1,1,AA,1,N1,1,1,1,{delay},6,SFO,LAX,{miles},1,1,0,NA,0,NA,NA,NA,NA,NA")
+            used.append([delay, 1, miles / 1000, *[float(day == d) for d in range(2, 8)]])
+        lines.append("2001,1,1,1,1,1,1,1,AA,1,N1,1,1,1,900,6,SFO,LAX,500,1,1,0,NA,0,NA,NA,NA,NA,NA")  # beyond the screen
+        with open(os.path.join(landing, f"{wave}.csv"), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        if wave == 2:
+            os.utime(os.path.join(landing, "0.csv"))
+        follow.follow_delay_regression(spark, landing, out, ck).awaitTermination()
+        fit = follow.read_delay_regression(spark, out).toPandas()
+        assert set(fit["n"]) == {len(used)}
+        if wave == 0:
+            assert fit["coefficient"].isna().all() and fit["std_error"].isna().all()
+    z = np.array(used)
+    x, y = z[:, 1:], z[:, 0]
+    b, rss = np.linalg.lstsq(x, y, rcond=None)[:2]
+    assert np.allclose(fit["coefficient"], b)
+    assert np.allclose(fit["std_error"], np.sqrt(rss[0] / (len(y) - 8) * np.diag(np.linalg.inv(x.T @ x))))
