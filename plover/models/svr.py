@@ -1,290 +1,270 @@
-"""Linear epsilon-insensitive support-vector regression, fitted in the
-primal with Spark aggregates, many models at once.
-
-Model (response and numeric features standardised on the training rows):
-``f(x) = b + sum_j w_j x_j + v_dest``, with one offset per level of a
-categorical feature (its full one-hot encoding), minimising
-
-    0.5 (|w|^2 + |v|^2) + C sum_i max(0, |y_i - f(x_i)| - epsilon).
-
-The kink of the loss is smoothed (quadratic within ``delta`` of the tube
-edge) and damped Newton steps are taken while ``delta`` shrinks; beyond the
-smoothing band the loss is linear and its curvature is replaced by the
-reweighting term ``|l'(r)| / |r|``, so the quadratic model does not
-overshoot, and a step is kept only if it lowers the objective.  One Spark job per
-step computes, for every model and level, the sums that make up the gradient
-and Hessian; the Hessian has a dense block for the few numeric terms, one
-coupling column per level and a diagonal for the levels, so the Newton
-system (1 + p + levels unknowns per model) is solved on the Spark driver.
-
-Rows are collapsed to distinct ``(fold, features, level, y)`` with weights
-first, and every row is expanded only to the models that train on it (a
-small literal map from fold to model ids), so all (C, fold, degree) models
-of a grid search advance in the same passes.
+"""Epsilon-insensitive support-vector regression with a polynomial kernel,
+fitted in the primal with Spark aggregates, many models at once.
+
+The inputs are one numeric feature ``x``, standardised on the training rows as
+is the response, and one categorical feature with a 0/1 column per level. For
+such inputs ``u`` the kernel ``(u'v + 1)^degree`` is an inner product of few
+explicit features: powers of ``x``, and powers of ``x`` within the row's own level
+(:func:`kernel_weights`). So a model is one polynomial per level, and
+degree 1 is the linear SVR. It minimises
+
+    0.5 |coefficients|^2 + C sum_i max(0, |y_i - f(x_i)| - epsilon).
+
+The kink of the loss is smoothed over a width that shrinks, and damped Newton
+steps are taken. Each step is one Spark job over the same cached rows:
+a task evaluates all models on an Arrow batch with array operations and emits one
+row of sums per model and level. The Newton systems, of a few unknowns per
+level, are solved on the Spark driver, which holds the models anyway. A fit has
+converged when, at the smallest width, a step promises to lower the objective by
+less than a stated part of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DELTAS = (1.0, 0.1, 0.01)
-
 
 @dataclass
 class SvrModel:
-    """One model of a search: its cost, held-out fold (0: none), degree of
-    the polynomial features, training standardisation and coefficients."""
+    """One model of a search: its cost, held-out fold (0: none) and degree, then what the fit finds.
+
+    ``b`` is the intercept, ``w[j - 1]`` belongs to the power j of x and
+    ``v[level][j]`` to the power j of x within a level.
+    """
 
-    model_id: int
     cost: float
-    test_fold: int
-    degree: int
+    test_fold: int = 0
+    degree: int = 1
     mx: float = 0.0
     sx: float = 1.0
     my: float = 0.0
     sy: float = 1.0
     b: float = 0.0
     w: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    v: dict = field(default_factory=dict)
-    objective: float = float("inf")
-    steps: int = 0
+    v: dict[str, np.ndarray] = field(default_factory=dict)
+    objective: float = math.inf
+    converged: bool = False
+
+
+def kernel_weights(degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the explicit features of ``(x x' + [same level] + 1)^degree``.
+
+    The kernel equals ``sum_j a[j] (x x')^j + [same level] sum_j b[j] (x x')^j``;
+    features are the powers of x times the root of their weight.
+    """
+    choose = np.array([math.comb(degree, j) for j in range(degree + 1)], float)
+    return choose, choose * (2.0 ** np.arange(degree, -1, -1) - 1)
 
 
 def collapse(df: DataFrame, x: str, level: str, y: str, fold: str | None = "fold") -> DataFrame:
-    """Distinct ``(fold, x, level, y)`` with their row counts as ``weight``."""
-    keys = ([fold] if fold else []) + [x, level, y]
-    out = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(level).isNotNull())
-    out = out.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    if not fold:
-        out = out.withColumn("fold", F.lit(1))
-    return out.select("fold", F.col(x).cast("double").alias("x"), F.col(level).alias("level"),
-                      F.col(y).cast("double").alias("y"), "weight")
-
-
-def _fold_moments(rows: DataFrame) -> dict[int, np.ndarray]:
-    agg = rows.groupBy("fold").agg(
-        F.sum("weight"), F.sum(F.col("weight") * F.col("x")), F.sum(F.col("weight") * F.col("x") ** 2),
-        F.sum(F.col("weight") * F.col("y")), F.sum(F.col("weight") * F.col("y") ** 2),
-    ).collect()
-    return {int(r[0]): np.array([float(v) for v in r[1:]]) for r in agg}
-
-
-def _standardise(models: list[SvrModel], moments: dict[int, np.ndarray]) -> None:
-    total = sum(moments.values())
+    """Distinct ``(fold, x, level, y)`` with their row counts as ``weight``; rows with a null are left out."""
+    rows = df.select(
+        (F.col(fold) if fold else F.lit(1)).alias("fold"), F.col(x).cast("double").alias("x"),
+        F.col(level).alias("level"), F.col(y).cast("double").alias("y"),
+    ).dropna()
+    return rows.groupBy("fold", "x", "level", "y").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+def _standardise(rows: DataFrame, models: list[SvrModel]) -> None:
+    w, x, y = F.col("weight"), F.col("x"), F.col("y")
+    moments = {r[0]: np.array(r[1:], float) for r in rows.groupBy("fold").agg(
+        F.sum(w), F.sum(w * x), F.sum(w * x * x), F.sum(w * y), F.sum(w * y * y)).collect()}
     for m in models:
-        n, sx, sxx, sy, syy = total - moments.get(m.test_fold, 0.0)
+        n, sx, sxx, sy, syy = sum((v for f, v in moments.items() if f != m.test_fold), np.zeros(5))
         if n < 2:
-            raise ValueError(f"model {m.model_id} has fewer than two training rows")
+            raise ValueError(f"fewer than two training rows outside fold {m.test_fold}")
         m.mx, m.my = float(sx / n), float(sy / n)
-        m.sx = float(np.sqrt(max(sxx / n - m.mx**2, 0.0))) or 1.0
-        m.sy = float(np.sqrt(max(syy / n - m.my**2, 0.0))) or 1.0
-
-
-def _model_map(models: list[SvrModel], folds: Sequence[int], train: bool) -> Column:
-    """Literal map fold -> array of model ids that train on (or test on) it."""
-    entries = []
-    for f in folds:
-        ids = [m.model_id for m in models if (m.test_fold != f if train else m.test_fold == f)]
-        entries += [F.lit(f), F.array(*[F.lit(i) for i in ids]) if ids else F.array().cast("array<int>")]
-    return F.create_map(*entries)
-
-
-def _param_tables(spark, models: list[SvrModel], levels: list[str], max_degree: int):
-    """Per-model numeric parameters and per-(model, level) offsets as small
-    DataFrames (models x levels rows), built through Arrow."""
-    import pandas as pd
-    import pyarrow as pa
-
-    num = {
-        "model_id": [m.model_id for m in models],
-        "mx": [m.mx for m in models], "sx": [m.sx for m in models],
-        "my": [m.my for m in models], "sy": [m.sy for m in models],
-        "b": [m.b for m in models],
-    }
-    for j in range(max_degree):
-        num[f"w{j + 1}"] = [float(m.w[j]) if j < len(m.w) else 0.0 for m in models]
-    lvl = pd.DataFrame(
-        {
-            "model_id": np.repeat([m.model_id for m in models], len(levels)).astype("int32"),
-            "level": np.tile(np.array(levels, dtype=object), len(models)),
-            "v": np.concatenate([[m.v.get(lv, 0.0) for lv in levels] for m in models]) if models else [],
-        }
-    )
-    num_df = pd.DataFrame(num).astype({"model_id": "int32"})
-    return (
-        spark.createDataFrame(pa.Table.from_pandas(num_df, preserve_index=False)),
-        spark.createDataFrame(pa.Table.from_pandas(lvl, preserve_index=False)),
-    )
-
-
-def _features(degree_col: Column, max_degree: int) -> list[Column]:
-    """Standardised x and its powers up to the model's degree (0 above it)."""
-    xs = (F.col("x") - F.col("mx")) / F.col("sx")
-    return [F.when(degree_col >= j, F.pow(xs, j)).otherwise(F.lit(0.0)) for j in range(1, max_degree + 1)]
-
-
-def _newton_sums(expanded: DataFrame, models: list[SvrModel], levels: list[str], eps: float, delta: float,
-                 max_degree: int) -> dict:
-    spark = expanded.sparkSession
-    nums, lvls = _param_tables(spark, models, levels, max_degree)
-    costs = F.create_map(*[e for m in models for e in (F.lit(m.model_id), F.lit(float(m.cost)))])
-    degrees = F.create_map(*[e for m in models for e in (F.lit(m.model_id), F.lit(m.degree))])
-    rows = expanded.join(F.broadcast(nums), "model_id").join(F.broadcast(lvls), ["model_id", "level"])
-    phi = [F.lit(1.0)] + _features(F.element_at(degrees, F.col("model_id")), max_degree)
-    f = F.col("b") + F.col("v")
-    for j in range(max_degree):
-        f = f + F.col(f"w{j + 1}") * phi[j + 1]
-    r = (F.col("y") - F.col("my")) / F.col("sy") - f
-    z = F.abs(r) - eps
-    sign = F.signum(r)
-    loss = F.when(z <= 0, 0.0).when(z < delta, z * z / (2 * delta)).otherwise(z - delta / 2)
-    d1 = F.when(z <= 0, 0.0).when(z < delta, sign * z / delta).otherwise(sign)
-    # Curvature of the smoothed loss inside the band; beyond it the loss is
-    # linear, and the reweighting curvature |l'| / |r| (as in iteratively
-    # reweighted least squares) keeps the quadratic model from overshooting.
-    d2 = F.when(z <= 0, 0.0).when(z < delta, 1.0 / delta).otherwise(1.0 / F.abs(r))
-    c = F.element_at(costs, F.col("model_id")) * F.col("weight")
-    aggs = [F.sum(c * loss).alias("loss")]
-    for j in range(max_degree + 1):
-        aggs.append(F.sum(c * d1 * phi[j]).alias(f"g{j}"))
-        for k in range(j, max_degree + 1):
-            aggs.append(F.sum(c * d2 * phi[j] * phi[k]).alias(f"h{j}_{k}"))
-    return rows.groupBy("model_id", "level").agg(*aggs).toArrow().to_pandas()
-
-
-def _gradient_hessian(m: SvrModel, part, level_index: dict, p: int):
-    """Gradient and Hessian at the model's current ``[b, w, v]`` in arrow
-    form: the dense numeric block ``A`` (1 + p terms), the coupling ``B``
-    (numeric terms x levels) and the diagonal ``d`` of the level block;
-    plus the objective."""
-    q = 1 + p
-    nlev = len(level_index)
-    idx = np.array([level_index[lv] for lv in part["level"]], dtype=int)
-    g = np.column_stack([part[f"g{j}"].to_numpy() for j in range(q)]) if len(part) else np.zeros((0, q))
-    grad_num = -g.sum(axis=0)
-    grad_lvl = np.zeros(nlev)
-    np.add.at(grad_lvl, idx, -g[:, 0] if len(part) else 0.0)
-    a = np.zeros((q, q))
-    for j in range(q):
-        for k in range(j, q):
-            a[j, k] = a[k, j] = part[f"h{j}_{k}"].sum()
-    coupling = np.zeros((q, nlev))
-    diag = np.zeros(nlev)
-    if len(part):
-        for j in range(q):
-            np.add.at(coupling[j], idx, part[f"h0_{j}"].to_numpy())
-        np.add.at(diag, idx, part["h0_0"].to_numpy())
-    w = np.asarray(m.w[:p], dtype=float)
-    v = np.array([m.v.get(lv, 0.0) for lv in level_index], dtype=float)
-    grad_num[1:] += w
-    grad_lvl += v
-    a[1:, 1:] += np.eye(p)
-    a[0, 0] += 1e-9
-    diag += 1.0
-    objective = 0.5 * float(w @ w + v @ v) + float(part["loss"].sum())
-    return (grad_num, grad_lvl), (a, coupling, diag), objective
-
-
-def _solve_arrow(grad, hess, damping: float) -> np.ndarray:
-    """Solve the damped Newton system with a diagonal level block by the
-    Schur complement: O(levels x terms^2) instead of a dense solve.  The
-    damping is relative to the largest curvature, so it also steadies
-    directions that no row currently bends."""
-    (gn, gl), (a, b, d) = grad, hess
-    scale = max(1.0, float(np.max(np.abs(np.diag(a)))), float(np.max(d)) if d.size else 1.0)
-    a = a + damping * scale * np.eye(len(gn))
-    d = d + damping * scale
-    schur = a - (b / d) @ b.T
-    xn = np.linalg.solve(schur, gn - b @ (gl / d))
-    xl = (gl - b.T @ xn) / d
-    return np.concatenate([xn, xl])
-
-
-def _set_theta(m: SvrModel, theta: np.ndarray, levels: list[str], p: int) -> None:
-    m.b = float(theta[0])
-    m.w = np.array(theta[1 : 1 + p], dtype=float)
-    m.v = {lv: float(t) for lv, t in zip(levels, theta[1 + p :])}
-
-
-def fit_models(rows: DataFrame, models: list[SvrModel], eps: float = 0.1, steps_per_delta: int = 8,
-               rel_tol: float = 1e-5) -> list[SvrModel]:
-    """Fit all ``models`` on their training folds of the collapsed ``rows``
-    (from :func:`collapse`).  Rows are cached for the iterations and
-    released afterwards."""
+        m.sx = math.sqrt(max(sxx / n - m.mx**2, 0.0)) or 1.0
+        m.sy = math.sqrt(max(syy / n - m.my**2, 0.0)) or 1.0
+
+
+class Grid:
+    """The settings of all models as arrays, and their current polynomials: ``poly[j, level, model]``."""
+
+    def __init__(self, models: Sequence[SvrModel], levels: int, eps: float):
+        self.eps, self.degree = eps, max(m.degree for m in models)
+        self.cost, self.fold = np.array([m.cost for m in models]), np.array([m.test_fold for m in models])
+        self.mx, self.sx, self.my, self.sy = (np.array([getattr(m, k) for m in models]) for k in ("mx", "sx", "my", "sy"))
+        self.poly = np.zeros((self.degree + 1, levels, len(models)))
+
+    def residuals(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Standardised x and residual of every row (down) under every model (across)."""
+        code = rows["code"].to_numpy()
+        x = (rows["x"].to_numpy()[:, None] - self.mx) / self.sx
+        f = self.poly[self.degree][code]
+        for j in range(self.degree - 1, -1, -1):
+            f = f * x + self.poly[j][code]
+        return x, (rows["y"].to_numpy()[:, None] - self.my) / self.sy - f
+
+    def newton_sums(self, rows: pd.DataFrame, delta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Levels in ``rows``, which are sorted by level, and per level and model the sums over training rows.
+
+        These are the smoothed loss, the loss, and the first and second
+        derivatives times the powers of x.
+        """
+        x, r = self.residuals(rows)
+        c = self.cost * rows["weight"].to_numpy()[:, None] * (rows["fold"].to_numpy()[:, None] != self.fold)
+        size = np.abs(r)
+        z = np.maximum(size - self.eps, 0)
+        slope = np.minimum(z / delta, 1)
+        # Beyond the band the loss is straight; the curvature of reweighted least squares keeps steps short there.
+        bend = c * np.where(z >= delta, 1 / np.maximum(size, delta), (z > 0) / delta)
+        parts = [c * np.where(z < delta, z * slope / 2, z - delta / 2), c * z]
+        first = c * slope * np.sign(r)
+        for _ in range(self.degree + 1):
+            parts.append(first)
+            first = first * x
+        for _ in range(2 * self.degree + 1):
+            parts.append(bend)
+            bend = bend * x
+        present, starts = np.unique(rows["code"].to_numpy(), return_index=True)
+        return present, np.stack([np.add.reduceat(p, starts, axis=0) for p in parts], axis=-1)
+
+
+class Newton:
+    """Damped Newton steps of one model; a step that raises the smoothed objective is taken back and shortened."""
+
+    def __init__(self, model: SvrModel, levels: int):
+        d = self.degree = model.degree
+        a, b = kernel_weights(d)
+        self.ra, self.rb = np.sqrt(a), np.sqrt(b[:d])
+        self.ra[0] = 1.0  # the intercept is free, so the kernel's own constant adds nothing
+        self.at = self.trial = (np.zeros(d + 1), np.zeros((levels, d)))
+        self.best, self.damping, self.width = None, 1e-3, 0
+
+    def polynomials(self) -> np.ndarray:
+        """Coefficients of the trial point by power and level."""
+        g, v = self.trial
+        out = np.repeat((self.ra * g)[:, None], len(v), axis=1)
+        out[:-1] += (v * self.rb).T
+        return out
+
+    def judge(self, sums: np.ndarray, degree: int) -> None:
+        """Keep the trial point if its ``sums`` show a lower smoothed objective, else shorten the next step."""
+        d, (g, v) = self.degree, self.trial
+        first, second = sums[:, 2 : 3 + d], sums[:, 3 + degree : 4 + degree + 2 * d]
+        norm = 0.5 * float(g[1:] @ g[1:] + (v * v).sum())
+        smooth, loss = sums[:, :2].sum(0)
+        if self.best is None or norm + smooth <= self.best[0]:
+            grad = np.append(0.0, g[1:]) - self.ra * first.sum(0), v - self.rb * first[:, :d]
+            self.damping = max(self.damping / 4, 1e-9)
+            self.at, self.best, self.objective = self.trial, (norm + smooth, grad, second), float(norm + loss)
+        else:
+            self.damping *= 6
+
+    def step(self) -> float:
+        """Set the next trial point and return the decrease expected of it; the levels' coefficients are solved for first."""
+        (_, (gg, gv), second), d = self.best, self.degree
+        powers = np.add.outer(np.arange(d + 1), np.arange(d + 1))
+        h = second[:, powers]
+        shared = h.sum(0) * np.outer(self.ra, self.ra) + np.diag([1e-9] + [1.0] * d)
+        cross = h[:, :, :d] * np.outer(self.ra, self.rb)
+        own = h[:, :d, :d] * np.outer(self.rb, self.rb) + np.eye(d)
+        shared[np.diag_indices(d + 1)] *= 1 + self.damping
+        own[:, np.arange(d), np.arange(d)] *= 1 + self.damping
+        solved = np.linalg.solve(own, np.concatenate([cross.transpose(0, 2, 1), gv[:, :, None]], axis=2))
+        left = shared - np.einsum("lij,ljk->ik", cross, solved[:, :, :-1])
+        dg = np.linalg.lstsq(left, gg - np.einsum("lij,lj->i", cross, solved[:, :, -1]), rcond=None)[0]
+        dv = solved[:, :, -1] - solved[:, :, :-1] @ dg
+        self.trial = self.at[0] - dg, self.at[1] - dv
+        return 0.5 * float(gg @ dg + (gv * dv).sum())
+
+    def advance(self, sums: np.ndarray, degree: int, tolerance: float) -> None:
+        """Take in the sums of the trial point and set the next one, with a smaller smoothing width once this one is settled."""
+        self.judge(sums, degree)
+        if self.step() <= tolerance * self.best[0]:
+            self.trial, self.best, self.damping, self.width = self.at, None, 1e-3, self.width + 1
+
+
+def _with_codes(rows: DataFrame, levels: list[str]) -> DataFrame:
+    codes = rows.sparkSession.createDataFrame(list(enumerate(levels)), "code int, level string")
+    return rows.join(F.broadcast(codes), "level").select("fold", "x", "code", "y", "weight")
+
+
+def _newton_pass(rows: DataFrame, grid: Grid, delta: np.ndarray) -> np.ndarray:
+    """Sums of one pass by level, model and kind; tasks emit one row per level and model that they saw."""
+    kinds = 4 + 3 * grid.degree
+    names = [f"s{k}" for k in range(kinds)]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((*grid.poly.shape[1:], kinds))
+        for batch in batches:
+            if len(batch):
+                present, sums = grid.newton_sums(batch.sort_values("code"), delta)
+                total[present] += sums
+        level, model = np.nonzero(total.any(axis=2))
+        yield pd.DataFrame({"level": level, "model": model} | dict(zip(names, total[level, model].T)))
+
+    parts = rows.mapInPandas(add, "level long, model long, " + ", ".join(f"{n} double" for n in names))
+    found = parts.groupBy("level", "model").agg(*[F.sum(n).alias(n) for n in names]).toArrow().to_pandas()
+    out = np.zeros((*grid.poly.shape[1:], kinds))
+    out[found["level"], found["model"]] = found[names]
+    return out
+
+
+def fit_models(
+    rows: DataFrame,
+    models: list[SvrModel],
+    eps: float = 0.1,
+    widths: Sequence[float] = (1.0, 0.1, 0.01),
+    tolerance: float = 1e-4,
+    max_passes: int = 150,
+) -> list[SvrModel]:
+    """Fit all ``models`` on their training folds of the collapsed ``rows`` (from :func:`collapse`).
+
+    Each model goes through the smoothing ``widths`` at its own pace. A model
+    that isn't done after ``max_passes`` has ``converged`` false. The driver
+    holds one small polynomial per model and level, so the categorical feature
+    has to be one whose coefficients fit in memory, like airports.
+    """
     levels = sorted(r[0] for r in rows.select("level").distinct().collect())
-    folds = sorted(int(r[0]) for r in rows.select("fold").distinct().collect())
-    _standardise(models, _fold_moments(rows))
-    max_degree = max(m.degree for m in models)
-    for m in models:
-        m.w = np.zeros(m.degree)
-    level_index = {lv: i for i, lv in enumerate(levels)}
-    expanded = rows.withColumn(
-        "model_id", F.explode(F.element_at(_model_map(models, folds, True), F.col("fold")))
-    ).persist()
+    _standardise(rows, models)
+    coded = _with_codes(rows, levels).persist()
     try:
-        for delta in DELTAS:
-            # Levenberg-Marquardt: a trial point is accepted only if it
-            # lowers the objective; otherwise the damping grows and a shorter
-            # step from the last accepted point is tried in the next pass.
-            accepted: dict[int, tuple] = {}
-            damping = {m.model_id: 1e-3 for m in models}
-            for step_no in range(steps_per_delta):
-                sums = _newton_sums(expanded, models, levels, eps, delta, max_degree)
-                parts = dict(tuple(sums.groupby("model_id"))) if len(sums) else {}
-                done = step_no > 0
-                for m in models:
-                    part = parts.get(m.model_id, sums.iloc[0:0])
-                    grad, hess, objective = _gradient_hessian(m, part, level_index, m.degree)
-                    theta = np.concatenate([[m.b], m.w, [m.v.get(lv, 0.0) for lv in levels]])
-                    best = accepted.get(m.model_id)
-                    if best is None or objective <= best[1]:
-                        settled = best is not None and best[1] - objective <= rel_tol * max(1.0, abs(objective))
-                        best = (theta, objective, grad, hess)
-                        accepted[m.model_id] = best
-                        damping[m.model_id] = max(damping[m.model_id] / 3.0, 1e-12)
-                    else:
-                        damping[m.model_id] *= 4.0
-                        settled = None
-                    base, _, g, h = best
-                    step = _solve_arrow(g, h, damping[m.model_id])
-                    if settled is None:
-                        # rejected: settled once the damped step no longer moves
-                        settled = float(np.max(np.abs(step))) <= 1e-6 * (1.0 + float(np.max(np.abs(base))))
-                    done = done and settled
-                    _set_theta(m, base - step, levels, m.degree)
-                    m.steps += 1
-                if done:
-                    break
-            for m in models:
-                base, objective, _, _ = accepted[m.model_id]
-                _set_theta(m, base, levels, m.degree)
-                m.objective = objective
+        fits, active = [Newton(m, len(levels)) for m in models], list(range(len(models)))
+        for _ in range(max_passes):
+            grid = Grid([models[i] for i in active], len(levels), eps)
+            for k, i in enumerate(active):
+                grid.poly[: fits[i].degree + 1, :, k] = fits[i].polynomials()
+            sums = _newton_pass(coded, grid, np.array([widths[fits[i].width] for i in active]))
+            for k, i in enumerate(active):
+                fits[i].advance(sums[:, k], grid.degree, tolerance)
+            active = [i for i in active if fits[i].width < len(widths)]
+            if not active:
+                break
     finally:
-        expanded.unpersist()
+        coded.unpersist()
+    for i, (m, fit) in enumerate(zip(models, fits)):
+        shared, own = fit.at
+        m.b, m.w, m.v = float(shared[0]), shared[1:], dict(zip(levels, own))
+        m.objective, m.converged = fit.objective, i not in active
     return models
 
 
-def held_out_rmse(rows: DataFrame, models: list[SvrModel]) -> dict[int, tuple[float, float]]:
-    """Per model: (rows, RMSE in the response's units) on its test fold."""
-    spark = rows.sparkSession
-    folds = sorted(int(r[0]) for r in rows.select("fold").distinct().collect())
-    levels = sorted(r[0] for r in rows.select("level").distinct().collect())
-    max_degree = max(m.degree for m in models)
-    nums, lvls = _param_tables(spark, models, levels, max_degree)
-    degrees = F.create_map(*[e for m in models for e in (F.lit(m.model_id), F.lit(m.degree))])
-    test = rows.withColumn("model_id", F.explode(F.element_at(_model_map(models, folds, False), F.col("fold"))))
-    test = test.join(F.broadcast(nums), "model_id").join(F.broadcast(lvls), ["model_id", "level"], "left")
-    phi = _features(F.element_at(degrees, F.col("model_id")), max_degree)
-    f = F.col("b") + F.coalesce(F.col("v"), F.lit(0.0))
-    for j in range(max_degree):
-        f = f + F.col(f"w{j + 1}") * phi[j]
-    pred = F.col("my") + F.col("sy") * f
-    agg = test.groupBy("model_id").agg(
-        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.pow(F.col("y") - pred, 2)).alias("sse")
-    ).collect()
-    return {int(r["model_id"]): (float(r["n"]), float(np.sqrt(r["sse"] / r["n"]))) for r in agg}
+def held_out_rmse(rows: DataFrame, models: list[SvrModel]) -> list[tuple[float, float]]:
+    """Per model: rows and RMSE, in the response's units, on its test fold. Levels without training rows have coefficients 0."""
+    levels = sorted(models[0].v)
+    grid = Grid(models, len(levels), 0.0)
+    for k, m in enumerate(models):
+        fit = Newton(m, len(levels))
+        fit.trial = np.append(m.b, m.w), np.array([m.v[level] for level in levels])
+        grid.poly[: m.degree + 1, :, k] = fit.polynomials()
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n, sse = np.zeros(len(models)), np.zeros(len(models))
+        for batch in batches:
+            weight = batch["weight"].to_numpy()[:, None] * (batch["fold"].to_numpy()[:, None] == grid.fold)
+            n += weight.sum(0)
+            sse += (weight * (grid.residuals(batch)[1] * grid.sy) ** 2).sum(0)
+        yield pd.DataFrame({"model": range(len(models)), "n": n, "sse": sse})
+
+    parts = _with_codes(rows, levels).mapInPandas(add, "model int, n double, sse double")
+    sums = parts.groupBy("model").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse")).orderBy("model").collect()
+    return [(r["n"], math.sqrt(r["sse"] / r["n"]) if r["n"] else math.nan) for r in sums]

@@ -33,26 +33,30 @@ def svr_fit(
     """Linear epsilon-insensitive SVR of arrival delay on departure delay and
     destination, fitted on one carrier's training folds (all folds but
     ``test_fold``).  Coefficients are on the standardised scale; the last
-    rows give the training means and scales used to standardise."""
+    rows give the training means and scales used to standardise, the objective
+    and whether the fit converged (1 or 0)."""
     rows = svr.collapse(_carrier_folds(spark, data_dir, carrier, k, seed), "dep_delay", "dest", "arr_delay")
-    (m,) = svr.fit_models(rows, [svr.SvrModel(1, cost, test_fold, 1)], eps=epsilon)
+    (m,) = svr.fit_models(rows, [svr.SvrModel(cost, test_fold)], eps=epsilon)
     out = [("intercept", m.b), ("dep_delay", float(m.w[0]))]
-    out += [(f"dest={lv}", v) for lv, v in sorted(m.v.items())]
+    out += [(f"dest={lv}", v[0]) for lv, v in sorted(m.v.items())]
     out += [("mean_dep_delay", m.mx), ("scale_dep_delay", m.sx), ("mean_arr_delay", m.my), ("scale_arr_delay", m.sy),
-            ("objective", m.objective)]
+            ("objective", m.objective), ("converged", m.converged)]
     return spark.createDataFrame([(t, float(c)) for t, c in out], "term string, coefficient double")
 
 
-def _search(spark, rows: DataFrame, grid: list[tuple[float, int]], k: int, epsilon: float):
-    models = [svr.SvrModel(i, c, f, d) for i, ((c, d), f) in enumerate(itertools.product(grid, range(1, k + 1)))]
-    svr.fit_models(rows, models, eps=epsilon)
-    scores = svr.held_out_rmse(rows, models)
-    table = []
-    for c, d in grid:
-        fold_rmse = [scores[m.model_id][1] for m in models if m.cost == c and m.degree == d]
-        table.append((c, d, sum(fold_rmse) / len(fold_rmse), len(fold_rmse)))
-    best = min(range(len(table)), key=lambda i: (table[i][2], i))
-    return [(c, d, r, n, i == best) for i, (c, d, r, n) in enumerate(table)]
+def _search(rows: DataFrame, grid: list[tuple[float, int]], k: int, epsilon: float) -> list[tuple]:
+    """Per cost and degree: mean RMSE over the folds, their number, whether it is the first minimum, and whether all fits converged."""
+    models = [svr.SvrModel(c, f, d) for (c, d), f in itertools.product(grid, range(1, k + 1))]
+    rows = rows.persist()
+    try:
+        scores = svr.held_out_rmse(rows, svr.fit_models(rows, models, eps=epsilon))
+    finally:
+        rows.unpersist()
+    means = [sum(rmse for _, rmse in scores[i : i + k]) / k for i in range(0, len(models), k)]
+    return [
+        (c, d, means[i], k, i == means.index(min(means)), all(m.converged for m in models[i * k : i * k + k]))
+        for i, (c, d) in enumerate(grid)
+    ]
 
 
 def carrier_svr_grid_search(
@@ -68,9 +72,9 @@ def carrier_svr_grid_search(
     all (C, fold) models advance together in shared passes; the mean of the
     fold RMSEs is reported per C and the first minimum is marked best."""
     rows = svr.collapse(_carrier_folds(spark, data_dir, carrier, k, seed), "dep_delay", "dest", "arr_delay")
-    result = _search(spark, rows, [(c, 1) for c in (costs or COSTS)], k, epsilon)
+    result = _search(rows, [(c, 1) for c in (costs or COSTS)], k, epsilon)
     return spark.createDataFrame(
-        [(c, r, n, b) for c, _, r, n, b in result], "cost double, mean_rmse double, folds int, best boolean"
+        [(c, *rest) for c, _, *rest in result], "cost double, mean_rmse double, folds int, best boolean, converged boolean"
     )
 
 
@@ -84,11 +88,10 @@ def svr_polynomial_search(
     k: int = 10,
     seed: int = 42,
 ) -> DataFrame:
-    """Grid search over cost and polynomial degree: the polynomial kernel on
-    departure delay is expanded into its powers (standardised delay to the
-    degree) beside the destination offsets, and each (C, degree, fold) model
-    is fitted in the primal like the linear one."""
+    """Grid search over cost and degree of the polynomial kernel
+    ``(u'v + 1)^degree`` on departure delay and destination, by k-fold
+    cross-validated RMSE as in :func:`carrier_svr_grid_search`."""
     rows = svr.collapse(_carrier_folds(spark, data_dir, carrier, k, seed), "dep_delay", "dest", "arr_delay")
     grid = [(c, d) for d in degrees for c in (costs or COSTS)]
-    result = _search(spark, rows, grid, k, epsilon)
-    return spark.createDataFrame(result, "cost double, degree int, mean_rmse double, folds int, best boolean")
+    result = _search(rows, grid, k, epsilon)
+    return spark.createDataFrame(result, "cost double, degree int, mean_rmse double, folds int, best boolean, converged boolean")
