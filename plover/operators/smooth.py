@@ -5,14 +5,17 @@ Each works on per-group sufficient statistics: rows are first collapsed to
 one row per group and distinct x value (with counts and sums), so the
 pairwise work - grid points against data values - grows with the number of
 distinct values, not with the rows.  Grids are generated per group with
-``sequence`` and ``explode``; no Python runs on the executors.
+``sequence`` and ``explode``.  Only the default smoother's small matrices, one
+set for each group, are solved in Python on the executors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -199,6 +202,75 @@ def loess(
     return m.select(*by, F.col("point").cast("int").alias("point"), "x", fit.alias("fit"))
 
 
+BAND_COLUMNS = "point int, x double, fit double, se double, lower double, upper double"
+
+
+def _group_schema(df: DataFrame, by: Sequence[str]) -> str:
+    return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for b in by for f in [df.schema[b]]) + BAND_COLUMNS
+
+
+def _band(x: np.ndarray, fit: np.ndarray, spread: np.ndarray, rss: float, tr: float, tr2: float, n: int, level: float) -> pd.DataFrame:
+    """Points of one group with ``se = s * spread``, ``s^2 = rss / tr`` and Student's t for ``tr^2 / tr2`` degrees of freedom.
+
+    ``tr`` and ``tr2`` are the traces of A and A^2, A being the squared residual
+    operator. There is no band for fewer than 7 rows or without residual freedom.
+    """
+    se = reach = np.full(len(x), np.nan)
+    if n >= 7 and tr > 1e-8 and tr2 > 0:
+        se = math.sqrt(max(rss, 0.0) / tr) * spread
+        reach = t_quantile(0.5 + level / 2, tr * tr / tr2) * se
+    out = pd.DataFrame({"x": x, "fit": fit, "se": se, "lower": fit - reach, "upper": fit + reach}).astype(object)
+    out = out.where(out.notna(), None)
+    out.insert(0, "point", np.arange(1, len(x) + 1))
+    return out
+
+
+def _loess_row(at: float, x: np.ndarray, q: int) -> np.ndarray:
+    """How much each row's y counts in the local quadratic fit at ``at``; not a number if no row is near enough."""
+    d = np.abs(x - at)
+    h = np.partition(d, q - 1)[q - 1]
+    near = np.flatnonzero(d < h)
+    row = np.zeros(len(x))
+    if not len(near):
+        return row * np.nan
+    root = np.sqrt((1 - (d[near] / h) ** 3) ** 3)
+    terms = np.vander((x[near] - at) / h, min(3, len(np.unique(x[near]))), increasing=True)
+    row[near] = np.linalg.pinv(terms * root[:, None])[0] * root
+    return row
+
+
+def loess_band(
+    df: DataFrame, by: Sequence[str], x: str, y: str, span: float = 0.75, points: int = 80, level: float = 0.95
+) -> DataFrame:
+    """Local quadratic regression as in :func:`loess`, with a ``level`` confidence band.
+
+    The band needs the fit's dependence on every row at every row, a square
+    matrix, so this is for groups of known, small size (see
+    :func:`auto_smooth`). A null in ``by`` is a group; nulls in x or y are left out.
+    """
+    rows = df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna(subset=["_x", "_y"])
+
+    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["_x", "_y"])
+        at, value = group["_x"].to_numpy(), group["_y"].to_numpy()
+        n, q = len(at), math.floor(span * len(at))
+        if q < 1:
+            return pd.DataFrame(columns=[*by, "point", "x", "fit", "se", "lower", "upper"])
+        grid = np.linspace(at[0], at[-1], points)
+        here = np.array([_loess_row(p, at, q) for p in grid])
+        tr = tr2 = rss = 0.0
+        if n >= 7:
+            rest = np.eye(n) - np.array([_loess_row(p, at, q) for p in at])
+            a = rest.T @ rest
+            tr, tr2, rss = float(np.trace(a)), float((a * a).sum()), float(((rest @ value) ** 2).sum())
+        out = _band(grid, here @ value, np.sqrt((here**2).sum(1)), rss, tr, tr2, n, level)
+        for k, b in enumerate(by):
+            out.insert(k, b, [key[k]] * points)
+        return out
+
+    return rows.groupBy(*by).applyInPandas(fit, _group_schema(rows, by))
+
+
 def _spline_basis(x: Column, knots: Column, k: int, lo: Column, hi: Column) -> list[Column]:
     """Cubic regression-spline basis on x scaled to [0, 1]: 1, t, t^2, t^3
     and (t - knot)_+^3 for ``k`` interior knots (an array column)."""
@@ -213,66 +285,74 @@ def _spline_basis(x: Column, knots: Column, k: int, lo: Column, hi: Column) -> l
 def penalised_spline(
     df: DataFrame,
     by: Sequence[str],
-    x: Column | str,
-    y: Column | str,
+    x: str,
+    y: str,
     knots: int = 10,
     points: int = 80,
     lambdas: Sequence[float] = tuple(10.0**e for e in range(-12, 2)),
+    min_rows: int = 1,
+    level: float = 0.95,
 ) -> DataFrame:
-    """Penalised cubic regression spline per group, the smoothing parameter
-    chosen by generalised cross-validation.
+    """Penalised cubic regression spline per group with a ``level`` confidence
+    band, the smoothing parameter chosen by generalised cross-validation.
 
     Interior knots sit at the group's quantiles (``percentile_approx``).  One
     grouped aggregate gives each group's cross products of the basis and y;
-    the GCV search (RSS and the trace of the hat matrix for each lambda) and
-    the solve use only those small matrices on the Spark driver, and the fit
-    is evaluated at ``points`` grid points in column expressions.
+    fit and band follow from these small matrices alone, which executors
+    solve group by group.  Groups under ``min_rows`` rows are left out.  A null
+    in ``by`` is a group.
     """
-    import numpy as np
-
-    xc = F.col(x) if isinstance(x, str) else x
-    yc = F.col(y) if isinstance(y, str) else y
-    base = df.select(*by, xc.cast("double").alias("_x"), yc.cast("double").alias("_y"))
-    base = base.filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
+    base = df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna(subset=["_x", "_y"])
     probs = [(j + 1) / (knots + 1) for j in range(knots)]
     stats = base.groupBy(*by).agg(
-        F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.percentile_approx("_x", probs, 10000).alias("_knots")
-    )
-    rows = _pair(stats, base, by)
-    basis = _spline_basis(F.col("_x"), F.col("_knots"), knots, F.col("_lo"), F.col("_hi"))
-    size = len(basis)
-    z = basis + [F.col("_y")]
-    sums = [F.sum(z[i] * z[j]).alias(f"g_{i}_{j}") for i in range(size + 1) for j in range(i, size + 1)]
-    grams = rows.groupBy(*by).agg(*sums, F.count(F.lit(1)).alias("_n")).collect()
+        F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi"),
+        F.percentile_approx("_x", probs, 10000).alias("_knots"),
+    ).filter(F.col("_n") >= min_rows).withColumnsRenamed({b: f"_by_{b}" for b in by})
+    same = F.lit(True)
+    for b in by:
+        same = same & F.col(b).eqNullSafe(F.col(f"_by_{b}"))
+    rows = base.join(stats, same)
+    z = [*_spline_basis(F.col("_x"), F.col("_knots"), knots, F.col("_lo"), F.col("_hi")), F.col("_y")]
+    size = len(z) - 1
+    upper = np.triu_indices(size + 1)
+    sums = F.array(*[F.sum(z[i] * z[j]) for i, j in zip(*upper)]).alias("_sums")
+    grams = rows.groupBy(*by).agg(sums, *[F.any_value(c).alias(c) for c in ("_n", "_lo", "_hi", "_knots")])
     penalty = np.diag([0.0] * 4 + [1.0] * knots)
-    fitted = []
-    for g in grams:
+
+    def solve(g) -> pd.DataFrame:
         m = np.zeros((size + 1, size + 1))
-        for i in range(size + 1):
-            for j in range(i, size + 1):
-                m[i, j] = m[j, i] = float(g[f"g_{i}_{j}"])
-        xtx, xty, yty, n = m[:size, :size], m[:size, size], m[size, size], float(g["_n"])
+        m[upper] = g["_sums"]
+        m += np.triu(m, 1).T
+        xtx, xty, yty, n = m[:size, :size], m[:size, size], m[size, size], g["_n"]
         best = None
         for lam in lambdas:
-            a = xtx + lam * n * penalty + 1e-10 * np.eye(size)
-            beta = np.linalg.solve(a, xty)
-            rss = yty - 2 * beta @ xty + beta @ xtx @ beta
-            edf = float(np.trace(np.linalg.solve(a, xtx)))
-            gcv = n * max(rss, 0.0) / max(n - edf, 1e-9) ** 2
+            inverse = np.linalg.inv(xtx + lam * n * penalty + 1e-10 * n * np.eye(size))
+            beta, hat = inverse @ xty, inverse @ xtx
+            rss = max(float(yty - 2 * beta @ xty + beta @ xtx @ beta), 0.0)
+            gcv = n * rss / max(n - np.trace(hat), 1e-9) ** 2
             if best is None or gcv < best[0]:
-                best = (gcv, beta)
-        fitted.append(tuple(g[b] for b in by) + tuple(float(v) for v in best[1]))
-    spark = df.sparkSession
-    key_types = {f.name: f.dataType.simpleString() for f in base.schema.fields if f.name in by}
-    schema = ", ".join([f"{b} {key_types[b]}" for b in by] + [f"beta{j} double" for j in range(size)])
-    coef = spark.createDataFrame(fitted, schema)
-    grid = _grid(stats, by, "_lo", "_hi", points)
-    grid = _pair(coef, grid, by)
-    gb = _spline_basis(F.col("x"), F.col("_knots"), knots, F.col("_lo"), F.col("_hi"))
-    fit = gb[0] * F.col("beta0")
-    for j in range(1, size):
-        fit = fit + gb[j] * F.col(f"beta{j}")
-    return grid.select(*by, F.col("point").cast("int").alias("point"), "x", fit.alias("fit"))
+                best = gcv, rss, beta, inverse, hat
+        _, rss, beta, inverse, hat = best
+        width = (g["_hi"] - g["_lo"]) or 1.0
+        at = np.linspace(g["_lo"], g["_hi"], points)
+        t = ((at - g["_lo"]) / width)[:, None]
+        basis = np.hstack([t ** np.arange(4), np.maximum(t - (np.asarray(g["_knots"]) - g["_lo"]) / width, 0) ** 3])
+        spread = np.sqrt(np.maximum(np.einsum("pi,ij,pj->p", basis, hat @ inverse, basis), 0))
+        # The hat matrix H is symmetric and shares its non-zero eigenvalues with `hat`, so traces of powers of I - H follow.
+        rest = np.eye(size) - hat
+        squared = rest @ rest
+        tr, tr2 = n - size + np.trace(squared), n - size + np.trace(squared @ squared)
+        return _band(at, basis @ beta, spread, rss, float(tr), float(tr2), n, level)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for g in batch.to_dict("records"):
+                out = solve(g)
+                for k, b in enumerate(by):
+                    out.insert(k, b, [None if pd.isna(g[b]) else g[b]] * points)
+                yield out
+
+    return grams.mapInPandas(fit, _group_schema(base, by))
 
 
 def auto_smooth(
@@ -282,15 +362,17 @@ def auto_smooth(
     y: Column | str,
     threshold: int = 1000,
     points: int = 80,
+    min_spline_rows: int = 1,
 ) -> DataFrame:
-    """The default scatter smoother: loess (span 0.75) when the largest group
-    has fewer than ``threshold`` rows, otherwise a penalised cubic
-    regression spline.  Adds ``method``."""
+    """The default scatter smoother, with a 95% confidence band: loess (span
+    0.75) when the largest group has fewer than ``threshold`` rows, otherwise a
+    penalised cubic regression spline for groups of ``min_spline_rows`` or
+    more.  Adds ``method``."""
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
     rows = df.select(*by, xc.alias("_sx"), yc.alias("_sy")).filter(F.col("_sx").isNotNull() & F.col("_sy").isNotNull())
     sizes = rows.groupBy(*by).count() if by else rows.groupBy().count()
     largest = sizes.agg(F.max("count")).first()[0] or 0
     if largest < threshold:
-        return loess(rows, by, "_sx", "_sy", 0.75, points).withColumn("method", F.lit("loess"))
-    return penalised_spline(rows, by, "_sx", "_sy", points=points).withColumn("method", F.lit("spline"))
+        return loess_band(rows, by, "_sx", "_sy", 0.75, points).withColumn("method", F.lit("loess"))
+    return penalised_spline(rows, by, "_sx", "_sy", points=points, min_rows=min_spline_rows).withColumn("method", F.lit("spline"))

@@ -436,3 +436,22 @@ SELECT serial_num, season, basin, name, iso_time, latitude, longitude, wind_kt,
   min(season) OVER () || ' - ' || max(season) OVER () AS season_range
 FROM ({CLEAN_FIXES_SQL}) WHERE basin = 'NA' AND season >= 1989
 """
+
+
+def monthly_wind_smoother(spark: SparkSession, data_dir: str, seed: int = 290) -> DataFrame:
+    """Smoothed wind by month with a 95% confidence band, in panels per basin
+    (``season`` null) and per basin and season, by the default smoother.
+
+    Months are spread by up to a fifth either way, reproducibly for each fix.
+    Where a layout's largest panel calls for splines, panels under 11 rows are
+    left out of it.
+    """
+    from plover.operators.smooth import auto_smooth
+
+    u = ordering.seeded_uniform(seed, F.concat_ws(":", "serial_num", "iso_time"))
+    rows = _clean(spark, data_dir).select(
+        "basin", "season", "wind_kt", (F.substring("iso_time", 6, 2).try_cast("int") - 0.2 + 0.4 * u).alias("month")
+    )
+    layouts = [auto_smooth(rows, by, "month", "wind_kt", min_spline_rows=11) for by in (["basin"], ["basin", "season"])]
+    both = layouts[0].withColumn("season", F.lit(None).cast("int")).unionByName(layouts[1])
+    return both.select("basin", "season", "point", "x", "fit", "se", "lower", "upper")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from plover.models.distributions import t_quantile
@@ -114,3 +115,66 @@ def test_auto_smooth_uses_loess_for_small_groups(spark):
     df = spark.createDataFrame([(float(i), float(i % 7)) for i in range(50)], "x double, y double")
     got = smooth.auto_smooth(df, [], "x", "y").collect()
     assert {r.method for r in got} == {"loess"} and len(got) == 80
+
+
+def reference_band(operator, here, y):
+    """Fit, standard error and t degrees of freedom from the full smoother matrix."""
+    rest = np.eye(len(y)) - operator
+    a = rest.T @ rest
+    s = np.sqrt(((rest @ y) ** 2).sum() / np.trace(a))
+    return here @ y, s * np.sqrt((here**2).sum(1)), np.trace(a) ** 2 / np.trace(a @ a)
+
+
+def made_up_curve(n, seed=5):
+    rng = np.random.default_rng(seed)
+    x = rng.uniform(0, 12, n)
+    return x, 40 + 20 * np.sin(x) + rng.normal(0, 5, n)
+
+
+def test_loess_band_matches_the_smoother_matrix(spark):
+    x, y = made_up_curve(60)
+    df = spark.createDataFrame(pd.DataFrame({"g": [None] * 60, "x": x, "y": y}), "g string, x double, y double")
+    got = smooth.loess_band(df, ["g"], "x", "y").orderBy("point").toPandas().astype(float)
+    plain = smooth.loess(df.drop("g"), [], "x", "y").orderBy("point").toPandas()
+
+    def weights(at):
+        d = np.abs(x - at)
+        h = np.sort(d)[44]
+        w = np.where(d < h, (1 - (d / h) ** 3) ** 3, 0)
+        v = np.vander(x - at, 3, increasing=True)
+        return np.linalg.solve(v.T @ (w[:, None] * v), v.T * w)[0]
+
+    fit, se, dof = reference_band(np.array([weights(p) for p in x]), np.array([weights(p) for p in got["x"]]), y)
+    assert np.allclose(got["fit"], fit) and np.allclose(got["fit"], plain["fit"]) and np.allclose(got["se"], se)
+    assert np.allclose((got["upper"] - got["lower"]) / 2 / se, t_quantile(0.975, dof))
+
+
+def test_spline_band_matches_the_smoother_matrix(spark):
+    x, y = made_up_curve(300)
+    df = spark.createDataFrame(pd.DataFrame({"g": [None] * 300, "x": x, "y": y}), "g string, x double, y double")
+    few = spark.createDataFrame([("few", 1.0, 2.0)], "g string, x double, y double")
+    lam = 1e-4
+    got = smooth.penalised_spline(df.unionByName(few), ["g"], "x", "y", lambdas=[lam], min_rows=11).orderBy("point").toPandas()
+    assert len(got) == 80 and got["g"].isna().all()
+    got = got.drop(columns="g").astype(float)
+    knots = np.array(df.selectExpr(f"percentile_approx(x, array({','.join(str((j + 1) / 11) for j in range(10))}), 10000)").first()[0])
+
+    def basis(at):
+        t, k = [(np.asarray(v) - x.min()) / (x.max() - x.min()) for v in (at, knots)]
+        return np.hstack([t[:, None] ** np.arange(4), np.maximum(t[:, None] - k, 0) ** 3])
+
+    z = basis(x)
+    inner = np.linalg.solve(z.T @ z + lam * 300 * np.diag([0.0] * 4 + [1.0] * 10) + 3e-8 * np.eye(14), z.T)
+    fit, se, dof = reference_band(z @ inner, basis(got["x"]) @ inner, y)
+    assert np.allclose(got["fit"], fit, rtol=1e-5) and np.allclose(got["se"], se, rtol=1e-5)
+    assert np.allclose((got["upper"] - got["lower"]) / 2 / se, t_quantile(0.975, dof), rtol=1e-5)
+
+
+def test_monthly_wind_panels(spark, small_dir):
+    from plover.plans import storms
+
+    got = storms.monthly_wind_smoother(spark, small_dir).toPandas()
+    assert not got.duplicated(["basin", "season", "point"]).any()
+    assert got["season"].isna().any() and got["season"].notna().any()
+    banded = got.dropna(subset=["se"])
+    assert len(banded) and (banded["lower"] <= banded["fit"]).all() and (banded["fit"] <= banded["upper"]).all()
