@@ -10,7 +10,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,21 +199,9 @@ def ontime_typed_load(
     one) and returns it, so a rerun replaces the load it hands on.
     """
     out = run_dir(spark, "ontime_typed_load", out_dir)
-    # Remove the copies of files delivered twice once, on the narrow raw
-    # lines, and keep the result for the two writes that follow, so the
-    # lines are de-duplicated and split only once.
-    once = dv.once_per_line(_lines(spark, data_dir).select("file_path", "line_no", "line"))
-    once = once.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed = dv.split_lines(once)
-        typed = parsed.filter(dv.valid_condition()).select(
-            "file_path", "line_no", *[dv.typed_field(F.col("fields"), p) for p in range(1, dv.N_FIELDS + 1)]
-        )
-        typed.write.parquet(f"{out}/flights")
-        bad = parsed.filter(~F.col("is_header") & ~dv.valid_condition()).select("file_path", "line_no", "line")
-        bad.write.parquet(f"{out}/quarantine")
-    finally:
-        once.unpersist()
+    lines = _lines(spark, data_dir)
+    dv.typed_flights(lines).write.parquet(f"{out}/flights")
+    dv.malformed_lines(lines).write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/flights")
 
 
