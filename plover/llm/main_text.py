@@ -35,12 +35,20 @@ CONTAINERS = set("html body div section article main td table center".split())
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Parts of a page that are not its article, by element and by words in class, id or role.
+#: Parts of a page that are not its article, by element and by names in class, id or role.
 ASIDE = set("nav header footer aside form button dialog menu".split())
+#: A name counts as a whole: ``sidebar`` and ``site-footer`` are such parts, ``has-sidebar`` and ``navy`` are not.
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|"
-    r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I,
+    r"(?<!\S)(?:(?:site|page|main|global|top|bottom|post|entry|article)[_-]+)?(?:NAME)(?:[_-]+(?:NAME|area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|lists?|"
+    r"posts?|section|text|top|bottom|unit|wrap|wrapper|\d+))*(?!\S)".replace(
+        "NAME",
+        "ads?|advert|adverts|advertisements?|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|menubar|nav|navbar|navigation|navlinks|navmenu|"
+        "newsletter|notice|popup|promos?|promotions?|promoted|related|replies|share|sharing|sidebar|social|sponsors?|sponsored|subscribe|toolbar|widget",
+    ),
+    re.I,
 )
+#: Elements that can hold the article whatever they are called.
+NEVER_ASIDE = set("html body main article".split())
 
 
 def blocks(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool]]:
@@ -81,7 +89,7 @@ def blocks(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool]]:
             if tag in CONTAINERS:
                 above = next((p for _, _, p in reversed(stack) if p), "")
                 path = f"{above}/{tag}" + "".join("." + re.sub(r"\d+", "#", c) for c in named.get("class", "").split())
-            stack.append((tag, tag in ASIDE or any(ASIDE_NAMES.search(v) for v in named.values()), path))
+            stack.append((tag, tag in ASIDE or tag not in NEVER_ASIDE and any(ASIDE_NAMES.search(v) for v in named.values()), path))
     parts.append(page[at:])
     yield from ended()
 

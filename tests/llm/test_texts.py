@@ -95,6 +95,15 @@ def test_main_text_by_consensus(spark):
     assert [r.text for r in found] == ["T&t\none two\nthree four", "five", "", "", ""]
 
 
+def test_names_of_page_parts_count_as_a_whole(spark):
+    kept = ["<body class='has-sidebar'>", "<html class=menu><body id=header>", "<body class=navy>", "<main class='content no-sidebar'>", "<article class=widget role=banner>", "<div class='navy with-comments'>"]
+    dropped = ["sidebar", "x Site-Footer", "navigation", "comment-list", "cookie-consent-banner", "ad-12", "share_buttons"]
+    pages = [f"{start}<p>the article</p>" for start in kept] + [f"<p>the article</p><div class='{name}'>other</div>" for name in dropped]
+    rows = [(i, f"http://h{i}/", page) for i, page in enumerate(pages)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == ["the article"] * len(pages)
+
+
 def test_url_rules_and_link_standing(spark):
     rows = [("http://A.Bad.org/x?y", ""), ("http://bad.org", None), ("ftp://ok.net/a#b", "<a href='http://a.bad.org/'>"), (None, None), ("no url", "x"), ("http://next.net/", "<a href=http://ok.net>")]
     pages = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id int, url string, html string").withColumn("rank", F.lit(1))
