@@ -1,21 +1,24 @@
 """Main text of web pages, by containers that the pages of a host agree on.
 
-On each page every container (an element such as ``article`` or a ``div`` with its
-class) is scored by the running text that lies in it. A container is named by its
-generalised path of tags and classes, in which digits don't count. The scores
-are votes: Spark adds them up for each host and path. Each page is then read
-again with its host's best path that it has.
+Containers are elements such as ``article`` or a ``div`` with its class. One is
+named by its generalised path of tags and classes, in which digits don't count.
+Each page votes for the innermost container that still holds its running text,
+and so for all containers around that one. Spark adds up the votes for each host
+and path. A page is then read from the innermost of its containers that has the
+votes of at least half of the host's pages with such a container. So each of a
+host's templates is judged by its own pages only.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm.joins import if_small
@@ -51,15 +54,23 @@ ASIDE_NAMES = re.compile(
 NEVER_ASIDE = set("html body main article".split())
 
 
-def blocks(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool]]:
-    """Text blocks in page order, each with the paths of the containers around it and whether it lies in a link list."""
+#: Part of the running text that a container must hold to be chosen before the one around it: elements made for the article need just over half.
+MOST = 0.95
+MADE_FOR_IT = {"main": 0.5, "article": 0.5}
+
+
+def blocks(page: str | None) -> Iterator[tuple[str, str, bool]]:
+    """Text blocks in page order, each with the path of the innermost container around it and whether it lies in a link list.
+
+    The path of the page itself is empty.
+    """
     stack: list[tuple[str, bool, str | None]] = []  # tag, not part of the article, path if a container
     parts, at, linked, page = [], 0, 0, page or ""
 
-    def ended() -> Iterator[tuple[str, tuple[str, ...], bool]]:
+    def ended() -> Iterator[tuple[str, str, bool]]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not any(aside for _, aside, _ in stack):
-            yield text, tuple(p for _, _, p in stack if p), linked > 0
+            yield text, next((p for _, _, p in reversed(stack) if p), ""), linked > 0
         parts.clear()
 
     for m in TOKEN.finditer(page):
@@ -88,33 +99,77 @@ def blocks(page: str | None) -> Iterator[tuple[str, tuple[str, ...], bool]]:
             path = None
             if tag in CONTAINERS:
                 above = next((p for _, _, p in reversed(stack) if p), "")
-                path = f"{above}/{tag}" + "".join("." + re.sub(r"\d+", "#", c) for c in named.get("class", "").split())
+                path = f"{above}/{tag}"
+                if tag not in NEVER_ASIDE:  # the classes of those often differ from page to page
+                    path += "".join("." + re.sub(r"\d+", "#", c).replace("/", "|") for c in named.get("class", "").split())
             stack.append((tag, tag in ASIDE or tag not in NEVER_ASIDE and any(ASIDE_NAMES.search(v) for v in named.values()), path))
     parts.append(page[at:])
     yield from ended()
 
 
-def container_scores(page: str | None) -> dict[str, float]:
-    """Score of each container path on a page: characters of running text, with a bonus for lying deep.
+def around(path: str) -> list[str]:
+    """The path and those of all containers around it, the page first."""
+    parts = path.split("/")
+    return ["/".join(parts[:n]) for n in range(1, len(parts) + 1)]
+
 
-    The innermost container that still holds nearly all of the text wins.
+def best_container(found: list[tuple[str, str, bool]]) -> str | None:
+    """Path of the innermost container that holds the running text of a page's blocks; null if there is none.
+
+    What lies in an ``article`` belongs together, so nothing inside one is chosen.
     """
-    scores: dict[str, float] = defaultdict(float)
-    for text, paths, linked in blocks(page):
-        for depth, path in enumerate(dict.fromkeys(paths)):
-            scores[path] += (0 if linked else len(text)) * (1 + 0.05 * min(depth, 10))
-    return scores
+    own, held = Counter(), Counter()
+    for text, at, linked in found:
+        if not linked:
+            own[at] += len(text)
+    for at, size in own.items():
+        for path in around(at):
+            held[path] += size
+    best = ""
+    for path in sorted(held, key=lambda p: p.count("/")):
+        tag = path.rpartition("/")[2].partition(".")[0]
+        if path.startswith(best + "/") and not best.endswith("/article") and held[path] > MADE_FOR_IT.get(tag, MOST) * held[best]:
+            best = path
+    return best if held else None
+
+
+def layout_of(found: list[tuple[str, str, bool]]) -> tuple[bytes, list[str]]:
+    """The paths of all containers with text, and a fingerprint of them."""
+    paths = sorted({path for at in {at for _, at, _ in found} for path in around(at)})
+    return hashlib.blake2b("\n".join(paths).encode("utf-8", "replace"), digest_size=16).digest(), paths
+
 
+def inside(path: Column, container: Column) -> Column:
+    return F.concat(path, F.lit("/")).startswith(F.concat(container, F.lit("/")))
 
-def text_inside(page: str | None, ranked: list[str]) -> str:
-    """The blocks inside the first of the given paths that the page has, joined by line breaks; all blocks if it has none."""
-    found = [(text, paths) for text, paths, _ in blocks(page)]
-    present = {p for _, paths in found for p in paths}
-    chosen = next((p for p in ranked if p in present), None)
-    return "\n".join(text for text, paths in found if chosen is None or chosen in paths)
 
+def agreed_containers(pages: DataFrame) -> DataFrame:
+    """``_host``, ``_layout`` and ``_chosen``: the container to read for each set of containers that occurs on a host.
 
-def extract_main_text(pages: DataFrame, paths_per_host: int = 5) -> DataFrame:
+    ``pages`` has ``_host`` and ``html``. From the page itself the way leads
+    inwards, each time to the container with the most votes.
+    """
+
+    @F.pandas_udf("layout binary, paths array<string>, best string")
+    def vote(texts: pd.Series) -> pd.DataFrame:
+        found = [list(blocks(t)) for t in texts]
+        return pd.DataFrame([(*layout_of(f), best_container(f)) for f in found], columns=["layout", "paths", "best"])
+
+    votes = (
+        pages.select("_host", vote("html").alias("v")).groupBy("_host", "v.layout", "v.best")
+        .agg(F.any_value("v.paths").alias("paths"), F.count("*").alias("n")).checkpoint()
+    )  # a filter before the checkpoint would read every page twice
+    present = votes.where("best is not null").select("_host", "layout", "best", "n", F.explode("paths").alias("path"))
+    agreed = (
+        present.groupBy("_host", "path").agg(F.sum("n").alias("pages"), F.sum(F.when(inside(F.col("best"), F.col("path")), F.col("n")).otherwise(0)).alias("votes"))
+        .where("2 * votes >= pages").select("_host", "path", "votes")
+    )
+    ranked = F.array_sort(F.collect_set(F.struct((-F.col("votes")).alias("order"), F.length("path").alias("length"), "path")))
+    inwards = F.aggregate(ranked, F.lit(""), lambda at, x: F.when(inside(x["path"], at), x["path"]).otherwise(at))
+    return present.join(agreed, ["_host", "path"]).groupBy("_host", F.col("layout").alias("_layout")).agg(inwards.alias("_chosen"))
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """The columns of ``pages`` with ``text`` added or replaced; it needs ``url`` and ``html``.
 
     White space inside a block becomes one space, character references are
@@ -123,23 +178,17 @@ def extract_main_text(pages: DataFrame, paths_per_host: int = 5) -> DataFrame:
     or has no host vote together.
     """
 
-    @F.pandas_udf("array<struct<path:string,score:double>>")
-    def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"path": p, "score": float(s)} for p, s in container_scores(t).items()])
-
-    @F.pandas_udf("string")
-    def read(texts: pd.Series, ranked: pd.Series) -> pd.Series:
-        return pd.Series([text_inside(t, [] if r is None else list(r)) for t, r in zip(texts, ranked)], dtype=object)
-
-    host = host_of(F.col("url"))
-    votes = pages.select(host.alias("_host"), F.explode(score("html")).alias("v")).groupBy("_host", "v.path").agg(F.sum("v.score").alias("score"))
-    place = Window.partitionBy("_host").orderBy(F.desc("score"), "path")
-    ranked = (
-        votes.withColumn("place", F.row_number().over(place)).where(F.col("place") <= paths_per_host)
-        .groupBy("_host").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "path"))), lambda x: x["path"]).alias("_ranked")).checkpoint()
-    )
-    joined = pages.withColumn("_host", host).join(if_small(ranked), "_host", "left")
-    return joined.withColumn("text", read("html", "_ranked")).drop("_host", "_ranked")
+    @F.pandas_udf("layout binary, texts array<string>, places array<string>")
+    def read(texts: pd.Series) -> pd.DataFrame:
+        found = [list(blocks(t)) for t in texts]
+        return pd.DataFrame([(layout_of(f)[0], [b[0] for b in f], [b[1] for b in f]) for f in found], columns=["layout", "texts", "places"])
+
+    hosted = pages.withColumn("_host", host_of(F.col("url")))
+    chosen = agreed_containers(hosted.select("_host", "html")).checkpoint()
+    parsed = hosted.withColumn("_read", read("html")).withColumn("_layout", F.col("_read.layout"))
+    kept = F.filter("_read.texts", lambda _, i: inside(F.get("_read.places", i), F.coalesce("_chosen", F.lit(""))))
+    joined = parsed.join(if_small(chosen), ["_host", "_layout"], "left").withColumn("text", F.array_join(kept, "\n"))
+    return joined.select(*dict.fromkeys([*pages.columns, "text"]))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,23 @@ def test_main_text_by_consensus(spark):
     assert [r.text for r in found] == ["T&t\none two\nthree four", "five", "", "", ""]
 
 
+def test_each_template_of_a_host_is_read_from_its_own_container(spark):
+    starts = ["<article class='post t{}'>", *[f"<div class='{name}'>" for name in ("post", "story", "recipe", "review", "event", "w-1/2", "profile")]]
+    rows, want = [], []
+    for k, start in enumerate(starts):
+        for i in range(4):
+            text = prose("abcdef", 300 if i else 12)  # on the short page the other text is longer
+            end = "</article>" if k == 0 else "</div>"
+            for url in (f"http://h/{k}/{i}", None):
+                rows.append((len(rows), url, f"<html><body class='c{k}'><div class=top>{prose('xyz', 12)}</div>{start.format('abcd'[i])}<p>{text}</p>{end}</body></html>"))
+                want.append(text)
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == want
+    parts = "<div class=post><div class=a><p>one part</p></div><div class=b><p>and another</p></div></div>"
+    pages = spark.createDataFrame([(f"http://h/{i}", parts) for i in range(3)], "url string, html string")
+    assert {r.text for r in main_text.extract_main_text(pages).collect()} == {"one part\nand another"}
+
+
 def test_names_of_page_parts_count_as_a_whole(spark):
     kept = ["<body class='has-sidebar'>", "<html class=menu><body id=header>", "<body class=navy>", "<main class='content no-sidebar'>", "<article class=widget role=banner>", "<div class='navy with-comments'>"]
     dropped = ["sidebar", "x Site-Footer", "navigation", "comment-list", "cookie-consent-banner", "ad-12", "share_buttons"]
