@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm.joins import if_small
+from plover.llm.joins import if_small, text_key
 
 #: Size classes by number of distinct shingles: largest size, hash functions, and how many must be found.
 #: With four fifths of an item present, the chance to miss it is below one in 100,000 in every class.
@@ -92,9 +92,13 @@ def contained_items(
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The documents that contain none of the items, all columns kept."""
-    bad = contained_items(docs, items, threshold).select(F.col("doc_id").alias("_bad")).distinct().checkpoint()
-    return docs.join(if_small(bad), docs.doc_id.eqNullSafe(bad["_bad"]), "left_anti")
+    """The documents that contain none of the items, all columns kept.
+
+    Every text is judged by itself, also where ids are null or repeated.
+    """
+    texts = docs.select(text_key(F.col("text")).alias("doc_id"), "text")
+    bad = contained_items(texts, items, threshold).select(F.col("doc_id").alias("_bad")).distinct().checkpoint()
+    return docs.join(if_small(bad), text_key(docs["text"]) == bad["_bad"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.llm.components import components
-from plover.llm.joins import if_small
+from plover.llm.joins import if_small, text_key
 from plover.llm.shingles import mix, shingle_set
 
 SMALL = 64
@@ -44,7 +44,7 @@ def sampled(shingles: np.ndarray, runs: int) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
-    """``doc_id``, the fingerprint ``key`` of its set, and the sampled shingles; both null if it has no words."""
+    """``doc_id``, ``text_key``, the fingerprint ``key`` of its set, and the sampled shingles; the last two null if it has no words."""
 
     @F.pandas_udf("key binary, tokens array<bigint>")
     def sketch(texts: pd.Series) -> pd.DataFrame:
@@ -54,7 +54,12 @@ def sketches(docs: DataFrame, words: int, runs: int) -> DataFrame:
             rows.append((hashlib.blake2b(s.tobytes(), digest_size=16).digest(), sampled(s, runs)) if len(s) else (None, None))
         return pd.DataFrame(rows, columns=["key", "tokens"])
 
-    return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.key", "s.tokens")
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"), sketch("text").alias("s")).select("doc_id", "text_key", "s.key", "s.tokens")
+
+
+def place() -> Column:
+    """Order of the rows of a class: by id, rows without one last, then by text."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
 
 
 def buckets(sets: DataFrame, runs: int) -> DataFrame:
@@ -152,14 +157,19 @@ def similar_documents(
     without words (null or empty) has no link and its own id as class. Other
     columns are ignored.
     """
+    return classified(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), similarity, words, recall).select("doc_id", "class_id", "n_links")
+
+
+def classified(docs: DataFrame, similarity: float, words: int, recall: float = 0.9999) -> DataFrame:
+    """The rows of ``similar_documents`` with ``text_key``, and ``first``: whether no row of the class comes before this one."""
     runs = runs_needed(similarity, recall)
     # A pair at the limit has fewer equal samples than this about once in 100,000 times.
     least_equal = math.floor(runs * LEVELS * similarity - 4.5 * math.sqrt(runs * LEVELS * similarity * (1 - similarity)))
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketched = sketches(docs, words, runs).checkpoint()
     sets = (
         sketched.where("key is not null").groupBy("key")
-        .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.any_value("tokens").alias("tokens")).checkpoint()
+        .agg(F.count("*").alias("copies"), F.min(place()).alias("first"), F.any_value("tokens").alias("tokens"))
+        .withColumn("first_id", F.col("first.doc_id")).checkpoint()
     )
     leaves = buckets(sets, runs).checkpoint()
     paths = leaves.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("run", "leaf"))).alias("leaf_of"))
@@ -203,31 +213,35 @@ def similar_documents(
     )
     roots = components(found.select(F.col("key").alias("a"), F.col("root").alias("b")))
     classes = (
-        sets.select("key", "copies", "first_id").join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
+        sets.select("key", "copies", "first").join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
         .join(roots.withColumnRenamed("node", "key"), "key", "left")
-        .select("key", "first_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "key").alias("root"))
+        .select("key", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "key").alias("root"))
         .checkpoint()
     )
-    smallest = classes.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    named = classes.join(smallest, "root").select("key", "class_id", "n_links")
+    smallest = classes.groupBy("root").agg(F.min("first").alias("head"))
+    named = classes.join(smallest, "root").select("key", "head", "n_links")
     return sketched.join(named, "key", "left").select(
-        "doc_id", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "text_key", F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("key").isNull() | (place() == F.col("head"))).alias("first"),
     )
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
     """One document of each class, all columns kept: the one with the smallest id, and one row of that if it is repeated.
 
-    Texts without words are in no class together, so all of them stay.
+    Rows are told apart by id and text, so different texts under a null or
+    repeated id are judged each by itself. Texts without words are in no class
+    together, so all of them stay.
     """
-    classes = similar_documents(docs, similarity, words)
-    others = classes.where("not doc_id <=> class_id").select(F.col("doc_id").alias("_other")).distinct().checkpoint()
-    kept = docs.join(if_small(others), docs["doc_id"].eqNullSafe(others["_other"]), "left_anti")
-    repeated = classes.where("n_links > 0 and doc_id <=> class_id").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")).checkpoint()
+    classes = classified(docs, similarity, words).where("n_links > 0").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "first").checkpoint()
+    others = classes.where("not first").select("_id", "_key").distinct().checkpoint()
+    same = lambda rows, listed: rows["doc_id"].eqNullSafe(listed["_id"]) & (text_key(rows["text"]) == listed["_key"])
+    kept = docs.join(if_small(others), same(docs, others), "left_anti")
+    repeated = classes.where("first").groupBy("_id", "_key").count().where("count > 1").select("_id", "_key").checkpoint()
     if not repeated.take(1):
         return kept
-    once = kept.join(if_small(repeated), kept["doc_id"].eqNullSafe(repeated["_again"]), "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(if_small(repeated), kept["doc_id"].eqNullSafe(repeated["_again"]), "left_anti").unionByName(once)
+    once = kept.join(if_small(repeated), same(kept, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(if_small(repeated), same(kept, repeated), "left_anti").unionByName(once)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,18 @@ def test_near_duplicates_are_those_of_brute_force(spark):
     assert similarity_join.similar_documents(documents(spark, []).limit(0)).count() == 0
 
 
+def test_texts_under_null_and_repeated_ids_are_judged_by_themselves(spark):
+    a, b, c, d, e, item = (prose(80) for _ in range(6))
+    leak = f"{prose(50)} {item}"
+    rows = [(1, a), (None, f"{a} {WORDS[0]}"), (None, b), (None, b), (None, c), (7, a), (7, d), (7, e), (7, e), (None, ""), (None, None), (None, leak), (7, leak + " end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    pairs = lambda table: sorted(((r.doc_id, r.text) for r in table.collect()), key=str)
+    once = similarity_join.without_near_duplicates(docs)
+    assert pairs(once) == sorted([(1, a), (None, b), (None, c), (7, d), (7, e), (None, ""), (None, None), (7, leak + " end")], key=str)
+    clean = decontamination.without_contaminated(docs, spark.createDataFrame([(1, item)], "item_id int, text string"))
+    assert pairs(clean) == sorted(rows[:-2], key=str)
+
+
 def test_top_scores_are_those_of_brute_force(spark):
     gen = np.random.default_rng(1)
     vectors = gen.normal(0, 0.2, (700, 16)).round(3)
