@@ -6,8 +6,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Bytes that belong to words: ASCII letters and digits, and all bytes of other characters.
-WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Whether a code point belongs to words, as letters and digits do.
+IN_WORDS = np.array([chr(c).isalnum() for c in range(0x110000)])
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -26,8 +26,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the lower-cased words of a text, in order."""
-    raw = np.frombuffer((text or "").lower().encode("utf-8", "replace"), np.uint8)
-    inside = np.concatenate([[False], WORD_BYTES[raw], [False]])
+    raw = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    inside = np.concatenate([[False], IN_WORDS[raw], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):

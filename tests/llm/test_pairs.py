@@ -64,6 +64,8 @@ def test_near_duplicates_are_those_of_brute_force(spark):
     base = prose(150)
     texts = ODD + [base] * 4 + [changed(base, 1 + i % 4) for i in range(330)] + [prose(60) for _ in range(20)]
     texts += [changed(t, 1) for t in texts[-20:]] + [prose(30_000)]
+    quoted = prose(100).split()
+    texts += [" ".join(f'"{w}" -' for w in quoted), "\u00a0".join(f"“{w}” —" for w in quoted), "".join(f"「{w}」、" for w in quoted), "…".join(f"‘{w}’" for w in quoted)]
     sets = [shingles(t, 1) for t in texts]
     links, root = Counter(), list(range(len(texts)))
     for i, a in enumerate(sets):
