@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plover.llm.joins import if_small
 from plover.session import ensure_checkpoint_dir
 
 #: Byte by byte: A-Z become small, other ASCII characters than letters become spaces, the rest stays.
@@ -41,17 +43,18 @@ def _pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
-def _count_terms(batches: Iterator[pd.DataFrame], limit: int = 400_000) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pd.DataFrame], limit: int = 300_000) -> Iterator[pd.DataFrame]:
     """Counts of terms, and of documents with them, per language and source; a null term counts documents.
 
     Partial counts leave whenever more than ``limit`` are held.
     """
     counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
-    def flush() -> pd.DataFrame:
-        rows = [(*group, term, n[term], docs) for group, (n, in_docs) in counts.items() for term, docs in in_docs.items()]
+    def flush() -> Iterator[pd.DataFrame]:
+        rows = ((*group, term, n[term], docs) for group, (n, in_docs) in counts.items() for term, docs in in_docs.items())
+        while some := list(islice(rows, 50_000)):
+            yield pd.DataFrame(some, columns=["lang", "source", "term", "n", "docs"])
         counts.clear()
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
@@ -63,8 +66,8 @@ def _count_terms(batches: Iterator[pd.DataFrame], limit: int = 400_000) -> Itera
                 seen.update(terms)
             in_docs.update(seen)
         if sum(len(in_docs) for _, in_docs in counts.values()) > limit:
-            yield flush()
-    yield flush()
+            yield from flush()
+    yield from flush()
 
 
 def probability(count: Column, total: Column, terms: Column) -> Column:
@@ -148,7 +151,7 @@ def _pair_values(priced: DataFrame, groups: DataFrame) -> DataFrame:
     banded = priced.withColumn("band", F.length(F.bin("in_lang")))
     in_block = F.greatest(F.lit(32), F.lit(1 << 14) / F.pow(F.lit(2), F.col("band")))
     bands = banded.groupBy("lang", "band").agg(F.count_distinct("term").alias("n")).select("lang", "band", F.ceil(F.col("n") / in_block).alias("blocks"))
-    blocked = banded.join(bands, ["lang", "band"]).withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks")))
+    blocked = banded.join(if_small(bands), ["lang", "band"]).withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks")))
     blocks = blocked.groupBy("lang", "band", "block").agg(F.count_distinct("term").alias("block_terms"))
 
     tiles = groups.groupBy("lang").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
