@@ -128,10 +128,11 @@ def divergences(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         .mapInPandas(_count_terms, "lang string, source string, term binary, n bigint, docs bigint")
         .groupBy("lang", "source", F.col("term").cast("string").alias("term")).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).checkpoint()
     )
-    terms = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
-    kept = counts.drop("docs").join(terms.drop("docs"), ["lang", "term"]).checkpoint()
+    terms = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"), F.min("source").alias("first")).where(F.col("docs") >= min_docs)
+    # One row of each term is marked as its first, so that later sums count terms without gathering them.
+    kept = counts.drop("docs").join(terms.drop("docs"), ["lang", "term"]).withColumn("first", (F.col("source") == F.col("first")).cast("int")).checkpoint()
 
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
+    langs = kept.groupBy("lang").agg(F.sum("first").alias("terms"), F.sum("n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = (
         counts.where("term is null").select("lang", "source").join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
@@ -150,9 +151,9 @@ def _pair_values(priced: DataFrame, groups: DataFrame) -> DataFrame:
     # Twice as frequent terms have up to twice as many levels, so fewer of them share a block.
     banded = priced.withColumn("band", F.length(F.bin("in_lang")))
     in_block = F.greatest(F.lit(32), F.lit(1 << 14) / F.pow(F.lit(2), F.col("band")))
-    bands = banded.groupBy("lang", "band").agg(F.count_distinct("term").alias("n")).select("lang", "band", F.ceil(F.col("n") / in_block).alias("blocks"))
+    bands = banded.groupBy("lang", "band").agg(F.sum("first").alias("n")).select("lang", "band", F.ceil(F.col("n") / in_block).alias("blocks"))
     blocked = banded.join(if_small(bands), ["lang", "band"]).withColumn("block", F.pmod(F.xxhash64("term"), F.col("blocks")))
-    blocks = blocked.groupBy("lang", "band", "block").agg(F.count_distinct("term").alias("block_terms"))
+    blocks = blocked.groupBy("lang", "band", "block").agg(F.sum("first").alias("block_terms"))
 
     tiles = groups.groupBy("lang").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     tile = F.pmod(F.xxhash64("source"), F.col("tiles")).cast("int")
