@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.models.linear import Normal, gram_from_row, gram_sums
-from plover.operators.ordering import number_rows, seeded_hash, seeded_uniform
+from plover.operators.ordering import HASH_BITS, seeded_hash, seeded_uniform
+from plover.operators.ranks import rows_at
 
 
 def kfold_assign(df: DataFrame, k: int, seed: int | str, key: str = "flight_id") -> DataFrame:
@@ -18,8 +19,10 @@ def kfold_assign(df: DataFrame, k: int, seed: int | str, key: str = "flight_id")
     order (ties by ``key``), the remainder in the last fold.
 
     Adds ``fold`` (1..k).  Raises ``ValueError`` when some fold would be
-    empty, e.g. 11 rows and k = 10.  The position comes from the
-    range-partitioned numbering, so no task holds more than one range.
+    empty, e.g. 11 rows and k = 10.  Only the last row of each fold is looked
+    for; a comparison with those k - 1 rows then gives every row its fold, so
+    the table is neither sorted nor shuffled.  ``key`` must be
+    unique and not null.
     """
     n = df.count()
     if n == 0:
@@ -27,9 +30,11 @@ def kfold_assign(df: DataFrame, k: int, seed: int | str, key: str = "flight_id")
     s = math.ceil(n / k)
     if math.ceil(n / s) < k:
         raise ValueError(f"{n} rows make {math.ceil(n / s)} folds of {s}; some of the {k} folds would be empty")
-    hashed = df.withColumn("_h", seeded_hash(seed, F.col(key)))
-    numbered = number_rows(hashed, [F.asc("_h"), F.asc(key)], name="_p")
-    return numbered.withColumn("fold", F.ceil(F.col("_p") / F.lit(s)).cast("int")).drop("_h", "_p")
+    code = seeded_hash(seed, F.col(key))
+    ends = rows_at(df, code, F.col(key), [s * i for i in range(1, k)], bits=HASH_BITS)
+    hashed = df.withColumn("_h", code)
+    after = [(F.col("_h") > c) | (F.col("_h") == c) & (F.col(key) > F.lit(t)) for c, t in ends]
+    return hashed.withColumn("fold", sum((x.cast("int") for x in after), F.lit(1))).drop("_h")
 
 
 def holdout_split(folded: DataFrame, test_fold: int) -> DataFrame:

@@ -106,6 +106,10 @@ def tail_rows(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.desc(c) for c in order]).limit(n)
 
 
+#: Bits of a seeded hash.
+HASH_BITS = 52
+
+
 def seeded_hash(seed: int | str, key: Column) -> Column:
     """The first 13 hex digits of ``md5('{seed}:{key}')`` as a bigint.
 
@@ -118,7 +122,7 @@ def seeded_hash(seed: int | str, key: Column) -> Column:
 
 def seeded_uniform(seed: int | str, key: Column) -> Column:
     """:func:`seeded_hash` divided by 2^52: uniform on [0, 1)."""
-    return seeded_hash(seed, key) / F.lit(float(2**52))
+    return seeded_hash(seed, key) / F.lit(float(2**HASH_BITS))
 
 
 def exact_sample(df: DataFrame, n: int, seed: int, key: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plover.session import read_table, run_dir
 from plover.sources import delivered as dv
+from plover.sources import notes
 from plover.sources.sinks import write_single_text_file, write_text
 
 log = logging.getLogger(__name__)
@@ -192,16 +193,17 @@ def ontime_typed_load(
 
     Valid lines (29 fields, not a header, every numeric field an integer or
     NA) become typed rows keyed by ``(file_path, line_no)``; the other
-    non-header lines are written to ``{out}/quarantine``.  The typed rows are
-    written as a Parquet snapshot at ``{out}/flights`` and the snapshot is
-    read back, so later jobs never parse text again.  Every run writes a
-    complete new load into its own folder (never appending to an earlier
-    one) and returns it, so a rerun replaces the load it hands on.
+    non-header lines are set aside as ``quarantine``.  The typed rows are
+    written as the Parquet snapshot ``flights`` and the snapshot is read back, so later jobs
+    never parse text again.  Every run writes both tables into its own folder
+    and publishes them last: ``notes.read_current(spark, out_dir, "flights")`` finds exactly
+    the newest complete load, also while a run is under way or after one failed.
     """
     out = run_dir(spark, "ontime_typed_load", out_dir)
     lines = _lines(spark, data_dir)
     dv.typed_flights(lines).write.parquet(f"{out}/flights")
     dv.malformed_lines(lines).write.parquet(f"{out}/quarantine")
+    notes.publish(spark, out)
     return spark.read.parquet(f"{out}/flights")
 
 

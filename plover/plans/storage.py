@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 
 from plover.plans.flights import busiest_origin
 from plover.session import read_table, run_dir
+from plover.sources import keyed
 from plover.sources import snapshot as snap
+from plover.sources.notes import current_run
 from plover.sources.sinks import write_csv
 
 
@@ -27,6 +29,20 @@ def columnar_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None =
 COLUMNAR_SNAPSHOT_SQL = "SELECT * FROM ontime"
 
 
+def flight_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """The folder of the flights stored by (origin, distance).
+
+    An existing store is used as long as the files of the flight table are the
+    same; otherwise a new one is written and becomes the current version. Flights of one
+    busy origin are spread over several files by their ``flight_id``."""
+    run = run_dir(spark, "flight_store", out_dir)
+    about = keyed.state_of_files(spark, f"{data_dir.rstrip('/')}/ontime.parquet")
+    found = current_run(spark, run.rpartition("/")[0], about)
+    if found is None:
+        keyed.write_store(_flights(spark, data_dir), run, ["origin", "distance"], ["flight_id"], ["tail_num"], about)
+    return found or run
+
+
 def keyed_origin_lookup(
     spark: SparkSession,
     data_dir: str,
@@ -34,18 +50,13 @@ def keyed_origin_lookup(
     max_distance: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store the flights sorted on (origin, distance) and fetch one origin's
-    flights (optionally under ``max_distance``) from that copy; the filter
-    reaches the Parquet scan, which skips files and row groups of other
-    origins."""
+    """All flights of one origin, optionally under ``max_distance``, from the
+    store of :func:`flight_store`.  Only files whose key range holds the origin
+    are opened."""
     if code is None:
         code = busiest_origin(spark, data_dir)
-    out = run_dir(spark, "keyed_origin_lookup", out_dir)
-    snap.write_keyed(_flights(spark, data_dir), out, ["origin", "distance"])
-    cond = F.col("origin") == code
-    if max_distance is not None:
-        cond = cond & (F.col("distance") < max_distance)
-    return snap.keyed_lookup(spark, out, cond).select(
+    below = {} if max_distance is None else {"distance": max_distance}
+    return keyed.lookup(spark, flight_store(spark, data_dir, out_dir), {"origin": code}, below).select(
         "flight_id", "origin", "distance", "dest", "arr_delay", "dep_delay"
     )
 

@@ -1,18 +1,15 @@
-"""Binary columnar snapshots, key-sorted stores and even rewrites.
+"""Binary columnar snapshots and even rewrites.
 
 Parquet replaces text parsing on every later read: a typed, compressed,
-column-pruned copy.  A key-sorted copy additionally lets lookups on the
-leading key skip files and row groups by their min/max statistics.
+column-pruned copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.operators.ordering import index_rows, range_partitions
+from plover.operators.ordering import index_rows
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -25,58 +22,15 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_keyed(
-    df: DataFrame, path: str, keys: Sequence[str], partitions: int | None = None, mode: str = "errorifexists"
-) -> None:
-    """Store ``df`` range-partitioned and sorted on ``keys``.
-
-    Each output file covers one key range and its row groups are sorted, so
-    Parquet min/max statistics let a filter on the leading keys skip whole
-    files and row groups instead of scanning everything.
-    """
-    n = partitions or range_partitions(df)
-    df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
-
-
-def keyed_lookup(spark: SparkSession, path: str, condition: Column) -> DataFrame:
-    """Rows of a keyed store that satisfy ``condition`` (pushed to the scan)."""
-    return spark.read.parquet(path).filter(condition)
-
-
-def _partition_keys(spark: SparkSession, n: int) -> list[int]:
-    """For each target partition p in 0..n-1, a bigint key that Spark's
-    hash partitioning sends to p (``pmod(hash(key), n) = p``).
-
-    Found by a small Spark job over candidate integers; about n log n
-    candidates cover all n partitions.
-    """
-    size = max(64, 20 * n)
-    found: dict[int, int] = {}
-    start = 0
-    while len(found) < n:
-        cand = spark.range(start, start + size).select(
-            "id", F.pmod(F.hash(F.col("id")), F.lit(n)).alias("p")
-        )
-        for row in cand.groupBy("p").agg(F.min("id").alias("id")).collect():
-            found.setdefault(int(row["p"]), int(row["id"]))
-        start += size
-    return [found[p] for p in range(n)]
-
-
 def rebalance_files(df: DataFrame, path: str, n: int, mode: str = "errorifexists") -> None:
     """Rewrite ``df`` as exactly ``n`` Parquet files whose row counts differ
     by at most one, whatever the skew of the input files.
 
-    Rows get gapless numbers in their physical order (no sort), file
-    ``row mod n`` is mapped to a key that hash-partitions to that file's
-    partition, and one hash shuffle writes each file from its own task.
+    Rows get gapless numbers in their physical order (no sort), and one
+    shuffle sends row i to file i modulo n.
     """
-    spark = df.sparkSession
-    keys = _partition_keys(spark, n)
     numbered = index_rows(df, "_row")
-    target = F.element_at(F.array(*[F.lit(k).cast("bigint") for k in keys]), (F.pmod("_row", F.lit(n)) + 1).cast("int"))
-    out = numbered.withColumn("_key", target).repartition(n, "_key").drop("_row", "_key")
-    out.write.mode(mode).parquet(path)
+    numbered.repartitionById(n, F.pmod("_row", F.lit(n)).cast("int")).drop("_row").write.mode(mode).parquet(path)
 
 
 def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
