@@ -6,24 +6,22 @@ checkpoint, so a stopped job resumes where it stopped and a file delivered
 again under the same path is not read twice.
 
 * :func:`follow_flight_records` appends the typed rows of each micro-batch
-  to a Parquet table, in a new folder per batch id and attempt.  A batch
-  replayed after a failure writes the same rows again under a new attempt.
-  The last step of an attempt notes it in ``{out}/written``, and readers take
-  one noted attempt of each batch, so the table has no duplicates after any
-  number of restarts and nothing is ever deleted.  Malformed lines go to a
-  quarantine table the same way.
+  to a table and its malformed lines to a quarantine.
 * :func:`follow_origin_counts` keeps running counts per origin and year in
   the checkpointed state of a streaming aggregation (one state row per
-  origin and year) and appends the rows that changed in each trigger;
+  origin and year) and writes the rows that changed in each trigger;
   :func:`read_origin_counts` takes the latest count of every key.
 * :func:`follow_delay_regression` keeps the cross products of the delay
   regression: each batch adds its own to the totals of the batch before it, so
   :func:`read_delay_regression` has a current fit after every batch.
+
+All three write through :mod:`plover.streaming.batches`: restarts neither lose
+nor repeat a row, and small batches are merged after every ``merge_every`` of
+them, so readers open a few folders however long the job has run.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -34,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plover.models import linear as lm
 from plover.sources import delivered as dv
 from plover.sources.text import number_lines, text_with_positions
+from plover.streaming.batches import BatchTables
 
 #: Columns of the streamed flight record table.
 RECORD_COLUMNS = ["file_path", "line_no", "year", "month", "unique_carrier", "origin", "dest",
@@ -75,27 +74,25 @@ def follow_flight_records(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
     max_file_age: str = NO_AGE_LIMIT,
+    merge_every: int = 100,
 ) -> StreamingQuery:
-    """Start the job that appends typed records of newly arrived files to
-    ``{out}/records`` and their malformed lines to ``{out}/quarantine``.
+    """Start the job that appends typed records of newly arrived files and
+    their malformed lines to the tables in ``out``.
 
     With ``available_now`` the query processes everything that has arrived
     and stops (``awaitTermination`` returns); otherwise it polls every
     ``interval``.
     """
     raw = text_with_positions(_source(spark, landing, max_files_per_trigger, max_file_age), with_ids=False)
+    tables = BatchTables(out, merge_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cached = batch.withColumn("_mid", F.monotonically_increasing_id()).persist()
         try:
             lines = number_lines(cached)
             recs = dv.typed_flights(lines).select(*RECORD_COLUMNS)
-            attempt = f"try-{uuid.uuid4().hex}"
-            recs.write.parquet(f"{out}/records/batch_id={batch_id}/attempt={attempt}")
-            bad = dv.malformed_lines(lines)
-            bad.write.parquet(f"{out}/quarantine/batch_id={batch_id}/attempt={attempt}")
-            note = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-            note.write.mode("append").parquet(f"{out}/written")
+            bad = dv.malformed_lines(lines).select("file_path", "line_no", "line")
+            tables.add(batch.sparkSession, batch_id, {"records": recs, "quarantine": bad})
         finally:
             cached.unpersist()
 
@@ -103,21 +100,21 @@ def follow_flight_records(
     return _trigger(writer, available_now, interval).start()
 
 
-def _read_written(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The rows of one complete attempt of each batch; other attempts' folders are not read."""
-    written = spark.read.parquet(f"{out}/written").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return spark.read.parquet(f"{out}/{table}").join(written, ["batch_id", "attempt"], "left_semi")
+def _written(rows: DataFrame | None, out: str) -> DataFrame:
+    if rows is None:
+        raise FileNotFoundError(f"no batch has been written to {out}")
+    return rows
 
 
 def read_flight_records(spark: SparkSession, out: str) -> DataFrame:
     """The table written by :func:`follow_flight_records`: one row per
     delivered line."""
-    return _read_written(spark, out, "records").select(*RECORD_COLUMNS)
+    return _written(BatchTables(out).read(spark, "records"), out).select(*RECORD_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
     """The malformed lines set aside by :func:`follow_flight_records`."""
-    return _read_written(spark, out, "quarantine").select("file_path", "line_no", "line")
+    return _written(BatchTables(out).read(spark, "quarantine"), out).drop("batch_id")
 
 
 def _stream_record_fields(raw: DataFrame, positions: Sequence[int]) -> DataFrame:
@@ -142,9 +139,10 @@ def follow_origin_counts(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
     max_file_age: str = NO_AGE_LIMIT,
+    merge_every: int = 100,
 ) -> StreamingQuery:
     """Start the job that keeps flights per origin and year up to date in
-    the Parquet table ``out`` as files arrive."""
+    the tables in ``out`` as files arrive."""
     counts = (
         _stream_record_fields(_source(spark, landing, max_files_per_trigger, max_file_age), [17, 1])
         .groupBy("origin", "year")
@@ -152,7 +150,7 @@ def follow_origin_counts(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        BatchTables(out, merge_every, _latest_counts).add(batch.sparkSession, batch_id, {"counts": batch})
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -162,11 +160,19 @@ def follow_origin_counts(
     return _trigger(writer, available_now, interval).start()
 
 
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """Each key's count from the latest batch that changed it."""
+    return rows.groupBy("origin", "year").agg(F.max_by("flights", "batch_id").alias("flights"), F.max("batch_id").alias("batch_id"))
+
+
 def read_origin_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current flights per origin and year: each key's count from the
-    latest trigger that changed it."""
-    rows = spark.read.parquet(out)
-    return rows.groupBy("origin", "year").agg(F.max_by("flights", "batch_id").alias("flights"))
+    """Current flights per origin and year."""
+    return _written(BatchTables(out, keep=_latest_counts).read(spark, "counts"), out).drop("batch_id")
+
+
+def _latest_batch(rows: DataFrame) -> DataFrame:
+    """The rows of the newest batch (one batch has one row)."""
+    return rows.orderBy(F.desc("batch_id")).limit(1)
 
 
 def follow_delay_regression(
@@ -178,6 +184,7 @@ def follow_delay_regression(
     interval: str = "1 minute",
     max_files_per_trigger: int | None = None,
     max_file_age: str = NO_AGE_LIMIT,
+    merge_every: int = 100,
 ) -> StreamingQuery:
     """Start the job that keeps the regression of arrival delay on distance
     and day of week current as files arrive.
@@ -187,13 +194,14 @@ def follow_delay_regression(
     twice.
     """
     flights = lm.screened(_stream_record_fields(_source(spark, landing, max_files_per_trigger, max_file_age), [4, 15, 19]))
+    tables = BatchTables(out, merge_every, _latest_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sums = lm.gram_sums(batch, lm.delay_features(), lm.delay_label())
-        if batch_id > 0:
-            before = batch.sparkSession.read.parquet(f"{out}/batch_id={batch_id - 1}").select(sums.columns).limit(1)
-            sums = sums.unionByName(before).agg(*[F.sum(c).alias(c) for c in sums.columns])
-        sums.coalesce(1).write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        before = tables.read(batch.sparkSession, "sums", before=batch_id)
+        if before is not None:
+            sums = sums.unionByName(before.drop("batch_id")).agg(*[F.sum(c).alias(c) for c in sums.columns])
+        tables.add(batch.sparkSession, batch_id, {"sums": sums.coalesce(1)})
 
     writer = flights.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -205,7 +213,7 @@ def read_delay_regression(spark: SparkSession, out: str) -> DataFrame:
     Coefficients are null while the lines don't determine them, standard
     errors also while there are no more lines than terms.
     """
-    latest = spark.read.parquet(out).orderBy(F.desc("batch_id")).first()
+    latest = _written(BatchTables(out, keep=_latest_batch).read(spark, "sums"), out).first()
     size = len(lm.DELAY_TERMS)
     normal = lm.Normal.from_gram(lm.gram_from_row(latest, size + 1))
     coefficients = errors = [None] * size
