@@ -7,7 +7,7 @@ few rows are left in them. Each step is one partial aggregate over the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +52,34 @@ def rows_at(df: DataFrame, code: Column, key: Column, ranks: Sequence[int], bits
     for r in sorted(near):
         exact.setdefault(r["code"] >> shift, []).append(((r["code"], r["key"]), r["count"]))
     return [_place(exact[whole], [rank])[0][0] for whole, _, rank in held]
+
+
+def values_at(df: DataFrame, ranks: Mapping[str, Sequence[int]], ends: Mapping[str, tuple[float, float, int]], parts: int = 512, few: int = 1000) -> dict[str, list[float]]:
+    """The values at ascending 1-based ranks of several numeric columns; nulls have no rank.
+
+    ``ends`` has the lowest and highest value of each column and the number of
+    its values. The range that holds a rank is cut into ``parts`` equal ones,
+    whose values are counted, until it holds one value alone or ``few`` rows.
+    Only these counts, with the ends of each part, are shuffled, never the
+    values of a column. NaN isn't supported.
+    """
+    held = {(c, i): (*ends[c], rank) for c, wanted in ranks.items() for i, rank in enumerate(wanted)}
+    while True:
+        wide = sorted({(c, low, high, n) for (c, _), (low, high, n, _) in held.items() if low < high})
+        if not wide:
+            return {c: [held[c, i][0] for i in range(len(wanted))] for c, wanted in ranks.items()}
+        inside = []
+        for at, (c, low, high, n) in enumerate(wide):
+            v = F.col(c).cast("double")
+            width = high / 2 - low / 2  # halves, as the whole width can be infinite
+            part = v if n <= few or not width else F.least(F.floor((v / 2 - low / 2) / width * parts), F.lit(parts - 1)).cast("double")
+            inside.append(F.when(v.between(low, high), F.struct(F.lit(at).alias("at"), part.alias("part"), v.alias("v"))))
+        rows = df.select(F.explode(F.array_compact(F.array(*inside))).alias("r")).groupBy("r.at", "r.part")
+        counts = rows.agg(F.min("r.v").alias("low"), F.max("r.v").alias("high"), F.count("*").alias("n")).collect()
+        finer: dict[tuple, list] = {}
+        for r in sorted(counts):
+            finer.setdefault(wide[r["at"]], []).append(((r["low"], r["high"]), r["n"]))
+        for place, (low, high, n, rank) in held.items():
+            if low < high:
+                new_ends, size, within = _place(finer[place[0], low, high, n], [rank])[0]
+                held[place] = (*new_ends, size, within)

@@ -41,12 +41,20 @@ def _pair(grid: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.join(F.broadcast(grid.withColumn("_k", F.lit(0))), F.lit(0) == F.col("_k")).drop("_k")
 
 
+#: Beyond so many bandwidths the Gaussian kernel is 0 in double precision.
+KERNEL_REACH = 39.0
+
+
 def kernel_density(df: DataFrame, by: Sequence[str], value: Column | str, points: int = 512) -> DataFrame:
     """Gaussian kernel density per group on ``points`` grid points.
 
     Bandwidth: ``0.9 min(sd, IQR / 1.34) n^(-1/5)``; when that minimum is 0,
     ``sd`` if positive, else the absolute common value, else 1.  The grid
     runs from ``min - 3 bw`` to ``max + 3 bw``.  Groups need n >= 2.
+
+    Values and grid points meet by bands as wide as the kernel reaches, so a
+    dominant group is spread over many tasks, and the more rows it has, the
+    narrower its bands are.
     """
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*by, v.alias("_v")).filter(F.col("_v").isNotNull())
@@ -72,13 +80,18 @@ def kernel_density(df: DataFrame, by: Sequence[str], value: Column | str, points
     stats = stats.withColumn("_lo", F.col("_min") - 3 * F.col("bandwidth")).withColumn(
         "_hi", F.col("_max") + 3 * F.col("bandwidth")
     )
-    grid = _grid(stats.select(*by, "_n", "bandwidth", "_lo", "_hi"), by, "_lo", "_hi", points)
+    stats = stats.select(*by, "_n", "bandwidth", "_lo", "_hi")
+    band = lambda x: F.floor((x - F.col("_lo")) / (KERNEL_REACH * F.col("bandwidth")))
+    grid = _grid(stats, by, "_lo", "_hi", points)
+    near = grid.withColumn("_band", F.explode(F.sequence(band(F.col("x")) - 1, band(F.col("x")) + 1)))
     counts = base.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ends = stats.select(*by, "bandwidth", "_lo")
+    banded = (counts.join(ends, list(by)) if by else counts.join(F.broadcast(ends), F.lit(True))).select(*by, "_v", "_c", band(F.col("_v")).alias("_band"))
     z = (F.col("x") - F.col("_v")) / F.col("bandwidth")
     phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    pairs = _pair(grid, counts, by)
+    pairs = near.join(banded, [*by, "_band"], "left")
     return pairs.groupBy(*by, "point", "x", "bandwidth", "_n").agg(
-        (F.sum(F.col("_c") * phi) / (F.first("_n") * F.first("bandwidth"))).alias("density")
+        (F.sum(F.coalesce(F.col("_c") * phi, F.lit(0.0))) / (F.first("_n") * F.first("bandwidth"))).alias("density")
     ).select(*by, F.col("point").cast("int").alias("point"), "x", "density", "bandwidth")
 
 

@@ -4,6 +4,7 @@ summary and seasons with jitter."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plover.functions import scalar as fx
 from plover.operators import ordering, relational, stats
+from plover.operators.ranks import values_at
 from plover.session import read_table, run_dir
 
 UNNAMED = ["UNNAMED", "NONAME:UNNAMED"]  # names that mark an unnamed storm
@@ -301,33 +303,22 @@ FROM t FULL OUTER JOIN l ON t.season = l.season
 def column_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Min, type-7 quartiles, mean, max and null count of each column.
 
-    The columns are stacked into ``(column, value)`` and reduced to value
-    counts by a partial aggregate (one entry per distinct value per task),
-    then each column's distinct values are ranked by a sorting window, which
-    spills to disk rather than holding a column's values in memory.
+    One pass takes the ends, means and counts of all columns. The order
+    statistics around the quartiles are then narrowed down by histograms, so the
+    distinct values of a column never meet in one task.
     """
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot(
-        [], columns, "column", "v"
-    )
-    counts = long.groupBy("column", "v").agg(F.count(F.lit(1)).alias("c"))
-    nulls = counts.filter(F.col("v").isNull()).select("column", F.col("c").alias("_nulls"))
-    ranked = stats.with_ranks(counts.filter(F.col("v").isNotNull()), ["column"])
-    summary = ranked.groupBy("column").agg(
-        stats.kth(F.lit(1)).alias("min"),
-        stats.quantile(0.25).alias("q1"),
-        stats.quantile(0.5).alias("median"),
-        (F.sum(F.col("v") * F.col("c")) / F.sum("c")).alias("mean"),
-        stats.quantile(0.75).alias("q3"),
-        stats.kth(F.col("n")).alias("max"),
-    )
-    names = F.explode(F.array(*[F.lit(c) for c in columns])).alias("column")
-    every = df.sparkSession.range(1).select(names)
-    return (
-        every.join(summary, "column", "left")
-        .join(nulls, "column", "left")
-        .select("column", "min", "q1", "median", "mean", "q3", "max",
-                F.coalesce("_nulls", F.lit(0)).cast("bigint").alias("nulls"))
-    )
+    each = {c: (F.min(c), F.max(c), F.avg(c), F.count(c), F.count_if(F.col(c).isNull())) for c in columns}
+    row = df.agg(*[F.struct(*[x.cast("double" if i < 3 else "bigint").alias(f"x{i}") for i, x in enumerate(xs)]).alias(c) for c, xs in each.items()]).first()
+    places = {c: [1 + p * (row[c][3] - 1) for p in (0.25, 0.5, 0.75)] for c in columns if row[c][3]}
+    ranks = {c: sorted({f(x) for x in xs for f in (math.floor, math.ceil)}) for c, xs in places.items()}
+    found = values_at(df, ranks, {c: (row[c][0], row[c][1], row[c][3]) for c in ranks})
+    out = []
+    for c in columns:
+        low, high, mean, _, nulls = row[c]
+        value = dict(zip(ranks.get(c, []), found.get(c, [])))
+        q = [value[math.floor(x)] + (value[math.ceil(x)] - value[math.floor(x)]) * (x % 1) for x in places.get(c, [])] or [None] * 3
+        out.append((c, low, q[0], q[1], mean, q[2], high, nulls))
+    return df.sparkSession.createDataFrame(out, "column string, min double, q1 double, median double, mean double, q3 double, max double, nulls bigint")
 
 
 def storm_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,19 @@ def test_kernel_density_matches_direct_sum(spark):
     assert c[0].bandwidth == pytest.approx(0.9 * 4.0 * 2 ** -0.2)
 
 
+def test_kernel_density_of_a_dominant_group_and_across_a_gap(spark):
+    rng = np.random.default_rng(8)
+    v = np.concatenate([rng.normal(size=30_000), rng.uniform(-1000, 1000, 5000), [50_000.0]])  # long tails and a gap
+    df = spark.createDataFrame([("big", float(a)) for a in v] + [("small", 1.0), ("small", 2.0)], "g string, v double")
+    for by, rows in ((["g"], df), ([], df.where("g = 'big'").drop("g"))):
+        got = [r for r in smooth.kernel_density(rows, by, "v", points=64).orderBy("point").collect() if not by or r.g == "big"]
+        assert len(got) == 64
+        bw = got[0].bandwidth
+        want = [np.exp(-0.5 * ((r.x - v) / bw) ** 2).sum() / math.sqrt(2 * math.pi) / (len(v) * bw) for r in got]
+        assert [r.density for r in got] == pytest.approx(want, rel=1e-9, abs=0)
+    assert len(set(np.floor(v / (smooth.KERNEL_REACH * bw)))) > 20  # so many bands, each a join key of its own
+
+
 def test_penalised_spline_follows_a_curve(spark):
     rng = np.random.default_rng(5)
     x = rng.uniform(0, 10, 3000)

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from plover.operators.ranks import rows_at
+from plover.operators.ranks import rows_at, values_at
 from plover.plans import delivered_flights as dfl
 from plover.plans import storage
 from plover.sources import keyed, notes
@@ -90,3 +90,16 @@ def test_folds_need_no_shuffle_of_rows(spark):
 
     plan = kfold_assign(spark.range(2000).withColumnRenamed("id", "flight_id"), 10, 3)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Sort" not in plan
+
+
+def test_values_at_ranks_equal_a_sort(spark):
+    rng = random.Random(6)
+    columns = {
+        "even": [rng.random() for _ in range(4000)], "tied": [rng.randrange(3) for _ in range(4000)], "one": [7.5] * 4000,
+        "wild": [rng.choice([-1, 1]) * 10 ** rng.uniform(-30, 30) for _ in range(4000)], "holes": [None if i % 3 else i / 7 for i in range(4000)],
+    }
+    table = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} {'int' if c == 'tied' else 'double'}" for c in columns)).repartition(3)
+    values = {c: sorted(float(x) for x in v if x is not None) for c, v in columns.items()}
+    ranks = {c: sorted({1, len(v) // 3, len(v) // 2, len(v)}) for c, v in values.items()}
+    got = values_at(table, ranks, {c: (v[0], v[-1], len(v)) for c, v in values.items()}, parts=16, few=20)
+    assert got == {c: [values[c][r - 1] for r in ranks[c]] for c in columns}
