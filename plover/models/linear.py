@@ -141,6 +141,23 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+def term_estimates(spark: SparkSession, normal: Normal | None, terms: Sequence[str]) -> DataFrame:
+    """``term``, ``coefficient``, ``std_error`` and ``n`` for rows that may not determine a fit.
+
+    Coefficients are null while the rows don't determine them, standard errors
+    also while there are no more rows than terms; None stands for no rows.
+    """
+    n = 0 if normal is None else int(round(normal.n))
+    coefficients = errors = [None] * len(terms)
+    if n and np.linalg.matrix_rank(normal.xtx) == len(terms):
+        b = normal.solve()
+        coefficients = b.tolist()
+        if n > len(terms):
+            variance = max(normal.sse(b), 0.0) / (n - len(terms))
+            errors = np.sqrt(variance * np.diag(np.linalg.inv(normal.xtx))).tolist()
+    return spark.createDataFrame([(t, b, e, n) for t, b, e in zip(terms, coefficients, errors)], "term string, coefficient double, std_error double, n bigint")
+
+
 def ols_summary(spark: SparkSession, ne: Normal, terms: Sequence[str]) -> DataFrame:
     """Coefficients with standard errors (``s^2 = RSS / (n - P)``), intervals
     of two standard errors and normal p-values, one row per term."""

@@ -106,3 +106,10 @@ def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def screen_rows(df: DataFrame, col: str, lo: float, hi: float, required: Sequence[str] = ()) -> DataFrame:
     """Complete cases on ``required`` with ``lo < col < hi`` (both strict)."""
     return drop_missing(df, [col, *required]).filter((F.col(col) > lo) & (F.col(col) < hi))
+
+
+def broadcast_if_small(table: DataFrame, rows: int = 200_000) -> DataFrame:
+    """The table with a broadcast hint if it has at most ``rows`` rows, which must be narrow; larger ones are shuffled.
+
+    The table is counted up to that number, so it should be cheap to compute."""
+    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table

@@ -7,7 +7,7 @@ and source flags (1 each).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.session import read_table, run_dir
@@ -73,3 +73,34 @@ SELECT substr(line, 1, 11) AS station, month + CAST(d AS INTEGER) AS obs_date, s
   nullif(substr(line, 28 + 8 * d, 1), ' ') AS quality_flag, nullif(substr(line, 29 + 8 * d, 1), ' ') AS source_flag
 FROM days WHERE CAST(trim(substr(line, 22 + 8 * d, 5)) AS INTEGER) <> {MISSING}
 """
+
+
+def station_monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means of each station and element beside the long-term normal of that calendar month.
+
+    Values that failed a quality check are left out. Several observations of a
+    day count as one, and every year weighs the same in the normal, so months
+    with missing days don't count for less.
+    """
+    passed = observations(read_table(spark, data_dir, "daily_records")).where(F.col("quality_flag").isNull())
+    series, month = ["station", "element"], [F.year("obs_date").alias("year"), F.month("obs_date").alias("month")]
+    daily = passed.groupBy(*series, "obs_date").agg(F.avg("value").alias("value"))
+    monthly = daily.groupBy(*series, *month).agg(F.count("*").cast("int").alias("days"), F.avg("value").alias("mean_value"))
+    same_month = Window.partitionBy(*series, "month")  # one row for each year
+    return monthly.withColumns({"normal": F.avg("mean_value").over(same_month), "years": F.count("*").over(same_month).cast("int")}).select(
+        *series, "year", "month", "days", "mean_value", "normal", "years"
+    )
+
+
+STATION_MONTHLY_NORMALS_SQL = f"""
+WITH d AS (
+  SELECT station, element, obs_date, avg(value) AS value FROM ({DAILY_STATION_LOAD_SQL}) WHERE quality_flag IS NULL GROUP BY ALL
+),
+m AS (
+  SELECT station, element, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+    CAST(count(*) AS INTEGER) AS days, avg(value) AS mean_value
+  FROM d GROUP BY ALL
+),
+n AS (SELECT station, element, month, avg(mean_value) AS normal, CAST(count(*) AS INTEGER) AS years FROM m GROUP BY ALL)
+SELECT station, element, year, month, days, mean_value, normal, years FROM m JOIN n USING (station, element, month)
+"""

@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -214,14 +213,4 @@ def read_delay_regression(spark: SparkSession, out: str) -> DataFrame:
     errors also while there are no more lines than terms.
     """
     latest = _written(BatchTables(out, keep=_latest_batch).read(spark, "sums"), out).first()
-    size = len(lm.DELAY_TERMS)
-    normal = lm.Normal.from_gram(lm.gram_from_row(latest, size + 1))
-    coefficients = errors = [None] * size
-    if np.linalg.matrix_rank(normal.xtx) == size:
-        coefficients = normal.solve()
-        if normal.n > size:
-            variance = max(normal.sse(coefficients), 0.0) / (normal.n - size)
-            errors = np.sqrt(variance * np.diag(np.linalg.inv(normal.xtx))).tolist()
-        coefficients = coefficients.tolist()
-    rows = [(t, b, e, int(round(normal.n))) for t, b, e in zip(lm.DELAY_TERMS, coefficients, errors)]
-    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, n bigint")
+    return lm.term_estimates(spark, lm.Normal.from_gram(lm.gram_from_row(latest, len(lm.DELAY_TERMS) + 1)), lm.DELAY_TERMS)

@@ -15,8 +15,10 @@ from plover.plans import exploratory as ex
 from plover.plans import files as fs
 from plover.plans import flights as fl
 from plover.plans import regression as rg
+from plover.plans import schedules as sch
 from plover.plans import stations as sta
 from plover.plans import storage as sto
+from plover.plans import storm_losses as sl
 from plover.plans import storms as st
 
 CASES = [
@@ -81,6 +83,11 @@ CASES = [
     (fs.file_catalog, fs.FILE_CATALOG_SQL),
     (fs.daily_flag_search, fs.DAILY_FLAG_SEARCH_SQL),
     (sta.daily_station_load, sta.DAILY_STATION_LOAD_SQL),
+    (sta.station_monthly_normals, sta.STATION_MONTHLY_NORMALS_SQL),
+    (sl.storm_claim_reconciliation, sl.STORM_CLAIM_RECONCILIATION_SQL),
+    (sl.deaths_by_route, sl.DEATHS_BY_ROUTE_SQL),
+    (sch.merged_flights, sch.MERGED_FLIGHTS_SQL),
+    (sch.missed_connections, sch.MISSED_CONNECTIONS_SQL),
     (sto.columnar_snapshot, sto.COLUMNAR_SNAPSHOT_SQL),
     (sto.keyed_origin_lookup, sto.KEYED_ORIGIN_LOOKUP_SQL),
     (sto.csv_append_sink, sto.CSV_APPEND_SINK_SQL),
