@@ -11,6 +11,8 @@ as DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +49,8 @@ def contained_items(
     Returns ``doc_id``, ``item_id``, ``n_shingles`` of the item, ``n_found`` and
     ``containment``, one row per pair. Rows that share an id count as one
     document or item; a null id is an id like any other. Items of fewer than
-    ``words`` words have no shingle and are never reported, nor are null or
-    empty texts. Other columns of the inputs are ignored.
+    ``words`` words are one shingle of their own length and must occur as a
+    whole. Texts without words are never reported. Other columns of the inputs are ignored.
     """
     item_shingles = (
         items.select(F.col(item_col).alias("item_id"), F.explode(word_shingles(F.col(item_text_col), words)).alias("shingle"))
@@ -83,12 +85,22 @@ def contained_items(
     )
     pairs, totals = candidates.alias("c"), sizes.select("item_id", "n_shingles").alias("s")
     same = lambda a, b, *cols: [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in cols]
-    return (
+    long = (
         found.alias("f").join(pairs, same("f", "c", "doc_id", "item_id"), "left_semi")
         .join(totals, same("f", "s", "item_id"))
         .select("f.doc_id", "f.item_id", "s.n_shingles", "f.n_found", (F.col("n_found") / F.col("n_shingles")).alias("containment"))
         .where(F.col("containment") >= threshold)
     )
+    # Each length below ``words`` that occurs among the items is searched by itself.
+    n_words = F.size(word_shingles(F.col(item_text_col), 1))
+    lengths = [r["n"] for r in items.select(n_words.alias("n")).where(F.col("n").between(1, words - 1)).distinct().collect()]
+    parts = [long]
+    for n in sorted(lengths):
+        short = items.where(n_words == n).select(F.col(item_col).alias("item_id"), word_shingles(F.col(item_text_col), n)[0].alias("shingle")).distinct()
+        runs = texts.select("doc_id", F.explode(F.array_distinct(word_shingles(F.col("text"), n))).alias("shingle"))
+        one = F.lit(1).cast("bigint")
+        parts.append(runs.join(if_small(short), "shingle").select("doc_id", "item_id", one.alias("n_shingles"), one.alias("n_found"), F.lit(1.0).alias("containment")))
+    return long if not lengths else reduce(DataFrame.unionByName, parts).dropDuplicates(["doc_id", "item_id"])
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:

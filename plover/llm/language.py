@@ -9,7 +9,6 @@ n-grams found, after taking off the share expected from false positives.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
 
@@ -22,7 +21,6 @@ from plover.llm.grams import gram_hashes
 from plover.llm.labelled import fold_of
 
 ORDERS = (4,)
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -54,7 +52,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its part of all languages' shares; ``und`` and 0 without any letter."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         shares = self.shares(text)
         best = int(shares.argmax())

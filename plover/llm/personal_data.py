@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from plover.llm import boosting
 
 KINDS = ("email", "ip", "card", "phone")
+#: So many matches of a text are gathered at a time.
+PORTION = 256
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 # Possessive quantifiers and the conditions on a match's start change no match; they keep the search linear on long runs.
@@ -28,7 +30,7 @@ _NAME = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 STRICT = {
     "email": _NAME + r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",  # shorter runs of digits could never be valid
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSED = {
@@ -50,7 +52,7 @@ def located(text: Column, pattern: str, kind: str) -> Column:
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value")
     )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
+    none, zero = F.array().cast(SPANS), F.lit(0).cast("bigint")
 
     def add(so_far: Column, piece: Column) -> Column:
         begin = so_far["at"] + F.coalesce(piece["gap"], F.lit(0))
@@ -58,7 +60,15 @@ def located(text: Column, pattern: str, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), piece["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(piece["value"].isNotNull(), F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"))
 
-    found = F.aggregate(pieces, start, add, lambda x: x["spans"])
+    def add_portion(so_far: Column, portion: Column) -> Column:
+        inner = F.aggregate(portion, F.struct(so_far["at"].alias("at"), none.alias("spans")), add)
+        return F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(so_far["portions"], F.array(x["spans"])).alias("portions")))[0]
+
+    # Adding to an array copies it, so spans are gathered in portions. Outer lambdas name arrays, so that they are computed once.
+    starts = lambda ps: F.sequence(F.lit(1), F.size(ps), F.lit(PORTION))
+    portions = F.transform(F.array(pieces), lambda ps: F.transform(starts(ps), lambda i: F.slice(ps, i, F.lit(PORTION))))[0]
+    start = F.struct(zero.alias("at"), F.array().cast(f"array<{SPANS}>").alias("portions"))
+    found = F.aggregate(portions, start, add_portion, lambda x: F.flatten(x["portions"]))
     return F.when(text.rlike(NEEDS[kind]) & text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 

@@ -63,9 +63,10 @@ class ImpactIndex:
             lower, upper = floor.copy(), ceiling.copy()
             for j in np.flatnonzero(open_.any(1)):
                 left = np.flatnonzero(open_[j])
-                rows = self.order[j, self.cuts[left[0]] : self.cuts[left[-1] + 1]]  # what is left of a dimension lies together
-                lower[rows] += low[j, left].min()
-                upper[rows] += high[j, left].max()
+                for run in np.split(left, np.flatnonzero(np.diff(left) > 1) + 1):  # among ties, a visited segment can lie between open ones
+                    rows = self.order[j, self.cuts[run[0]] : self.cuts[run[-1] + 1]]
+                    lower[rows] += low[j, run].min()
+                    upper[rows] += high[j, run].max()
             own = self.ids == own_id
             lower[own] = upper[own] = np.iinfo(np.int64).min
             bar = np.partition(lower, len(lower) - k)[len(lower) - k]

@@ -22,6 +22,8 @@ from plover.llm.labelled import fold_of, training_rows
 
 SLOTS = 1 << 20
 ORDERS = (4, 6)
+#: Texts are scored in overlapping windows of as many characters as the longest training texts have.
+WINDOW, OVERLAP = 20_000, 2_000
 
 
 def gram_slots(text: str | None) -> Iterator[np.ndarray]:
@@ -38,10 +40,15 @@ class NgramClassifier:
     bias: float
 
     def score(self, text: str | None) -> float:
+        """The highest score of any window; all but long texts are one window."""
+        text = text or ""
+        margin = max(self.margin(text[at : at + WINDOW]) for at in range(0, max(1, len(text) - OVERLAP), WINDOW - OVERLAP))
+        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+
+    def margin(self, text: str) -> float:
         found = [s[self.weights[s] != 0] for s in gram_slots(text)]
         present = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
-        margin = float(self.weights[present].sum(dtype=np.float64)) + self.bias
-        return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
+        return float(self.weights[present].sum(dtype=np.float64)) + self.bias
 
 
 def fit(examples: list[tuple[str, int]], least_ratio: float = 1.5, least_texts: int = 3, penalty: float = 1e-3, steps: int = 300) -> NgramClassifier:
@@ -86,7 +93,7 @@ def toxicity_score(text: Column, classifier: NgramClassifier) -> Column:
     return score(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = 2000, max_chars: int = 20_000) -> NgramClassifier:
+def train(docs: DataFrame, labels: DataFrame, rows: int = 2000, max_chars: int = WINDOW) -> NgramClassifier:
     """Fit on at most ``rows`` labelled texts of each class, none over ``max_chars`` characters."""
     return fit(training_rows(docs, labels, "toxic", rows, max_chars))
 

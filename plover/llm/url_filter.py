@@ -16,7 +16,8 @@ from plover.llm.joins import if_small
 
 #: A rule is a host, with all its subdomains, and the start of a path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
-LINK = r"""(?i)\bhref\s{0,9}=\s{0,9}["']?[a-z][a-z0-9+.-]{0,20}://([^/?#"'\s<>]+)"""
+#: A link with a host; the scheme may be left out.
+LINK = r"""(?i)\bhref\s*+=\s*+["']?(?:[a-z][a-z0-9+.-]{0,20}:)?//([^/?#"'\s<>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -54,18 +55,23 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.unionByName(up).where("src <> dst and src <> '' and dst <> ''").groupBy("src", "dst").agg(F.count("*").alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """Personalised PageRank from ``seeds`` with ``host`` and ``weight``; returns ``host`` and ``rank``.
 
-    Ranks are in units of the weights: a seed without incoming links keeps its weight.
+    Ranks are in units of the weights: a seed without incoming links keeps its
+    weight. Each step passes on what the step before it added, until it adds
+    less than ``tolerance`` to any host.
     """
     start = seeds.select("host", F.col("weight").alias("rank")).where("rank > 0")
     outgoing = links.groupBy("src").agg(F.sum("n").alias("total"))
     shares = links.join(outgoing, "src").select(F.col("src").alias("host"), "dst", (F.col("n") / F.col("total")).alias("share")).checkpoint()
-    ranks = start
-    for _ in range(steps if shares.take(1) else 0):
-        moved = ranks.join(shares, "host").select(F.col("dst").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
-        ranks = start.unionByName(moved).groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+    ranks, added = start, start
+    while shares.take(1):
+        moved = added.join(shares, "host").select(F.col("dst").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
+        added = moved.groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
+        if (added.agg(F.max("rank")).first()[0] or 0) < tolerance:
+            break
+        ranks = ranks.unionByName(added).groupBy("host").agg(F.sum("rank").alias("rank")).checkpoint()
     return ranks
 
 

@@ -43,15 +43,18 @@ def documents(spark, texts):
 
 
 def test_contained_items_are_those_of_brute_force(spark):
-    items = [prose(n) for n in (5, 8, 20, 40, 90)] + ["too short", None]
+    items = [prose(n) for n in (5, 8, 20, 40, 90)] + ["two words", "Single", f"{WORDS[0]} {WORDS[1]}, {WORDS[2]}", "", None]
     texts = ODD + [f"{prose(3000)} {changed(items[i % 5], i % 4)}! {prose(300)}" for i in range(30)] + [prose(40)] * 3
+    texts += ["has two, WORDS in it", "two other words", "single", f"{prose(9)} {WORDS[0]}-{WORDS[1]} {WORDS[2]}"]
     table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(documents(spark, texts), table).collect()}
     want = set()
     for d, text in enumerate(texts):
         for i, item in enumerate(items):
+            w, own = words(text), words(item)
+            whole = own and len(own) < 5 and any(w[k : k + len(own)] == own for k in range(len(w)))
             s = shingles(item)
-            if s and len(s & shingles(text)) >= 0.8 * len(s):
+            if whole or s and len(s & shingles(text)) >= 0.8 * len(s):
                 want.add((d, i))
     assert got == want and len(want) > 10
     kept = decontamination.without_contaminated(documents(spark, texts), table)
@@ -113,3 +116,20 @@ def test_top_scores_are_those_of_brute_force(spark):
     assert {tuple(r) for r in found} == want
     assert top_k.top_scores(table.limit(0), F.lit(True)).count() == 0
     assert top_k.top_scores(table.where("vec_id in (0, 1)"), F.lit(True)).count() == 2
+
+
+def test_searches_stop_with_proof_only():
+    """Thousands of small searches full of ties, where a visited segment can lie between open ones."""
+    draw = np.random.default_rng(7)
+    for _ in range(4000):
+        n, dims = draw.integers(45, 90), draw.integers(2, 7)
+        values = draw.choice([-9, -1, 0, 1, 4, 9], (n, dims), p=[0.1, 0.1, 0.4, 0.2, 0.1, 0.1]).astype(np.int64)
+        values[draw.random(n) < 0.4] = values[0]
+        ids = draw.permutation(n)
+        index = top_k.ImpactIndex.build(ids, values, segments=int(draw.integers(2, 9)))
+        own = int(draw.integers(n))
+        query = values[own] if draw.random() < 0.5 else draw.integers(-9, 10, dims)
+        found, scores = index.search(int(ids[own]), query, 10)
+        all_scores = values @ query
+        best = [i for i in np.lexsort((ids, -all_scores)) if i != own][:10]
+        assert found.tolist() == ids[best].tolist() and scores.tolist() == all_scores[best].tolist()

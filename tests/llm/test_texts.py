@@ -49,13 +49,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert np.mean([(s >= 0.5) == y for s, (_, y) in zip(found, held)]) > 0.95
     assert all(0 <= s <= 1 for s in found)
     assert 0 <= toxicity.fit([]).score("x") <= 1
+    clean = next(t for t, bad in held if not bad)
+    long = " ".join([clean] * (1_000_000 // len(clean)))
+    toxic = next(t for (t, bad), s in zip(held, found) if bad and s >= 0.5)
+    assert classifier.score(long) < 0.5 <= min(classifier.score(t) for t in (long + toxic, toxic + long, long[:500_000] + toxic + long))
 
 
 def test_language_of_held_out_texts(spark):
     alphabets = {"aa": "abcdeéf", "bb": "abcxyz", "cc": "mnopßd"}
     filters = language.fit([(prose(a, 300), k) for k, a in alphabets.items() for _ in range(20)])
     held = [(prose(a, 30), k) for k, a in alphabets.items() for _ in range(20)]
-    found = scores(spark, language.language_of(F.col("text"), filters), [t for t, _ in held] + [None, "", "12 ,."])
+    found = scores(spark, language.language_of(F.col("text"), filters), [t for t, _ in held] + [None, "", "½ 10² ,."])
     assert np.mean([s.language == k for s, (_, k) in zip(found, held)]) > 0.95
     assert [tuple(s) for s in found[-3:]] == [("und", 0.0)] * 3
     assert language.fit([]).predict("text") == ("und", 0.0)
@@ -121,6 +125,17 @@ def test_names_of_page_parts_count_as_a_whole(spark):
     assert [r.text for r in found] == ["the article"] * len(pages)
 
 
+def test_links_without_scheme_and_long_chains(spark):
+    chain = [f"h{i}.net" for i in range(20)]  # each host is linked from the next one, in every way of writing it
+    link = ['<a href="//{}/x">', "<a HREF          =   'https://{}/'>", "<a href=ftp://{}>"]
+    pages = [(i, f"http://{h}/", link[i % 3].format(chain[i - 1]) if i else "") for i, h in enumerate(chain)]
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    links = url_filter.host_links(table.withColumn("host", url_filter.host_of(F.col("url")))).checkpoint()
+    assert {(r.src, r.dst) for r in links.collect()} == set(zip(chain[1:], chain[:-1]))
+    ranks = {r.host: r.rank for r in url_filter.spread(links, spark.createDataFrame([("h19.net", 1.0)], "host string, weight double")).collect()}
+    assert [ranks[f"h{19 - k}.net"] for k in range(20)] == pytest.approx([0.85**k for k in range(20)])
+
+
 def test_url_rules_and_link_standing(spark):
     rows = [("http://A.Bad.org/x?y", ""), ("http://bad.org", None), ("ftp://ok.net/a#b", "<a href='http://a.bad.org/'>"), (None, None), ("no url", "x"), ("http://next.net/", "<a href=http://ok.net>")]
     pages = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(rows)], "page_id int, url string, html string").withColumn("rank", F.lit(1))
