@@ -8,6 +8,9 @@ Each wrapper keeps the per-task state bounded:
 * :func:`reduce_groups` - a reducer that sees all values of a key.  Values
   are first collapsed to ``(value, weight)`` by a partial aggregate, so a
   group reaches the reducer as its distinct values, not its raw rows.
+* :func:`reduce_group_parts` - a reducer that sees the rows of a key part by
+  part, for keys larger than a worker's memory.
+* :func:`register_mapper` - a mapper as a table function that SQL can call.
 * :func:`map_batches` - a function on Arrow batches of rows.
 * :func:`reduce_associative` - an associative, commutative combiner: partial
   states per key within each partition, then merged per key.
@@ -15,11 +18,11 @@ Each wrapper keeps the per-task state bounded:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +55,37 @@ def flat_map_records(
     return df.mapInPandas(run, schema)
 
 
+def register_mapper(spark: SparkSession, name: str, fn: Callable[..., Iterable[tuple]], schema: str) -> None:
+    """Make ``fn`` a table function that SQL can call for each row, as in
+    ``SELECT ... FROM docs, LATERAL name(docs.text)``.  ``fn`` gets the values
+    of its arguments and returns any number of rows of ``schema``."""
+
+    class Mapper:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    spark.udtf.register(name, F.udtf(Mapper, returnType=schema))
+
+
+def reduce_group_parts(
+    df: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+    schema: T.StructType | str,
+) -> DataFrame:
+    """Apply ``fn`` to the rows of each key, part by part.
+
+    ``fn`` gets an iterator over the key's rows and returns one over the result's.
+    Only a part is in memory at a time, so a key may hold more rows than a
+    worker could."""
+
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return fn(parts)
+
+    run.__annotations__ = {"parts": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}  # tells Spark to pass parts
+    return df.groupBy(*keys).applyInPandas(run, schema)
+
+
 def map_batches(
     df: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],

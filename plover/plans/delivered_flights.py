@@ -129,9 +129,9 @@ GROUP BY 1
 def busiest_line_origin(spark: SparkSession, data_dir: str) -> str:
     """The most frequent origin field among delivered data lines (ties go to
     the smaller code); used as the default code of the origin jobs."""
-    lines = dv.data_lines(_lines(spark, data_dir), 17)
+    lines = dv.once_per_line(dv.line_fields(_lines(spark, data_dir), 17).select("file_path", "line_no", "value"))
     top = (
-        lines.groupBy(dv.field(F.col("fields"), 17).alias("origin"))
+        lines.groupBy(F.col("value").alias("origin"))
         .count()
         .orderBy(F.desc("count"), F.asc("origin"))
         .first()
@@ -272,8 +272,7 @@ ONTIME_SQL_FILTER_SQL = (
 def distinct_tail_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct texts of the tail-number field (field 11) of the delivered
     lines, like ``cut -d, -f11 | sort -u``; NA and empty text are values."""
-    recs = dv.data_lines(_lines(spark, data_dir), 11)
-    return recs.select(dv.field(F.col("fields"), 11).alias("tail_num")).distinct()
+    return dv.line_fields(_lines(spark, data_dir), 11).select(F.col("value").alias("tail_num")).distinct()
 
 
 DISTINCT_TAIL_NUMBERS_SQL = r"""

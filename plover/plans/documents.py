@@ -155,6 +155,18 @@ FROM (SELECT doc_id, {WORDS_SQL} AS w FROM documents WHERE text IS NOT NULL)
 """
 
 
+def words_of(text: str | None) -> list[tuple[int, str]]:
+    """Each word of a text with its position from 1."""
+    return list(enumerate(re.findall(r"[^\x20\x09-\x0D]+", text or ""), 1))
+
+
+def user_sql_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard word mapper called from SQL as a table function, for users who write SQL only."""
+    user.register_mapper(spark, "words_of", words_of, "position int, word string")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return spark.sql("SELECT d.doc_id, w.position, w.word FROM {docs} d, LATERAL words_of(d.text) w", docs=docs)
+
+
 def document_character_map(
     spark: SparkSession,
     data_dir: str,

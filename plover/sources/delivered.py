@@ -171,6 +171,13 @@ def malformed_lines(lines: DataFrame, required_numeric: Sequence[int] = NUMERIC_
     return once_per_line(bad.select("file_path", "line_no", "line"))
 
 
+def line_fields(lines: DataFrame, position: int) -> DataFrame:
+    """``file_path``, ``line_no`` and ``value``, the text of the field at ``position``, of every
+    non-header line that has one; lines that were delivered twice are still there twice."""
+    parsed = split_lines(lines).filter(~F.col("is_header") & (F.col("n_fields") >= position))
+    return parsed.select("file_path", "line_no", field(F.col("fields"), position).alias("value"))
+
+
 def data_lines(lines: DataFrame, min_fields: int) -> DataFrame:
     """Non-header lines with at least ``min_fields`` comma fields, once each,
     as ``(file_path, line_no, text, fields)``.  Copies are removed on the

@@ -77,6 +77,7 @@ CASES = [
     (doc.content_buckets, doc.CONTENT_BUCKETS_SQL),
     (doc.document_character_map, doc.DOCUMENT_CHARACTER_MAP_SQL),
     (doc.user_flat_map_words, doc.USER_FLAT_MAP_WORDS_SQL),
+    (doc.user_sql_words, doc.USER_FLAT_MAP_WORDS_SQL),
     (fs.csv_file_shapes, fs.CSV_FILE_SHAPES_SQL),
     (fs.line_slice, fs.LINE_SLICE_SQL),
     (fs.recent_files_grep, fs.RECENT_FILES_GREP_SQL),

@@ -112,3 +112,23 @@ def test_delay_regression_follows_files(spark, tmp_path):
     b, rss = np.linalg.lstsq(x, y, rcond=None)[:2]
     assert np.allclose(fit["coefficient"], b)
     assert np.allclose(fit["std_error"], np.sqrt(rss[0] / (len(y) - 8) * np.diag(np.linalg.inv(x.T @ x))))
+
+
+def test_a_key_is_reduced_part_by_part(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        def total(parts):
+            n = key = count = 0
+            for part in parts:
+                key, n, count = part["k"].iat[0], n + part["v"].sum(), count + 1
+            yield pd.DataFrame({"k": [key], "total": [n], "parts": [count]})
+
+        rows = spark.range(2500).selectExpr("if(id < 2000, 0, id % 5) AS k", "id AS v")
+        got = {r.k: (r.total, r.parts) for r in user.reduce_group_parts(rows, ["k"], total, "k long, total long, parts int").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {}
+    for i in range(2500):
+        want[0 if i < 2000 else i % 5] = want.get(0 if i < 2000 else i % 5, 0) + i
+    assert {k: t for k, (t, _) in got.items()} == want
+    assert got[0][1] > 10  # the large key came in many parts
