@@ -72,12 +72,6 @@ def not_in_keep_null(c: Column | str, values: Sequence) -> Column:
     return ~F.coalesce(col(c).isin(list(values)), F.lit(False))
 
 
-def mask_outside(c: Column | str, lo: float, hi: float) -> Column:
-    """Null when the value lies outside the closed range ``[lo, hi]``."""
-    x = col(c)
-    return F.when(x.between(lo, hi), x)
-
-
 def sha256_hex(c: Column | str) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 text."""
     return F.sha2(col(c), 256)

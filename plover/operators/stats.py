@@ -168,20 +168,6 @@ def histogram(df: DataFrame, by: Sequence[str], value: Column | str, edges: Sequ
     )
 
 
-def pretty_step(span: float, bins: int) -> float:
-    """A round bin width (1, 2 or 5 times a power of ten) near span / bins."""
-    import math
-
-    if span <= 0 or bins <= 0:
-        return 1.0
-    raw = span / bins
-    power = 10 ** math.floor(math.log10(raw))
-    for m in (1, 2, 5, 10):
-        if raw <= m * power * (1 + 1e-9):
-            return m * power
-    return 10 * power
-
-
 def sturges_histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Histogram with per-group default bins: about ``ceil(log2(n) + 1)``
     equal bins of a round width covering the group's range.

@@ -189,10 +189,7 @@ def terrain_contours(spark: SparkSession, data_dir: str, levels: list[float] | N
     if levels:
         lv = F.array(*[F.lit(float(v)) for v in levels])
         return contours.contour_segments(cell_table, ["grid_id"], lv)
-    ranges = cell_table.groupBy("grid_id").agg(
-        F.least(F.min("z00"), F.min("z01"), F.min("z10"), F.min("z11")).alias("_lo"),
-        F.greatest(F.max("z00"), F.max("z01"), F.max("z10"), F.max("z11")).alias("_hi"),
-    )
+    ranges = terrain.groupBy("grid_id").agg(F.min(F.array_min("heights")).alias("_lo"), F.max(F.array_max("heights")).alias("_hi"))
     with_levels = cell_table.join(ranges, "grid_id")
     return contours.contour_segments(
         with_levels, ["grid_id"], contours.pretty_levels(F.col("_lo"), F.col("_hi"), 10)

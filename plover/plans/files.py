@@ -5,11 +5,14 @@ search.  The inputs are line tables (``ontime_csv``, ``daily_records``);
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions import text as tx
-from plover.session import read_table
+from plover.session import read_table, run_dir
+from plover.sources.keyed import state_of_files
+from plover.sources.line_index import index_blocks, lines_between
+from plover.sources.notes import current_run, publish
 
 
 def _csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,37 +47,35 @@ FROM ontime_csv GROUP BY 1
 """
 
 
-def slice_lines(lines: DataFrame, start: int, stop: int) -> DataFrame:
+def slice_lines(lines: DataFrame, start: int, stop: int, blocks: DataFrame | None = None) -> DataFrame:
     """Lines at 1-based positions ``start..stop`` of the file-then-line
     order (``sed -n 'start,stop p'`` over all files).
 
-    Plan: distinct line counts per file (one row per file), running offsets
-    over the files in path order, then only the files overlapping the range
-    are numbered line by line.  The rows of other files never leave the
-    scan stage.
+    ``blocks`` is the index of the lines (:mod:`plover.sources.line_index`);
+    without one, it is built for this call.
     """
     if start < 1 or stop < start:
         raise ValueError("need 1 <= start <= stop")
-    keys = lines.select("file_path", "line_no").distinct()
-    per_file = keys.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    per_file = per_file.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    wanted = per_file.filter((F.col("_off") < stop) & (F.col("_off") + F.col("_n") >= start))
-    # Only the files that overlap the range (a handful) reach the numbering;
-    # their lines are picked by a broadcast join inside the scan stage.
-    picked = lines.select("file_path", "line_no", "line").join(
-        F.broadcast(wanted.select("file_path", "_off")), "file_path"
-    ).distinct()
-    within = Window.partitionBy("file_path").orderBy("line_no")
-    numbered = picked.withColumn("position", F.col("_off") + F.row_number().over(within))
-    return numbered.filter(F.col("position").between(start, stop)).select(
-        F.col("position").cast("bigint").alias("position"), "file_path", "line_no", "line"
-    )
-
-
-def line_slice(spark: SparkSession, data_dir: str, start: int = 1000, stop: int = 1010) -> DataFrame:
-    """The delivered lines at positions ``start..stop`` in file and line order."""
-    return slice_lines(_csv_lines(spark, data_dir), start, stop)
+    return lines_between(lines, index_blocks(lines) if blocks is None else blocks, start, stop)
+
+
+def delivered_line_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The index of the delivered lines. A stored one is used as long as the
+    files of the line table are the same; otherwise a new one is written and
+    becomes the current version."""
+    run = run_dir(spark, "line_index", out_dir)
+    about = state_of_files(spark, f"{data_dir.rstrip('/')}/ontime_csv.parquet")
+    found = current_run(spark, run.rpartition("/")[0], about)
+    if found is None:
+        index_blocks(_csv_lines(spark, data_dir)).write.parquet(f"{run}/blocks")
+        publish(spark, run, about)
+    return spark.read.parquet(f"{found or run}/blocks")
+
+
+def line_slice(spark: SparkSession, data_dir: str, start: int = 1000, stop: int = 1010, out_dir: str | None = None) -> DataFrame:
+    """The delivered lines at positions ``start..stop`` in file and line order.
+    Only the first call reads all lines, to build their index."""
+    return slice_lines(_csv_lines(spark, data_dir), start, stop, delivered_line_index(spark, data_dir, out_dir))
 
 
 LINE_SLICE_SQL = """

@@ -196,19 +196,6 @@ def _median_reducer(pdf: pd.DataFrame) -> pd.DataFrame:
     return out[ROUTE + ["arr_n", "dep_n", "median_arr_delay", "median_dep_delay"]]
 
 
-def weighted_median(values: np.ndarray, weights: np.ndarray) -> float | None:
-    """Median of values repeated ``weights`` times: the middle value, or the
-    mean of the two middle values for an even count; None when empty."""
-    n = int(weights.sum())
-    if n == 0:
-        return None
-    order = np.argsort(values, kind="stable")
-    v, cum = values[order], np.cumsum(weights[order])
-    lo = v[np.searchsorted(cum, (n + 1) // 2)]
-    hi = v[np.searchsorted(cum, n // 2 + 1)]
-    return float((lo + hi) / 2)
-
-
 USER_GROUP_REDUCER_SCHEMA = (
     "unique_carrier string, month int, origin string, dest string, arr_n bigint, dep_n bigint, "
     "median_arr_delay double, median_dep_delay double"

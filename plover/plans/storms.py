@@ -365,8 +365,8 @@ SELECT longitude, latitude, wind_kt, CAST({_band_sql(WIND_BREAKS)} AS INTEGER) A
 
 
 def row_fingerprint(df: DataFrame) -> Column:
-    """Text of all of a row's values, a stand-in key for rows without an id."""
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    """A hash of all of a row's values, a stand-in key for rows without an id."""
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
 
 
 def jitter(df: DataFrame, value: str, seed: int, key: Column) -> DataFrame:

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The 29 fields of a delivered flight record in file order:
 # (header name, column name of the typed flight table, Spark type).
@@ -59,18 +58,7 @@ HEADER_NAMES = [h for h, _, _ in ONTIME_FIELDS]
 COLUMN_NAMES = [c for _, c, _ in ONTIME_FIELDS]
 NUMERIC_POSITIONS = [i + 1 for i, (_, _, t) in enumerate(ONTIME_FIELDS) if t == "int"]
 
-#: Declared schema of a delivered CSV file read with Spark's CSV reader.
-ONTIME_CSV_SCHEMA = T.StructType(
-    [
-        T.StructField(h, T.IntegerType() if t == "int" else T.StringType(), True)
-        for h, _, t in ONTIME_FIELDS
-    ]
-)
-
 NA = "NA"
-# An optionally signed decimal integer, or the missing-value text; \z anchors
-# at the true end of the text (a bare $ would also accept a final \r).
-INT_OR_NA = r"^(NA|[+-]?[0-9]+)\z"
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -83,11 +71,6 @@ def field(fields: Column, position: int) -> Column:
     return F.get(fields, position - 1)
 
 
-def int_or_na(value: Column) -> Column:
-    """True when the field text is an optionally signed integer or NA."""
-    return value.rlike(INT_OR_NA)
-
-
 def typed_field(fields: Column, position: int, text_as_written: bool = False) -> Column:
     """Field ``position`` as its declared type, with the text NA as null, or,
     with ``text_as_written``, null in numeric fields only."""

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plover.operators import contours, ordering
-from plover.plans.files import slice_lines
+from plover.plans.files import delivered_line_index, slice_lines
 from plover.sources import snapshot
+from plover.sources.line_index import index_blocks
 
 
 def test_number_rows_is_gapless_and_ordered(spark):
@@ -36,6 +37,18 @@ def test_slice_lines_with_gaps_and_copies(spark):
     assert got == [(2, "a3"), (3, "b1"), (4, "b2")]
 
 
+def test_line_index_over_blocks_and_its_reuse(spark, small_dir, tmp_path):
+    rows = [(f, n, f"{f}{n}") for f, step, top in (("a", 7, 100_000), ("b", 1, 5), ("c", 40_000, 120_001)) for n in range(1, top, step)]
+    df = spark.createDataFrame([*rows, *rows[::5], (None, 1, "x"), ("a", None, "x")], "file_path string, line_no int, line string")
+    blocks = index_blocks(df).checkpoint()
+    assert blocks.count() == 8 and blocks.agg({"last": "max"}).first()[0] == len(rows)
+    for start, stop in ((1, 3), (4681, 4683), (14_280, 14_295), (len(rows), len(rows) + 9), (len(rows) + 1, len(rows) + 2)):
+        got = [(r.position, r.line) for r in slice_lines(df, start, stop, blocks).orderBy("position").collect()]
+        assert got == [(i, rows[i - 1][2]) for i in range(start, stop + 1) if i <= len(rows)]
+    first = delivered_line_index(spark, small_dir, str(tmp_path)).inputFiles()
+    assert delivered_line_index(spark, small_dir, str(tmp_path)).inputFiles() == first
+
+
 def test_exact_sample_size(spark):
     df = spark.range(100).withColumnRenamed("id", "flight_id")
     assert ordering.exact_sample(df, 17, 5, "flight_id").count() == 17
