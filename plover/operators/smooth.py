@@ -41,6 +41,22 @@ def _pair(grid: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.join(F.broadcast(grid.withColumn("_k", F.lit(0))), F.lit(0) == F.col("_k")).drop("_k")
 
 
+def _t_reach(level: float):
+    """Column function: Student's t quantile of a two-sided ``level`` for a column of degrees of freedom, null unless positive."""
+
+    @F.pandas_udf("double")
+    def reach(freedom: pd.Series) -> pd.Series:
+        return freedom.map({d: t_quantile(0.5 + level / 2, d) for d in freedom.unique() if d > 0})
+
+    return reach
+
+
+def _pair_spread(points: DataFrame, values: DataFrame, by: Sequence[str], parts: int = 64) -> DataFrame:
+    """The pairs of :func:`_pair` where the points are as many as the values: neither is broadcast, and a group is spread over ``parts`` keys."""
+    near = points.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return near.join(values.withColumn("_part", F.pmod(F.xxhash64("_x"), F.lit(parts)).cast("int")), [*by, "_part"]).drop("_part")
+
+
 #: Beyond so many bandwidths the Gaussian kernel is 0 in double precision.
 KERNEL_REACH = 39.0
 
@@ -109,8 +125,8 @@ def linear_smooth(
     band ``fit -+ t(n - 2) se``; se and band are null when n = 2.
     Groups need at least two distinct x values.
 
-    The per-group moments come from one aggregate; the t quantiles are
-    computed on the Spark driver for the distinct degrees of freedom only.
+    The per-group moments come from one aggregate, and executors compute one
+    t quantile for each group.
     """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
@@ -130,15 +146,13 @@ def linear_smooth(
         F.min("_x").alias("_lo"),
         F.max("_x").alias("_hi"),
     ).filter(F.col("_nx") >= 2)
-    dfs = [r[0] for r in stats.select((F.col("_n") - 2).alias("d")).distinct().collect() if r[0] > 0]
-    tq = {int(d): t_quantile(0.5 + level / 2, d) for d in dfs}
-    t_map = F.create_map(*[e for d, q in sorted(tq.items()) for e in (F.lit(d), F.lit(q))]) if tq else None
+    stats = stats.withColumn("_t", _t_reach(level)((F.col("_n") - 2).cast("double")))
     rss = F.greatest(F.col("_syy") - F.col("_sxy") * F.col("_sxy") / F.col("_sxx"), F.lit(0.0))
     s = F.when(F.col("_n") > 2, F.sqrt(rss / (F.col("_n") - 2)))
     grid = _grid(stats, by, "_lo", "_hi", points)
     fit = F.col("_a") + F.col("_b") * F.col("x")
     se = s * F.sqrt(1.0 / F.col("_n") + F.pow(F.col("x") - F.col("_mx"), 2) / F.col("_sxx"))
-    t = F.element_at(t_map, (F.col("_n") - 2).cast("int")) if t_map is not None else F.lit(None)
+    t = F.col("_t")
     return grid.select(
         *by,
         F.col("point").cast("int").alias("point"),
@@ -150,6 +164,102 @@ def linear_smooth(
     )
 
 
+def _local_fits(pairs: DataFrame, by: Sequence[str], at: str) -> DataFrame:
+    """The local quadratic fit at every point of ``pairs``, told apart by ``at``; the pairs have the point's ``x`` and neighbour count ``_q``.
+
+    Besides ``fit`` returns what makes it linear in y: a row at distance ``u``
+    from the point counts ``w(u) (_a0 + _a1 u + _a2 u^2)``, ``w`` being the tricube
+    weight within ``_h``; ``_norm`` is the sum of the squares of these over all rows.
+    """
+    pairs = pairs.withColumn("_u", F.col("_x") - F.col("x"))
+    pairs = pairs.withColumn("_d", F.abs("_u"))
+    part = [*by, at]
+    running = Window.partitionBy(*part).orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*part)
+    pairs = pairs.withColumn("_cum", F.sum("_c").over(running))
+    pairs = pairs.withColumn("_h", F.min(F.when(F.col("_cum") >= F.col("_q"), F.col("_d"))).over(whole))
+    r = F.col("_d") / F.col("_h")
+    w = F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(r, 3), 3)).otherwise(F.lit(0.0))
+    pairs = pairs.withColumn("_w", w)
+    u, c, sy, wt = F.col("_u"), F.col("_c"), F.col("_sy"), F.col("_w")
+    sums = [F.sum(wt * c * F.pow(u, k)).alias(f"S{k}") for k in range(5)]
+    sums += [F.sum(wt * sy * F.pow(u, k)).alias(f"T{k}") for k in range(3)]
+    sums += [F.sum(wt * wt * c * F.pow(u, k)).alias(f"R{k}") for k in range(5)]
+    sums += [F.count_if(wt > 0).alias("_m"), F.any_value("_h").alias("_h")]
+    m = pairs.groupBy(*dict.fromkeys([*part, "x"])).agg(*sums)
+    S, T, R = ([F.col(f"{name}{k}") for k in range(n)] for name, n in (("S", 5), ("T", 3), ("R", 5)))
+    minors = S[2] * S[4] - S[3] * S[3], S[2] * S[3] - S[1] * S[4], S[1] * S[3] - S[2] * S[2]
+    det3, det2 = S[0] * minors[0] + S[1] * minors[1] + S[2] * minors[2], S[0] * S[2] - S[1] * S[1]
+    none = F.lit(0.0)
+    solved = (
+        F.when((F.col("_m") >= 3) & (det3 != 0), F.array(*[v / det3 for v in minors]))
+        .when((F.col("_m") >= 2) & (det2 != 0), F.array(S[2] / det2, -S[1] / det2, none))
+        .when(S[0] > 0, F.array(1 / S[0], none, none))
+    )
+    m = m.withColumn("_a", solved).withColumns({f"_a{k}": F.col("_a")[k] for k in range(3)})
+    A = [F.col(f"_a{k}") for k in range(3)]
+    norm = A[0] * A[0] * R[0] + 2 * A[0] * A[1] * R[1] + (A[1] * A[1] + 2 * A[0] * A[2]) * R[2] + 2 * A[1] * A[2] * R[3] + A[2] * A[2] * R[4]
+    fit = A[0] * T[0] + A[1] * T[1] + A[2] * T[2]
+    return m.select(*dict.fromkeys([*part, "x"]), fit.alias("fit"), "_h", *A, norm.alias("_norm"))
+
+
+#: Distinct x values on one side of a tile of the smoother's matrix.
+TILE = 512
+
+
+def _residual_freedom(fits: DataFrame, per_x: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group ``_s``, the residual standard error, and ``_dof``, the degrees of freedom of its t distribution.
+
+    With L the operator that turns y into fits, both need the traces of
+    ``A = (I - L)'(I - L)`` and ``A^2``. Rows of equal x have equal rows in L, so a matrix M
+    over the distinct x values with their counts is enough. Its tiles are
+    computed apart from each other: each is a product of two strips of L, which follow
+    from the few numbers that :func:`_local_fits` gives for each x.
+    """
+    tile, same = TILE, F.lit(True)
+    points = fits.withColumnsRenamed({b: f"_by_{b}" for b in by})
+    for b in by:
+        same = same & (F.col(b) == F.col(f"_by_{b}"))
+    rows = per_x.join(points, same & (F.col("_x") == F.col("x"))).drop(*[f"_by_{b}" for b in by])
+    group = Window.partitionBy(*by, F.lit(0))
+    ranked = rows.withColumn("_tiles", F.ceil(F.count("*").over(group) / tile).cast("int"))
+    tiles = F.flatten(F.transform(F.sequence(F.lit(1), F.col("_tiles")), lambda i: F.transform(F.sequence(F.lit(1), i), lambda j: F.struct(i.alias("i"), j.alias("j")))))
+    spread = ranked.select(*by, "_x", "_c", "_h", "_a0", "_a1", "_a2", F.explode(tiles).alias("_t")).select("*", "_t.*").drop("_t")
+
+    def traces(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_x")
+        x, c, h, *a = (group[k].to_numpy(float) for k in ("_x", "_c", "_h", "_a0", "_a1", "_a2"))
+        own = [slice((int(group[k].iloc[0]) - 1) * tile, int(group[k].iloc[0]) * tile) for k in ("i", "j")]
+
+        def strip(at: slice, of: slice) -> np.ndarray:
+            u = x[None, of] - x[at, None]
+            near = np.maximum(1 - (np.abs(u) / h[at, None]) ** 3, 0) ** 3
+            return near * (a[0][at, None] + u * (a[1][at, None] + u * a[2][at, None]))
+
+        i, j = own
+        m = strip(i, j) + strip(j, i).T
+        for start in range(0, len(x), tile):
+            at = slice(start, start + tile)
+            m -= (c[at, None] * strip(at, i)).T @ strip(at, j)
+        squares = float((c[i, None] * c[None, j] * m * m).sum())
+        return pd.DataFrame({"_mc": [float((c[i] * np.diag(m)).sum()) if i == j else 0.0], "_mcmc": [squares if i == j else 2 * squares]})
+
+    def of_tile(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        out = traces(group)
+        for k, b in enumerate(by):
+            out.insert(k, b, [key[k]])
+        return out
+
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for b in by for f in [per_x.schema[b]]) + "_mc double, _mcmc double"
+    sums = spread.groupBy(*by, "i", "j").applyInPandas(of_tile, schema).groupBy(*by).agg(F.sum("_mc").alias("_mc"), F.sum("_mcmc").alias("_mcmc"))
+    squared = F.col("_syy") - 2 * F.col("fit") * F.col("_sy") + F.col("_c") * F.col("fit") * F.col("fit")
+    left = rows.groupBy(*by).agg(F.sum("_c").alias("_n"), F.greatest(F.sum(squared), F.lit(0.0)).alias("_rss"), F.count_if(F.col("fit").isNull()).alias("_open"))
+    both = left.join(sums, list(by)) if by else left.join(F.broadcast(sums), F.lit(True))  # without groups one row each
+    tr, tr2 = F.col("_n") - F.col("_mc"), F.col("_n") - 2 * F.col("_mc") + F.col("_mcmc")
+    sound = (F.col("_open") == 0) & (F.col("_n") >= 7) & (tr > 1e-8) & (tr2 > 0)
+    return both.select(*by, F.when(sound, F.sqrt(F.col("_rss") / tr)).alias("_s"), F.when(sound, tr * tr / tr2).alias("_dof"))
+
+
 def loess(
     df: DataFrame,
     by: Sequence[str],
@@ -158,6 +268,7 @@ def loess(
     span: float = 0.75,
     points: int = 80,
     min_neighbours: int = 0,
+    level: float | None = None,
 ) -> DataFrame:
     """Local quadratic regression per group at ``points`` grid points.
 
@@ -173,6 +284,12 @@ def loess(
     The radius is a running count over the distances of one grid point, a
     window partitioned by group and point; the moment sums reuse that
     partitioning, and the 3 x 3 solve is done in column expressions.
+
+    With a ``level`` (such as 0.95) the standard error ``se`` and a confidence band
+    (``lower``, ``upper``) are added. They are null for groups under 7 rows, and
+    where the fit at some x is undefined. The band's work grows with the cube of
+    the number of distinct x values, not with the rows, so round x if it has more than
+    some thousand values.
     """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
@@ -180,39 +297,23 @@ def loess(
     base = base.filter(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     for b in by:
         base = base.filter(F.col(b).isNotNull())
-    per_x = base.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_sy"))
+    squares = [] if level is None else [F.sum(F.col("_y") * F.col("_y")).alias("_syy")]
+    per_x = base.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"), F.sum("_y").alias("_sy"), *squares)
     stats = per_x.groupBy(*by).agg(
         F.sum("_c").alias("_n"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
     ).withColumn("_q", F.floor(F.lit(span) * F.col("_n")))
     stats = stats.filter(F.col("_q") >= max(min_neighbours, 1))
     grid = _grid(stats, by, "_lo", "_hi", points).select(*by, "point", "x", "_q")
-    pairs = _pair(grid, per_x, by).withColumn("_u", F.col("_x") - F.col("x"))
-    pairs = pairs.withColumn("_d", F.abs("_u"))
-    part = [*by, "point"]
-    running = Window.partitionBy(*part).orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*part)
-    pairs = pairs.withColumn("_cum", F.sum("_c").over(running))
-    pairs = pairs.withColumn("_h", F.min(F.when(F.col("_cum") >= F.col("_q"), F.col("_d"))).over(whole))
-    r = F.col("_d") / F.col("_h")
-    w = F.when(F.col("_d") < F.col("_h"), F.pow(1 - F.pow(r, 3), 3)).otherwise(F.lit(0.0))
-    pairs = pairs.withColumn("_w", w)
-    u, c, sy, wt = F.col("_u"), F.col("_c"), F.col("_sy"), F.col("_w")
-    sums = [F.sum(wt * c * F.pow(u, k)).alias(f"S{k}") for k in range(5)]
-    sums += [F.sum(wt * sy * F.pow(u, k)).alias(f"T{k}") for k in range(3)]
-    sums.append(F.count_if(wt > 0).alias("_m"))
-    m = pairs.groupBy(*part, "x").agg(*sums)
-    S = [F.col(f"S{k}") for k in range(5)]
-    T = [F.col(f"T{k}") for k in range(3)]
-    det3 = S[0] * (S[2] * S[4] - S[3] * S[3]) - S[1] * (S[1] * S[4] - S[3] * S[2]) + S[2] * (S[1] * S[3] - S[2] * S[2])
-    num3 = T[0] * (S[2] * S[4] - S[3] * S[3]) - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
-    det2 = S[0] * S[2] - S[1] * S[1]
-    num2 = T[0] * S[2] - S[1] * T[1]
-    fit = (
-        F.when((F.col("_m") >= 3) & (det3 != 0), num3 / det3)
-        .when((F.col("_m") >= 2) & (det2 != 0), num2 / det2)
-        .when(S[0] > 0, T[0] / S[0])
-    )
-    return m.select(*by, F.col("point").cast("int").alias("point"), "x", fit.alias("fit"))
+    fits = _local_fits(_pair(grid, per_x, by), by, "point")
+    shown = [*by, F.col("point").cast("int").alias("point"), "x", "fit"]
+    if level is None:
+        return fits.select(*shown)
+    own = per_x.select(*by, F.col("_x").alias("x"))
+    own = own.join(stats.select(*by, "_q"), list(by)) if by else own.join(F.broadcast(stats.select("_q")), F.lit(True))
+    freedom = _residual_freedom(_local_fits(_pair_spread(own, per_x, by), by, "x"), per_x, by).withColumn("_t", _t_reach(level)("_dof"))
+    banded = fits.join(freedom, list(by)) if by else fits.join(F.broadcast(freedom), F.lit(True))
+    se = F.col("_s") * F.sqrt(F.greatest("_norm", F.lit(0.0)))
+    return banded.select(*shown, se.alias("se"), (F.col("fit") - F.col("_t") * se).alias("lower"), (F.col("fit") + F.col("_t") * se).alias("upper"))
 
 
 BAND_COLUMNS = "point int, x double, fit double, se double, lower double, upper double"

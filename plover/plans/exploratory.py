@@ -154,14 +154,15 @@ def panel_loess_smooth(spark: SparkSession, data_dir: str, span: float = 0.75) -
     return smooth.loess(_panel(spark, data_dir), ["country"], "year", "realgdpgr", span, 80, min_neighbours=3)
 
 
-def delay_loess_by_time_of_day(spark: SparkSession, data_dir: str, span: float = 0.75) -> DataFrame:
+def delay_loess_by_time_of_day(spark: SparkSession, data_dir: str, span: float = 0.75, level: float | None = None) -> DataFrame:
     """Local quadratic smoother of censored departure delay against the
-    scheduled time of day, 6 am to midnight, at 80 points."""
+    scheduled time of day, 6 am to midnight, at 80 points; with a confidence
+    band if a ``level`` is given."""
     flights = read_table(spark, data_dir, "ontime")
     rows = flights.select(
         time_of_day("crs_dep_time").alias("hour"), clamp("dep_delay", 0, 60).alias("delay")
     ).filter(F.col("hour").between(6, 24))
-    return smooth.loess(rows, [], "hour", "delay", span, 80)
+    return smooth.loess(rows, [], "hour", "delay", span, 80, level=level)
 
 
 # --- terrain ----------------------------------------------------------------

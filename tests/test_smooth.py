@@ -162,6 +162,19 @@ def test_loess_band_matches_the_smoother_matrix(spark):
     assert np.allclose((got["upper"] - got["lower"]) / 2 / se, t_quantile(0.975, dof))
 
 
+def test_loess_band_in_tiles_with_repeated_x(spark, monkeypatch):
+    monkeypatch.setattr(smooth, "TILE", 16)
+    x, y = made_up_curve(150)
+    x = np.round(x * 4) / 4  # some 48 distinct values, so three tiles a side
+    df = spark.createDataFrame(pd.DataFrame({"g": "a", "x": x, "y": y}), "g string, x double, y double")
+    few = spark.createDataFrame([("few", float(i), 2.0 * i) for i in range(5)] + [("tied", 1.0, 1.0)] * 9, "g string, x double, y double")
+    want = smooth.loess_band(df, ["g"], "x", "y").orderBy("point").toPandas().drop(columns="g").astype(float)
+    grouped = smooth.loess(df.union(few), ["g"], "x", "y", level=0.95).orderBy("point").toPandas()
+    assert grouped[grouped.g != "a"][["se", "lower", "upper"]].isna().all(axis=None) and set(grouped.g) == {"a", "few", "tied"}
+    for got in (grouped[grouped.g == "a"].drop(columns="g"), smooth.loess(df, [], "x", "y", level=0.95).orderBy("point").toPandas()):
+        assert np.allclose(got.astype(float), want, rtol=1e-7)
+
+
 def test_spline_band_matches_the_smoother_matrix(spark):
     x, y = made_up_curve(300)
     df = spark.createDataFrame(pd.DataFrame({"g": [None] * 300, "x": x, "y": y}), "g string, x double, y double")
@@ -191,3 +204,11 @@ def test_monthly_wind_panels(spark, small_dir):
     assert got["season"].isna().any() and got["season"].notna().any()
     banded = got.dropna(subset=["se"])
     assert len(banded) and (banded["lower"] <= banded["fit"]).all() and (banded["fit"] <= banded["upper"]).all()
+
+
+def test_delay_band_by_time_of_day(spark, small_dir):
+    from plover.plans import exploratory
+
+    plain = exploratory.delay_loess_by_time_of_day(spark, small_dir).orderBy("point").toPandas()
+    got = exploratory.delay_loess_by_time_of_day(spark, small_dir, level=0.95).orderBy("point").toPandas()
+    assert np.allclose(got["fit"], plain["fit"]) and (got["lower"] < got["fit"]).all() and (got["fit"] < got["upper"]).all()
