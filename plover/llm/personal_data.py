@@ -102,11 +102,43 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*[F.filter(located(text, STRICT[k], k), valid) for k in KINDS])
 
 
+def in_chunks(text: Column, use) -> Column:
+    """What ``use`` makes of the text cut into up to 256 chunks: a struct of their ``width`` and ``texts``.
+
+    Finding a place in a text takes a walk from its start, so work on many spans goes by chunks.
+    """
+    width = F.greatest(F.ceil((F.length(text) + 1) / 256), F.lit(512)).cast("int")
+    cut_at = lambda w: F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / w).cast("int")), lambda i: F.substring(text, i * w + 1, w))
+    chunks = F.transform(F.array(width), lambda w: F.struct(w.alias("width"), cut_at(w).alias("texts")))
+    return F.transform(chunks, use)[0]
+
+
+def overlapped(parts: Column, width: Column, start: Column, end: Column) -> Column:
+    """Those of the ``parts``, one for each chunk, that the characters from ``start`` to before ``end`` touch."""
+    first = F.floor(start / width).cast("int")
+    return F.slice(parts, first + 1, F.floor(end / width).cast("int") - first + 1)
+
+
+def cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text in chunks."""
+    width = chunks["width"]
+    return F.substring(F.array_join(overlapped(chunks["texts"], width, start, end), ""), (start % width).cast("int") + 1, (end - start).cast("int"))
+
+
 def proposals(text: Column, strict: Column) -> Column:
     """Proposed spans that overlap no strict one, with their features."""
-    free = lambda s: ~F.exists(strict, lambda t: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    found = F.filter(F.concat(*[located(text, PROPOSED[k], k) for k in KINDS]), free)
-    return F.transform(found, lambda s: F.struct(s.alias("span"), features(text, s).alias("features")))
+    found = F.concat(*[located(text, PROPOSED[k], k) for k in KINDS])
+    meets = lambda s, start, end: (s["start"] < end) & (start < s["end"])
+
+    def judged(chunks: Column) -> Column:
+        width = chunks["width"]
+        taken = F.transform(chunks["texts"], lambda _, i: F.filter(strict, lambda t: meets(t, i * width, (i + 1) * width)))
+        free = lambda near: lambda s: ~F.exists(overlapped(near, width, s["start"], s["end"]), lambda spans: F.exists(spans, lambda t: meets(t, s["start"], s["end"])))
+        kept = F.transform(F.array(taken), lambda near: F.filter(found, free(near)))[0]
+        before = lambda s: F.lower(cut(chunks, F.greatest(s["start"] - 24, F.lit(0)), s["start"]))
+        return F.transform(kept, lambda s: F.struct(s.alias("span"), F.transform(F.array(before(s)), lambda words: features(words, s))[0].alias("features")))
+
+    return in_chunks(text, judged)
 
 
 #: Words before a span that speak for or against its kind.
@@ -117,9 +149,9 @@ SPEAKS_FOR = {
 SPEAKS_AGAINST = "order|invoice|isbn|version|date|serial|ticket|page|total|id|no\\.|nr|price|part|look|meet|code|ref"
 
 
-def features(text: Column, span: Column) -> Column:
-    """Integer features of format and context."""
-    value, before = span["value"], F.lower(F.substring(text, F.greatest(span["start"] - 24, F.lit(0)).cast("int") + 1, F.least(span["start"], F.lit(24)).cast("int")))
+def features(before: Column, span: Column) -> Column:
+    """Integer features of a span's format and of the lower-case text ``before`` it."""
+    value = span["value"]
     flag = lambda c: F.coalesce(c, F.lit(False)).cast("int")
     number, supports = digits(value), F.lit(False)
     for kind, words in SPEAKS_FOR.items():
@@ -231,17 +263,23 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", strict_col: str
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in square brackets; of overlapping spans the first one counts."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    cut = lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))
+    none = F.array().cast("array<string>")
+
+    def joined(chunks: Column) -> Column:
+        def step(so_far: Column, s: Column) -> Column:
+            piece = F.concat(so_far["done"], cut(chunks, so_far["at"], s["start"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+            inside = s["start"] < so_far["at"]
+            return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), F.when(inside, so_far["done"]).otherwise(piece).alias("done"))
+
+        def add_portion(so_far: Column, portion: Column) -> Column:
+            inner = F.aggregate(portion, F.struct(so_far["at"].alias("at"), F.lit("").alias("done")), step)
+            return F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(so_far["parts"], F.array(x["done"])).alias("parts")))[0]
 
-    def step(so_far: Column, s: Column) -> Column:
-        piece = F.array(cut(so_far["at"], s["start"]), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.when(s["start"] < so_far["at"], F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), so_far["parts"].alias("parts"))).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(so_far["parts"], piece).alias("parts"))
-        )
+        portions = F.transform(F.array(ordered), lambda o: F.transform(F.sequence(F.lit(1), F.size(o), F.lit(PORTION)), lambda i: F.slice(o, i, F.lit(PORTION))))[0]
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("parts"))
+        return F.aggregate(portions, start, add_portion, lambda x: F.concat(F.array_join(x["parts"], ""), cut(chunks, x["at"], F.length(text).cast("bigint"))))
 
-    joined = F.aggregate(ordered, start, step, lambda x: F.concat(F.array_join(x["parts"], ""), cut(x["at"], F.length(text).cast("bigint"))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return F.when(F.size(spans) > 0, in_chunks(text, joined)).otherwise(text)
 
 
 def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:

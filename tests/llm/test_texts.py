@@ -92,6 +92,16 @@ def test_personal_data_matches_the_formats_and_adds_to_them(spark):
     assert cleaned[0] is None and cleaned[1] == "" and cleaned[5] == "😀 [PHONE] +1 2" and cleaned[-3] == "write to [EMAIL] now"
 
 
+def test_personal_data_of_a_long_text(spark):
+    """Made-up numbers; every third one has a country code, the others are proposals in all parts of a long text."""
+    said = [f"call +49 {i % 900 + 100} {i + 1000000}," if i % 3 == 0 else f"phone ({i % 900 + 100}) 555-{i % 9000 + 1000}, é" for i in range(3000)]
+    found = personal_data.find_personal_data(spark.createDataFrame([(" ".join(said),)], "text string")).first()
+    assert len(found.strict_spans) == 1000 and len(found.spans) == 3000
+    assert all(found.text[s.start : s.end] == s.value for s in found.spans)
+    want = " ".join("call [PHONE]," if i % 3 == 0 else "phone [PHONE], é" for i in range(3000))
+    assert personal_data.redacted(spark.createDataFrame([(found.text,)], "text string")).first().text == want
+
+
 def test_main_text_by_consensus(spark):
     page = "<nav><a href=/x>menu</a></nav><!-- note --><div class='post 7'><h1>T&amp;t</h1><p>one\n two<p><b>three<br>four</b></div><div class=ad>buy</div><footer>f</footer>"
     rows = [(1, "http://h/a", page), (2, "http://h/b", "<div class='post 8'><p>five</p></div><div>a text that is none</div>"), (3, None, None), (4, "x", ""), (5, "http://h/c", "<script>a</script>")]
