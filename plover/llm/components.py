@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: The neighbours of one node are spread over so many join keys.
+PARTS = 64
+
+
+def with_lowest(pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with ``m``, the smallest ``b`` of their ``a``. No task gets all pairs of one ``a``."""
+    parted = pairs.select("a", "b", F.pmod(F.xxhash64("b"), F.lit(PARTS)).alias("part"))
+    parts = parted.groupBy("a", "part").agg(F.min("b").alias("m"))
+    lowest = parts.groupBy("a").agg(F.min("m").alias("m"))
+    return parted.join(parts.select("a", "part").join(lowest, "a"), ["a", "part"]).select("a", "b", "m")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node of each node's component, from edges ``a``, ``b``.
 
@@ -18,11 +30,9 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     while True:
         both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).where("a <> b").distinct()
         small = (
-            large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+            with_lowest(large).select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct().checkpoint()
         )
         sides = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
