@@ -13,7 +13,7 @@ degree 1 is the linear SVR. It minimises
 The kink of the loss is smoothed over a width that shrinks, and damped Newton
 steps are taken. Each step is one Spark job over the same cached rows:
 a task evaluates all models on an Arrow batch with array operations and emits one
-row of sums per model and level. The Newton systems, of a few unknowns per
+row of sums per level. The Newton systems, of a few unknowns per
 level, are solved on the Spark driver, which holds the models anyway. A fit has
 converged when, at the smallest width, a step promises to lower the objective by
 less than a stated part of it.
@@ -86,46 +86,60 @@ def _standardise(rows: DataFrame, models: list[SvrModel]) -> None:
 
 
 class Grid:
-    """The settings of all models as arrays, and their current polynomials: ``poly[j, level, model]``."""
+    """The settings of all models as arrays, and their polynomials.
 
-    def __init__(self, models: Sequence[SvrModel], levels: int, eps: float):
+    Each model has its own scale of x. Rows are evaluated in one scale shared by
+    all, so that residuals and sums are matrix products of the rows' powers of x.
+    """
+
+    def __init__(self, models: Sequence[SvrModel], polynomials: Sequence[np.ndarray], eps: float):
         self.eps, self.degree = eps, max(m.degree for m in models)
         self.cost, self.fold = np.array([m.cost for m in models]), np.array([m.test_fold for m in models])
-        self.mx, self.sx, self.my, self.sy = (np.array([getattr(m, k) for m in models]) for k in ("mx", "sx", "my", "sy"))
-        self.poly = np.zeros((self.degree + 1, levels, len(models)))
-
-    def residuals(self, rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Standardised x and residual of every row (down) under every model (across)."""
-        code = rows["code"].to_numpy()
-        x = (rows["x"].to_numpy()[:, None] - self.mx) / self.sx
-        f = self.poly[self.degree][code]
-        for j in range(self.degree - 1, -1, -1):
-            f = f * x + self.poly[j][code]
-        return x, (rows["y"].to_numpy()[:, None] - self.my) / self.sy - f
-
-    def newton_sums(self, rows: pd.DataFrame, delta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Levels in ``rows``, which are sorted by level, and per level and model the sums over training rows.
+        mx, sx, my, self.sy = (np.array([getattr(m, k) for m in models]) for k in ("mx", "sx", "my", "sy"))
+        self.centre, self.spread = mx.mean(), sx.mean()
+        top = 2 * self.degree + 1
+        # shift[j, i] is the part of the shared power i in a model's own power j.
+        self.shift = np.zeros((top, top, len(models)))
+        for j in range(top):
+            for i in range(j + 1):
+                self.shift[j, i] = math.comb(j, i) * (self.spread / sx) ** i * ((self.centre - mx) / sx) ** (j - i)
+        self.weights = np.zeros((polynomials[0].shape[1], self.degree + 2, len(models)))
+        for k, poly in enumerate(polynomials):
+            self.weights[:, 1:, k] = -poly.T @ self.shift[: len(poly), : self.degree + 1, k]
+        self.weights[:, 0], self.weights[:, 1] = 1 / self.sy, self.weights[:, 1] - my / self.sy
+
+    def blocks(self, batch: pd.DataFrame, size: int = 256) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """Level, place, design (y and the powers of x) and residuals under every model of short runs of rows, which are sorted by level."""
+        code, x = batch["code"].to_numpy(), (batch["x"].to_numpy() - self.centre) / self.spread
+        design = np.column_stack([batch["y"].to_numpy(), x[:, None] ** np.arange(2 * self.degree + 1)])
+        starts = np.flatnonzero(np.diff(code, prepend=-1)).tolist()
+        for start, end in zip(starts, [*starts[1:], len(code)]):
+            for at in range(start, end, size):  # short runs stay in the processor's cache
+                run = slice(at, min(at + size, end))
+                yield code[at], run, design[run], design[run, : self.degree + 2] @ self.weights[code[at]]
+
+    def newton_sums(self, design: np.ndarray, r: np.ndarray, c: np.ndarray, delta: np.ndarray) -> np.ndarray:
+        """Sums over rows by kind and model, with the weights ``c``.
 
         These are the smoothed loss, the loss, and the first and second
-        derivatives times the powers of x.
+        derivatives times the shared powers of x.
         """
-        x, r = self.residuals(rows)
-        c = self.cost * rows["weight"].to_numpy()[:, None] * (rows["fold"].to_numpy()[:, None] != self.fold)
         size = np.abs(r)
         z = np.maximum(size - self.eps, 0)
         slope = np.minimum(z / delta, 1)
         # Beyond the band the loss is straight; the curvature of reweighted least squares keeps steps short there.
-        bend = c * np.where(z >= delta, 1 / np.maximum(size, delta), (z > 0) / delta)
-        parts = [c * np.where(z < delta, z * slope / 2, z - delta / 2), c * z]
-        first = c * slope * np.sign(r)
-        for _ in range(self.degree + 1):
-            parts.append(first)
-            first = first * x
-        for _ in range(2 * self.degree + 1):
-            parts.append(bend)
-            bend = bend * x
-        present, starts = np.unique(rows["code"].to_numpy(), return_index=True)
-        return present, np.stack([np.add.reduceat(p, starts, axis=0) for p in parts], axis=-1)
+        bend = c * (z > 0) / np.where(z >= delta, np.maximum(size, delta), delta)
+        powers = design[:, 1:].T
+        smooth = np.einsum("rm,rm,rm->m", c, slope, z - slope * (delta / 2))
+        first = np.copysign(c * slope, r)
+        return np.vstack([smooth, np.einsum("rm,rm->m", c, z), powers[: self.degree + 1] @ first, powers @ bend])
+
+    def in_own_scale(self, sums: np.ndarray) -> np.ndarray:
+        """The sums of :meth:`newton_sums` by level, with each model's own powers of x; by level, model and kind."""
+        d = self.degree + 1
+        first = np.einsum("jim,lim->lmj", self.shift[:d, :d], sums[:, 2 : 2 + d])
+        bend = np.einsum("jim,lim->lmj", self.shift, sums[:, 2 + d :])
+        return np.concatenate([sums[:, :2].transpose(0, 2, 1), first, bend], axis=2)
 
 
 class Newton:
@@ -188,25 +202,34 @@ def _with_codes(rows: DataFrame, levels: list[str]) -> DataFrame:
     return rows.join(F.broadcast(codes), "level").select("fold", "x", "code", "y", "weight")
 
 
+def _training_rows(rows: DataFrame, levels: list[str], folds: list[int]) -> DataFrame:
+    """Distinct ``(code, x, y)`` with the weight outside each of ``folds``.
+
+    Rows that differ only in their fold have the same residuals, so they are
+    evaluated once. A level lies in few partitions, so tasks send few sums."""
+    outside = [F.sum(F.when(F.col("fold") != f, F.col("weight")).otherwise(0.0)).alias(f"outside_{f}") for f in folds]
+    distinct = _with_codes(rows, levels).groupBy("code", "x", "y").agg(*outside)
+    return distinct.repartitionByRange("code", "x", "y").sortWithinPartitions("code")
+
+
 def _newton_pass(rows: DataFrame, grid: Grid, delta: np.ndarray) -> np.ndarray:
-    """Sums of one pass by level, model and kind; tasks emit one row per level and model that they saw."""
-    kinds = 4 + 3 * grid.degree
-    names = [f"s{k}" for k in range(kinds)]
+    """Sums of one pass by level, model and kind; tasks emit one row per level that they saw."""
+    outside = [f"outside_{f}" for f in np.unique(grid.fold)]
+    column = np.unique(grid.fold, return_inverse=True)[1]
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((*grid.poly.shape[1:], kinds))
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
-            if len(batch):
-                present, sums = grid.newton_sums(batch.sort_values("code"), delta)
-                total[present] += sums
-        level, model = np.nonzero(total.any(axis=2))
-        yield pd.DataFrame({"level": level, "model": model} | dict(zip(names, total[level, model].T)))
+            weight = batch[outside].to_numpy()
+            for level, run, design, r in grid.blocks(batch):
+                sums = grid.newton_sums(design, r, weight[run][:, column] * grid.cost, delta)
+                total[level] = total[level] + sums if level in total else sums
+        yield pd.DataFrame({"level": list(total), "sums": [t.tobytes() for t in total.values()]})
 
-    parts = rows.mapInPandas(add, "level long, model long, " + ", ".join(f"{n} double" for n in names))
-    found = parts.groupBy("level", "model").agg(*[F.sum(n).alias(n) for n in names]).toArrow().to_pandas()
-    out = np.zeros((*grid.poly.shape[1:], kinds))
-    out[found["level"], found["model"]] = found[names]
-    return out
+    out = np.zeros((len(grid.weights), 4 + 3 * grid.degree, len(grid.cost)))
+    for level, sums in rows.mapInPandas(add, "level int, sums binary").collect():
+        out[level] += np.frombuffer(sums).reshape(out.shape[1:])
+    return grid.in_own_scale(out)
 
 
 def fit_models(
@@ -226,13 +249,11 @@ def fit_models(
     """
     levels = sorted(r[0] for r in rows.select("level").distinct().collect())
     _standardise(rows, models)
-    coded = _with_codes(rows, levels).persist()
+    coded = _training_rows(rows, levels, sorted({m.test_fold for m in models})).persist()
     try:
         fits, active = [Newton(m, len(levels)) for m in models], list(range(len(models)))
         for _ in range(max_passes):
-            grid = Grid([models[i] for i in active], len(levels), eps)
-            for k, i in enumerate(active):
-                grid.poly[: fits[i].degree + 1, :, k] = fits[i].polynomials()
+            grid = Grid([models[i] for i in active], [fits[i].polynomials() for i in active], eps)
             sums = _newton_pass(coded, grid, np.array([widths[fits[i].width] for i in active]))
             for k, i in enumerate(active):
                 fits[i].advance(sums[:, k], grid.degree, tolerance)
@@ -251,18 +272,20 @@ def fit_models(
 def held_out_rmse(rows: DataFrame, models: list[SvrModel]) -> list[tuple[float, float]]:
     """Per model: rows and RMSE, in the response's units, on its test fold. Levels without training rows have coefficients 0."""
     levels = sorted(models[0].v)
-    grid = Grid(models, len(levels), 0.0)
-    for k, m in enumerate(models):
-        fit = Newton(m, len(levels))
+    fits = [Newton(m, len(levels)) for m in models]
+    for m, fit in zip(models, fits):
         fit.trial = np.append(m.b, m.w), np.array([m.v[level] for level in levels])
-        grid.poly[: m.degree + 1, :, k] = fit.polynomials()
+    grid = Grid(models, [fit.polynomials() for fit in fits], 0.0)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, sse = np.zeros(len(models)), np.zeros(len(models))
         for batch in batches:
-            weight = batch["weight"].to_numpy()[:, None] * (batch["fold"].to_numpy()[:, None] == grid.fold)
-            n += weight.sum(0)
-            sse += (weight * (grid.residuals(batch)[1] * grid.sy) ** 2).sum(0)
+            batch = batch.sort_values("code")
+            fold, weight = batch["fold"].to_numpy()[:, None], batch["weight"].to_numpy()[:, None]
+            for _, run, _, r in grid.blocks(batch):
+                held_out = weight[run] * (fold[run] == grid.fold)
+                n += held_out.sum(0)
+                sse += (held_out * (r * grid.sy) ** 2).sum(0)
         yield pd.DataFrame({"model": range(len(models)), "n": n, "sse": sse})
 
     parts = _with_codes(rows, levels).mapInPandas(add, "model int, n double, sse double")

@@ -84,3 +84,10 @@ def test_jobs(spark, small_dir):
     for found in (linear, both):
         assert [r.mean_rmse for r in found if r.best] == [min(r.mean_rmse for r in found)]
     assert np.allclose([r.mean_rmse for r in linear], [r.mean_rmse for r in both[:2]], rtol=1e-3)
+
+
+def test_rows_that_differ_in_their_fold_are_evaluated_once(spark):
+    pdf = pd.DataFrame({"fold": [1, 2, 3, 3, 1], "x": [5.0] * 4 + [6.0], "level": "A", "y": 7.0})
+    rows = svr.collapse(spark.createDataFrame(pdf), "x", "level", "y")
+    found = svr._training_rows(rows, ["A"], [0, 1, 3]).orderBy("x").collect()
+    assert [tuple(r) for r in found] == [(0, 5.0, 7.0, 4.0, 3.0, 2.0), (0, 6.0, 7.0, 1.0, 0.0, 1.0)]
