@@ -38,19 +38,39 @@ def map_records(
     return udf(*cols)
 
 
+def parts_by_size(pdf: pd.DataFrame, size: int) -> Iterator[pd.DataFrame]:
+    """Consecutive parts of ``pdf`` of about ``size`` values, where a text or
+    a list counts as its length.  A larger record is a part of its own."""
+    sizes = np.full(len(pdf), pdf.shape[1])
+    for at in np.flatnonzero([t.kind == "O" for t in pdf.dtypes]):
+        sizes += [len(v) if hasattr(v, "__len__") else 0 for v in pdf.iloc[:, at]]
+    ends = np.cumsum(sizes)
+    start = 0
+    while start < len(pdf):
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + size, "right")))
+        yield pdf.iloc[start:end].reset_index(drop=True)
+        start = end
+
+
 def flat_map_records(
     df: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
+    part_size: int = 500_000,
 ) -> DataFrame:
     """Apply ``fn`` to batches of records; it may emit any number of rows per
-    record.  Runs partition by partition, with no shuffle."""
+    record.  Runs partition by partition, with no shuffle.
+
+    A batch is passed on in parts of about ``part_size`` characters or list
+    items, since the rows emitted can take many times the memory of the
+    records."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = fn(pdf)
-            if len(out):
-                yield out
+            for part in parts_by_size(pdf, part_size):
+                out = fn(part)
+                if len(out):
+                    yield out
 
     return df.mapInPandas(run, schema)
 

@@ -132,3 +132,15 @@ def test_a_key_is_reduced_part_by_part(spark):
         want[0 if i < 2000 else i % 5] = want.get(0 if i < 2000 else i % 5, 0) + i
     assert {k: t for k, (t, _) in got.items()} == want
     assert got[0][1] > 10  # the large key came in many parts
+
+
+def test_mappers_get_long_texts_in_parts(spark):
+    """Made-up texts of one Arrow batch reach the mapper a few at a time, and none is lost."""
+    texts = spark.range(0, 300, 1, 1).select("id", F.repeat(F.lit("ab "), 1000).alias("text")).union(spark.sql("SELECT 300L, repeat('x', 9000)"))
+
+    def sizes(pdf):
+        return pd.DataFrame({"rows": [len(pdf)], "chars": [int(pdf["text"].str.len().sum())]})
+
+    parts = user.flat_map_records(texts, sizes, "rows long, chars long", part_size=7000).collect()
+    assert sum(p.rows for p in parts) == 301 and sum(p.chars for p in parts) == 909_000
+    assert all(p.chars <= 7000 or p.rows == 1 for p in parts) and len(parts) == 151
