@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,18 @@ def test_contour_simple_edge(spark):
     s = segs[0]
     assert sorted([(s.x_from, s.y_from), (s.x_to, s.y_to)]) == [(1.0, 1.25), (2.0, 1.25)]
     assert pytest.approx(s.y_from) == 1.25
+
+
+def test_rows_travel_to_even_files_as_compressed_columns(spark, tmp_path):
+    table = spark.range(0, 5000, 1, 3).selectExpr(
+        "id", "if(id % 3 = 0, null, cast(id % 7 as int)) AS n", "concat('LAX', id % 5) AS name", "array(id, null) AS pair", "timestamp_seconds(id) AS t"
+    )
+    out = str(tmp_path / "even")
+    snapshot.rebalance_files(table, out, 4)
+    back = spark.read.parquet(out)
+    assert back.schema.simpleString() == table.schema.simpleString() and back.exceptAll(table).isEmpty() and back.count() == 5000
+    assert sorted(r.rows for r in snapshot.file_row_counts(spark, out).collect()) == [1250] * 4
+    batch = pa.RecordBatch.from_pydict({f"c{j}": np.arange(9000) % 50 for j in range(20)} | {"_file": np.arange(9000) // 5000})
+    blocks = list(snapshot._pack([batch]))
+    assert [b["file"][0].as_py() for b in blocks] == [0, 1] and sum(b.nbytes for b in blocks) < batch.nbytes / 5
+    assert sum(b.num_rows for b in snapshot._unpack(blocks)) == 9000
