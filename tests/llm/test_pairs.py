@@ -131,3 +131,19 @@ def test_searches_stop_with_proof_only():
         every = values @ query
         best = [i for i in np.lexsort((ids, -every)) if i != own][:1]
         assert found.tolist() == best and scores.tolist() == every[best].tolist()
+
+
+def test_queries_visit_the_index_together(monkeypatch):
+    """300 queries take a few passes over the postings, not one or more each; values are large enough for floats to round."""
+    passes, bounds = [], top_k.ImpactIndex._bounds
+    monkeypatch.setattr(top_k.ImpactIndex, "_bounds", lambda *args: passes.append(1) or bounds(*args))
+    values = np.random.default_rng(2).integers(-(2**28), 2**28, (600, 40))
+    values[300:400] = values[5]
+    values[300:400, 0] += np.arange(100)
+    ids = np.arange(600)
+    found = list(top_k.ImpactIndex.build(ids, values).search_all(ids[:300], values[:300], 10))
+    for own, (near, scores) in enumerate(found):
+        every = values @ values[own]
+        best = [i for i in np.lexsort((ids, -every)).tolist() if i != own][:10]
+        assert near.tolist() == best and scores.tolist() == every[best].tolist()
+    assert len(found) == 300 and len(passes) <= 6
