@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -327,7 +328,32 @@ def piece_ids(lattices: Lattices, places: np.ndarray, sizes: np.ndarray) -> np.n
     return np.concatenate([*parts, ids[at:]]).astype(np.int32)
 
 
-def sampled_encodings(docs: DataFrame, model_path: str, k: int = 2, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 1_500_000) -> DataFrame:
+def encoded_batches(batches: Iterator[pa.RecordBatch], k: int, vocabulary: Vocabulary, batch_chars: int) -> Iterator[pa.RecordBatch]:
+    """Samples for batches of ``doc_id``, ``text`` and ``seed``. Texts are taken out of a batch for about ``batch_chars`` characters at a time, which bounds the arrays held at once."""
+    for batch in batches:
+        lengths = pc.utf8_length(batch["text"].cast(pa.large_string())).fill_null(0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(lengths, dtype=np.int64) // batch_chars
+        for rows_of in np.split(np.arange(len(group)), np.flatnonzero(np.diff(group)) + 1):
+            if len(rows_of):
+                yield encoded(batch.slice(int(rows_of[0]), len(rows_of)), k, vocabulary)
+
+
+def encoded(part: pa.RecordBatch, k: int, vocabulary: Vocabulary) -> pa.RecordBatch:
+    seeds = part["seed"].to_numpy().view(np.uint64)
+    found = sample([t or "" for t in part["text"].to_pylist()], seeds, k, vocabulary)
+    of_row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+    flat = [s for f in found for s in f]
+    sizes = np.array([len(s[3]) for s in flat])
+    pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate([s[3] for s in flat]), pa.int32()))
+    ranks = np.concatenate([np.arange(1, len(f) + 1) for f in found])
+    numbers = [pa.array([s[j] for s in flat], pa.float64()) for j in range(3)]
+    return pa.RecordBatch.from_arrays(
+        [part["doc_id"].take(of_row), pa.array(ranks, pa.int32()), *numbers, pa.array(sizes, pa.int32()), pieces],
+        ["doc_id", "sample", "log_prob", "perturbed", "log_inclusion", "n_pieces", "pieces"],
+    )
+
+
+def sampled_encodings(docs: DataFrame, model_path: str, k: int = 2, id_col: str = "doc_id", text_col: str = "text", batch_chars: int = 250_000) -> DataFrame:
     """Up to ``k`` distinct segmentations of each text, one row each.
 
     Returns ``doc_id``; ``sample`` from 1 by descending perturbed value;
@@ -342,25 +368,7 @@ def sampled_encodings(docs: DataFrame, model_path: str, k: int = 2, id_col: str
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("seed"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            group = np.cumsum([len(t) for t in texts]) // batch_chars
-            for rows_of in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
-                if not len(rows_of):
-                    continue
-                part = batch.slice(int(rows_of[0]), len(rows_of))
-                seeds = part["seed"].to_numpy().view(np.uint64)
-                found = sample([texts[i] for i in rows_of], seeds, k, vocabulary)
-                of_row = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-                flat = [s for f in found for s in f]
-                sizes = np.array([len(s[3]) for s in flat])
-                pieces = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(np.concatenate([s[3] for s in flat]), pa.int32()))
-                ranks = np.concatenate([np.arange(1, len(f) + 1) for f in found])
-                numbers = [pa.array([s[j] for s in flat], pa.float64()) for j in range(3)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].take(of_row), pa.array(ranks, pa.int32()), *numbers, pa.array(sizes, pa.int32()), pieces],
-                    ["doc_id", "sample", "log_prob", "perturbed", "log_inclusion", "n_pieces", "pieces"],
-                )
+        return encoded_batches(batches, k, vocabulary, batch_chars)
 
     return rows.mapInArrow(encode, SCHEMA.format(rows.schema["doc_id"].dataType.simpleString()))
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,3 +183,19 @@ def test_samples_follow_the_probabilities(model):
         assert abs(np.mean([tuple(f[0][3]) == pieces for f in found]) - p) < 0.02
     # Weighted by the inverse of their inclusion probability, samples add up to all of the probability.
     assert abs(np.mean([sum(np.exp(s[0] - s[2]) for s in f) for f in found]) - 1) < 0.01
+
+
+def test_encoding_holds_few_texts_of_a_batch_at_once(spark, model, monkeypatch):
+    texts = [prose(letters, 2000) for letters in ("abcdefgh", "ijklmnop", "qrstuvwx") for _ in range(100)]
+    docs = spark.createDataFrame([(0, "")], "doc_id int, text string")
+    kept = {}
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, encode, schema: kept.update(encode=encode))
+    segmentation.sampled_encodings(docs, model)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts, "seed": list(range(len(texts)))})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in kept["encode"](iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+    assert rows == 2 * len(texts) and peak < 100, peak
