bootstrap_mean_delay: hash each flight once per replicate

Symptom: the bootstrap took far more CPU time than hashing every flight once per replicate needs.
Evidence: the plan repeated the MD5 hash in each of the 19 branches that turn it into a weight; on 2.2 million flights one stage took 73 of the query's CPU seconds.
Fix: the uniform number made from the hash is a column of its own, and the branches compare that column.
Effect: at 1 GB of input CPU 829 -> 376 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 66 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4026 -> 2172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 109 -> 59 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 794 -> 590 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 62 -> 47 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -114,7 +114,8 @@ def bootstrap_mean(df: DataFrame, value: str, key: str, replicates: int, seed: i
     rows = df.filter(F.col(value).isNotNull()).select(key, value)
     expanded = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     u = seeded_uniform(seed, F.concat(F.col("replicate").cast("string"), F.lit(":"), F.col(key).cast("string")))
-    weighted = expanded.withColumn("_w", poisson_weight(u))
+    # A column of its own: the quantile compares it many times, and a hash per comparison would be costly.
+    weighted = expanded.withColumn("_u", u).withColumn("_w", poisson_weight(F.col("_u")))
     agg = weighted.groupBy("replicate").agg(
         F.sum("_w").cast("bigint").alias("weight"),
         F.sum(F.col("_w") * F.col(value)).alias("_s"),

@@ -3,6 +3,7 @@ the t quantile."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -116,6 +117,29 @@ def test_poisson_weights_have_mean_one(spark):
     assert stats[1] == pytest.approx(1.0, abs=1e-2)
 
 
+def test_bootstrap_hashes_each_row_once_per_replicate(spark):
+    df = spark.createDataFrame([(1, 10)], "id long, v int")
+    plan = sel.bootstrap_mean(df, "v", "id", 3, 42)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1
+
+
+def test_bootstrap_of_repeated_and_missing_keys(spark):
+    """Rows with the same key get the same weight, those without a key the largest one."""
+    df = spark.createDataFrame([(1, 10), (1, 10), (2, None), (None, 5), (3, -7)], "id long, v int")
+    cdf = sel.poisson_one_cdf()
+
+    def weight(replicate, key):
+        u = int(hashlib.md5(f"42:{replicate}:{key}".encode()).hexdigest()[:13], 16) / 2**52
+        return next(k for k, p in enumerate(cdf) if u < p)
+
+    expected = []
+    for r in (1, 2, 3):
+        w = [weight(r, 1), weight(r, 1), len(cdf), weight(r, 3)]
+        expected.append((r, sum(w), pytest.approx(np.dot(w, [10, 10, 5, -7]) / sum(w))))
+    assert [tuple(x) for x in sel.bootstrap_mean(df, "v", "id", 3, 42).orderBy("replicate").collect()] == expected
+    assert sel.bootstrap_mean(df.limit(0), "v", "id", 3, 42).collect() == []
+
+
 def test_r_squared_can_be_negative(spark):
     df = spark.createDataFrame([(1.0, 3.0), (2.0, 2.0), (3.0, 1.0)], "y double, p double")
     sse, sst = df.select(*sel.r_squared_parts(F.col("y"), F.col("p"))).first()
