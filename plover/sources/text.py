@@ -39,7 +39,20 @@ def read_numbered_lines(
     return number_lines(raw)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def split_offsets(raw: DataFrame) -> DataFrame:
+    """One row per split of a text file: ``_first``, the id of its first line, and
+    ``_before``, the number of lines in earlier splits of the file.
+
+    ``raw`` has the columns that :func:`number_lines` needs."""
+    blocks = raw.groupBy("file_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+    )
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return blocks.select("file_path", "_block", "_first", "_before")
+
+
+def number_lines(raw: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Exact line numbers for lines read by the text source.
 
     ``raw`` has ``file_path``, ``modified_at``, ``_block`` (the split's
@@ -47,13 +60,11 @@ def number_lines(raw: DataFrame) -> DataFrame:
     the scan) and ``line``.  Lines of one split are read in order by one
     task, so ``_mid - min(_mid)`` numbers them within the split; earlier
     splits of the same file add their counts (one small row per split).
+
+    Callers that use the lines several times can keep the :func:`split_offsets`
+    of ``raw`` and pass them as ``offsets``.
     """
-    blocks = raw.groupBy("file_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
-    )
-    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = raw.join(blocks.select("file_path", "_block", "_first", "_before"), ["file_path", "_block"])
+    numbered = raw.join(split_offsets(raw) if offsets is None else offsets, ["file_path", "_block"])
     return numbered.select(
         "file_path",
         F.col("modified_at").cast("timestamp_ntz").alias("modified_at"),

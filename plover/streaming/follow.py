@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plover.models import linear as lm
 from plover.sources import delivered as dv
-from plover.sources.text import number_lines, text_with_positions
+from plover.sources.text import number_lines, split_offsets, text_with_positions
 from plover.streaming.batches import BatchTables
 
 #: Columns of the streamed flight record table.
@@ -87,12 +87,16 @@ def follow_flight_records(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cached = batch.withColumn("_mid", F.monotonically_increasing_id()).persist()
+        offsets = split_offsets(cached).persist()
         try:
-            lines = number_lines(cached)
+            # Reads the files, in one job. Spark then knows how small the offsets are and needs no shuffle to number the lines.
+            offsets.count()
+            lines = number_lines(cached, offsets)
             recs = dv.typed_flights(lines).select(*RECORD_COLUMNS)
             bad = dv.malformed_lines(lines).select("file_path", "line_no", "line")
             tables.add(batch.sparkSession, batch_id, {"records": recs, "quarantine": bad})
         finally:
+            offsets.unpersist()
             cached.unpersist()
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

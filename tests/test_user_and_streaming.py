@@ -14,6 +14,7 @@ from plover.operators import user
 from plover.plans.flights import _median_reducer
 from plover.sources import delivered as dv
 from plover.streaming import follow
+from plover.streaming.batches import BatchTables
 
 
 def test_reduce_groups_with_keys_across_batches(spark):
@@ -85,6 +86,35 @@ def test_follow_files_survives_restarts_and_repeats(spark, tmp_path):
     assert counts == {("SFO", 2001): 2, ("JFK", 2002): 1}
 
 
+def test_lines_of_split_files_are_numbered_without_a_shuffle(spark, tmp_path, monkeypatch):
+    landing, out, plans = str(tmp_path / "in"), str(tmp_path / "out"), []
+    os.makedirs(landing)
+    # made-up flight files; one is split many times, one is empty
+    lines = [HEADER] + ["bad,line" if i % 50 == 0 else flight_line("SFO", 2001) for i in range(2, 401)]
+    for name, text in {"long.csv": "\n".join(lines) + "\n", "empty.csv": "", "header.csv": HEADER}.items():
+        with open(os.path.join(landing, name), "w") as fh:
+            fh.write(text)
+    add = BatchTables.add
+
+    def keep_plans(self, session, batch_id, tables):
+        plans.extend(t._jdf.queryExecution().executedPlan().toString() for t in tables.values())
+        add(self, session, batch_id, tables)
+
+    monkeypatch.setattr(BatchTables, "add", keep_plans)
+    settings = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": "8k"}  # less than the files have
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        follow.follow_flight_records(spark, landing, out, str(tmp_path / "ck")).awaitTermination()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len(plans) == 2
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+    assert sorted(r.line_no for r in follow.read_flight_records(spark, out).collect()) == [i for i in range(2, 401) if i % 50]
+    assert sorted(r.line_no for r in follow.read_quarantine(spark, out).collect()) == list(range(50, 401, 50))
+
+
 def test_delay_regression_follows_files(spark, tmp_path):
     landing, out, ck = (str(tmp_path / p) for p in ("in", "out", "ck"))
     os.makedirs(landing)
